@@ -34,8 +34,9 @@ def _epoch(col):
     return F.when(col.rlike(r"^-?[0-9]+$"), col.try_cast("bigint"))
 
 
-def _classified(messages: DataFrame) -> DataFrame:
-    """Adds ``reason`` (null for usable trades) and the epoch seconds ``ts_sec``."""
+def classified(messages: DataFrame) -> DataFrame:
+    """Trade messages with the parsed body ``j``, the epoch seconds ``ts_sec`` and
+    ``reason`` (null for usable trades). Parse once, then derive trades and rejects."""
     parsed = _with_parsed(messages)
     ts_sec = _epoch(F.col("j.timestamp"))
     good_fields = (
@@ -69,18 +70,24 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def reject_messages(messages: DataFrame) -> DataFrame:
-    """Trade messages that cannot become trades, with the first matching reason."""
-    return _classified(messages).where(F.col("reason").isNotNull()).select(
+def reject_messages(messages: DataFrame, parsed: bool = False) -> DataFrame:
+    """Trade messages that cannot become trades, with the first matching reason.
+
+    With ``parsed=True`` the input is already the output of ``classified``.
+    """
+    source = messages if parsed else classified(messages)
+    return source.where(F.col("reason").isNotNull()).select(
         "msg_offset", "channel", "reason"
     )
 
 
-def normalize_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def normalize_messages(messages: DataFrame, keep: tuple[str, ...] = (),
+                       parsed: bool = False) -> DataFrame:
     """Valid trade messages in the shared trade schema; one row per message.
 
     ``keep`` names extra columns to carry along (for example ``received_at``,
-    ``body`` or the order ids) for operators that need them.
+    ``body`` or the order ids) for operators that need them. With ``parsed=True``
+    the input is already the output of ``classified``.
     """
     extra = {
         "received_at": F.col("received_at"),
@@ -90,7 +97,8 @@ def normalize_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
         "sell_order_id": F.col("j.sell_order_id"),
     }
     ts = F.timestamp_seconds(F.col("ts_sec"))
-    return _classified(messages).where(F.col("reason").isNull()).select(
+    source = messages if parsed else classified(messages)
+    return source.where(F.col("reason").isNull()).select(
         "msg_offset",
         F.regexp_replace("channel", f"^{CHANNEL_PREFIX}", "").alias("pair"),
         F.col("j.id").alias("tid"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import market, messages
 from tessera.session import use_utc
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_spread
 
 WINDOW_START = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
 WINDOW_UNTIL = dt.datetime(2026, 3, 12, tzinfo=dt.timezone.utc)
@@ -16,7 +16,7 @@ WINDOW_UNTIL = dt.datetime(2026, 3, 12, tzinfo=dt.timezone.utc)
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base, "trade_messages")
+    return read_spread(spark, base, "trade_messages")
 
 
 def _live_trades(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:

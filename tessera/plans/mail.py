@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import text as tx
 from tessera.operators.features import hash_split
 from tessera.session import fresh_location, use_utc
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_spread
 
 SPLIT_SEED = 98765
 TEST_SHARE = 0.20
@@ -30,7 +30,7 @@ class SpamRun:
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base, "mail_lines")
+    return read_spread(spark, base, "mail_lines")
 
 
 def _docs(spark: SparkSession, base: str) -> DataFrame:

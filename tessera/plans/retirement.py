@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import retirement as rt
 from tessera.operators import returns as rr
 from tessera.session import use_utc
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_spread, read_table
 
 
 def _series(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -20,7 +20,7 @@ def plan_layout(spark: SparkSession, base: str) -> DataFrame:
     """Plans with their slice bounds and readable months (see ``plan_geometry``)."""
     equity, cpi = _series(spark, base)
     arrays = rt.series_arrays(rr.real_returns(equity, cpi))
-    return rt.plan_geometry(read_table(spark, base, "retirement_plans"), arrays)
+    return rt.plan_geometry(read_spread(spark, base, "retirement_plans"), arrays)
 
 
 def real_monthly_returns(spark: SparkSession, base: str) -> DataFrame:

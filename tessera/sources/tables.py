@@ -59,3 +59,22 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(base, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by one task; for
+    CPU-heavy operators (JSON parsing, array folds) this spreads the rows over
+    all cores. Large inputs already have many splits and are left untouched,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_spread(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """``read_table`` followed by ``spread``."""
+    return spread(read_table(spark, base, name))

@@ -36,18 +36,18 @@ def start_relay(spark: SparkSession, stream: DataFrame, output: str | None, quar
     options = dict(sink_options or {})
 
     def relay_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        parsed = messages.classified(batch).persist()
         try:
-            trades = messages.normalize_messages(batch)
+            trades = messages.normalize_messages(parsed, parsed=True)
             records = messages.keyed_records(trades, topic)
             _write_batch(records, output, sink_format, options, batch_id)
             too_big = (trades.where(~fits_int32(F.col("tid")))
                        .select("msg_offset", F.lit("tid_out_of_range").alias("reason")))
-            rejected = messages.reject_messages(batch).select("msg_offset", "reason")
+            rejected = messages.reject_messages(parsed, parsed=True).select("msg_offset", "reason")
             (rejected.unionByName(too_big).write.mode("overwrite")
              .parquet(f"{quarantine}/batch_id={batch_id}"))
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     writer = (stream.writeStream.foreachBatch(relay_batch)
               .option("checkpointLocation", checkpoint))
