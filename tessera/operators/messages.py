@@ -22,11 +22,16 @@ TRANSACTIONS_TOPIC = "transactions"
 
 
 def _with_parsed(messages: DataFrame) -> DataFrame:
-    """Trade-event messages with the parsed body ``j`` and the JSON-object test ``is_object``."""
+    """Trade-event messages with the parsed body ``j`` and the JSON-object test ``is_object``.
+
+    The parsed struct is produced by a one-element generator: filters on its
+    fields then stay above the parse instead of being pushed below it with a
+    fresh ``from_json`` per referenced field, so each body is parsed once.
+    """
     return (
         messages.where(F.col("event") == "trade")
         .withColumn("is_object", F.json_object_keys("body").isNotNull())
-        .withColumn("j", F.from_json("body", TRADE_BODY_SCHEMA))
+        .withColumn("j", F.explode(F.array(F.from_json("body", TRADE_BODY_SCHEMA))))
     )
 
 

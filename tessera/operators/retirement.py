@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.timecols import month_id_of, month_number
+from tessera.operators.common import evaluate_once
 from tessera.operators.joins import join_small
 
 MAX_SEARCH_MONTHS = 12_000
@@ -93,10 +94,12 @@ def plan_geometry(plans: DataFrame, arrays: DataFrame) -> DataFrame:
     o = F.col("month_offset")
     run = F.slice(F.col("rates"), F.col("start") + o + 1, F.col("last") - o + 1)
     null_pos = F.array_position(F.transform(run, lambda x: x.isNull()), True)
-    avail = F.when(
-        F.col("start").isNull() | (o < 0) | (o > F.col("last")), F.lit(0)
-    ).otherwise(F.when(null_pos == 0, F.size(run)).otherwise(null_pos - 1))
-    index_plans = with_last.withColumn("avail", avail.cast("int")).withColumn("kind", F.lit("index"))
+    no_run = F.col("start").isNull() | (o < 0) | (o > F.col("last"))
+    staged = evaluate_once(with_last.withColumn("gap_pos", F.when(no_run, F.lit(0)).otherwise(null_pos)))
+    avail = (F.when(no_run, F.lit(0))
+             .when(F.col("gap_pos") == 0, F.col("last") - o + 1)
+             .otherwise(F.col("gap_pos") - 1))
+    index_plans = staged.withColumn("avail", avail.cast("int")).withColumn("kind", F.lit("index"))
 
     others = (plans.where(F.col("index_code").isNull())
               .withColumn("kind", F.when(F.col("annual_rate").isNotNull(), "fixed").otherwise("none")))
@@ -109,8 +112,8 @@ def plan_geometry(plans: DataFrame, arrays: DataFrame) -> DataFrame:
         F.lit(None).cast("array<boolean>").alias("present"),
         F.lit(None).cast("array<double>").alias("g"), F.lit(None).cast("array<double>").alias("h"),
         F.lit(None).cast("int").alias("base"))
-    return (index_part.unionByName(other_part)
-            .withColumn("monthly", F.col("annual_rate") / F.lit(12.0)))
+    return evaluate_once(index_part.unionByName(other_part)
+                         .withColumn("monthly", F.col("annual_rate") / F.lit(12.0)))
 
 
 def _month_error(needed: Column) -> tuple[Column, Column, Column]:
@@ -205,8 +208,9 @@ def projection(geo: DataFrame) -> DataFrame:
                F.col("expenses"))
     c2 = _fold(_rates_for(s, t), F.col("c1"), F.lit(0), F.col("expenses"))
     ok = F.col("err").isNull()
-    return (geo.withColumn("err", err).withColumn("err_month", month).withColumn("err_max", last)
-            .withColumn("c1", F.when(ok, c1)).withColumn("c2", F.when(ok, c2))
+    staged = evaluate_once(geo.withColumn("err", err).withColumn("err_month", month)
+                           .withColumn("err_max", last).withColumn("c1", F.when(ok, c1)))
+    return (staged.withColumn("c2", F.when(ok, c2))
             .select("plan_id", round_half_up(F.col("c1")).alias("capital_at_retirement"),
                     round_half_up(F.col("c2")).alias("capital_after_death"),
                     F.col("err").alias("error_code"),
@@ -254,7 +258,7 @@ def _fixed_search() -> Column:
 
 
 def _index_search() -> Column:
-    """Smallest feasible m with positive final capital from prefix arrays, or null."""
+    """1 + the smallest feasible m with positive final capital (prefix arrays), or 0."""
     t = F.lit(12) * F.col("years_retired")
     a = F.col("start") + F.col("month_offset")
     top = F.least(F.lit(MAX_SEARCH_MONTHS), F.col("avail") - t)
@@ -271,16 +275,18 @@ def _index_search() -> Column:
         return el("g", a + m + t) * bracket
 
     candidates = F.when(top >= 0, F.sequence(F.lit(0), top)).otherwise(F.array().cast("array<int>"))
-    pos = F.array_position(F.transform(candidates, lambda m: final(m) > 0), True)
-    return F.when(pos > 0, (pos - 1).cast("int"))
+    return F.array_position(F.transform(candidates, lambda m: final(m) > 0), True)
 
 
 def min_saving_months(geo: DataFrame) -> DataFrame:
     """First number of saving months that leaves strictly positive capital at the end."""
     t = F.lit(12) * F.col("years_retired")
     losing = F.col("net_income") <= F.col("expenses")
-    fixed_m = _fixed_search()
-    index_m = _index_search()
+    found = (F.when(losing, F.lit(None)).when(F.col("kind") == "fixed", _fixed_search())
+             .when(F.col("kind") == "index", _index_search()))
+    searched = evaluate_once(geo.withColumn("found", found))
+    fixed_m = F.col("found")
+    index_m = F.when(F.col("found") > 0, F.col("found") - 1)
     m_err = F.col("avail") - t + 1
     idx_month = F.col("month_offset") + F.col("avail")
     idx_code = F.when(idx_month > F.col("last"), MONTH_OUT_OF_BOUNDS).otherwise(MONTH_MISSING)
@@ -295,7 +301,7 @@ def min_saving_months(geo: DataFrame) -> DataFrame:
             .when(idx_unreachable, F.lit(UNREACHABLE))
             .otherwise(idx_code))
     month_err = F.col("code").isin(MONTH_OUT_OF_BOUNDS, MONTH_MISSING)
-    return (geo.withColumn("m", months).withColumn("code", code)
+    return (searched.withColumn("m", months).withColumn("code", code)
             .select("plan_id", F.col("m").cast("int").alias("months_saving"),
                     F.col("code").alias("error_code"),
                     F.when(month_err, idx_month).cast("int").alias("error_month"),

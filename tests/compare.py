@@ -21,16 +21,13 @@ def duckdb_views(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _canon(value, digits: int):
+    """A comparable form of a value: floats stay floats, everything else becomes text-like."""
     if value is None:
         return None
     if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        if value == 0:
-            return 0.0
-        return float(f"{value:.{digits}g}")
+        return "nan" if math.isnan(value) else value
     if isinstance(value, decimal.Decimal):
-        return _canon(float(value), digits)
+        return float(value)
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -45,15 +42,23 @@ def _canon(value, digits: int):
         return tuple(sorted((k, _canon(v, digits)) for k, v in value.items()))
     if hasattr(value, "asDict"):
         return _canon(value.asDict(), digits)
-    if isinstance(value, bool):
-        return value
-    if isinstance(value, int):
+    if isinstance(value, (bool, int)):
         return value
     if hasattr(value, "tolist"):
         return _canon(value.tolist(), digits)
     return value
 
 
+def _close(a, b, digits: int) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=10.0 ** -digits, abs_tol=1e-12)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=10.0 ** -digits, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    return a == b
+
+
 def spark_rows(df, digits: int = 10):
     return [tuple(_canon(v, digits) for v in row) for row in df.collect()]
 
@@ -64,12 +69,20 @@ def duck_rows(con, sql: str, digits: int = 10):
     return names, [tuple(_canon(v, digits) for v in row) for row in cur.fetchall()]
 
 
+def _sort_value(v):
+    if isinstance(v, float):
+        return (False, "f", f"{v:.5g}")
+    if isinstance(v, tuple):
+        return (False, "t", tuple(_sort_value(x) for x in v))
+    return (v is None, str(type(v)), str(v))
+
+
 def _key(row):
-    return tuple((v is None, str(type(v)), str(v)) for v in row)
+    return tuple(_sort_value(v) for v in row)
 
 
 def assert_same_rows(df, con, sql: str, digits: int = 10) -> int:
-    """Same column names and the same multiset of rows (doubles to ``digits`` digits)."""
+    """Same column names and the same multiset of rows (doubles equal to ``digits`` digits)."""
     names, expected = duck_rows(con, sql, digits)
     assert df.columns == names, (df.columns, names)
     actual = spark_rows(df, digits)
@@ -77,5 +90,5 @@ def assert_same_rows(df, con, sql: str, digits: int = 10) -> int:
     a = sorted(actual, key=_key)
     e = sorted(expected, key=_key)
     for x, y in zip(a, e):
-        assert x == y, (x, y)
+        assert _close(x, y, digits), (x, y)
     return len(actual)
