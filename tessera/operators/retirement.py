@@ -35,32 +35,60 @@ UNREACHABLE = "UNREACHABLE"
 
 
 def series_arrays(returns: DataFrame) -> DataFrame:
-    """Per index: ``base`` (month number of idx 0), ``max_idx``, dense ``rates`` and
-    ``present`` arrays by idx, and prefix arrays ``g`` (products of 1 + rate, with a
-    missing rate counted as 0) and ``h`` (running sums of 1 / g)."""
+    """One row per index of arrays indexed by idx (0 .. ``max_idx``), plus ``base``
+    (the month number of idx 0):
+
+    - ``rates``: the rate, null for a gap or a null rate; ``present``: a return row exists;
+    - ``next_gap``: the first idx at or after this one without a rate (``max_idx + 1`` if none);
+    - ``last_present``: the last idx at or before this one with a return row;
+    - ``g``, ``h`` (one longer): prefix products of ``1 + rate`` (a missing rate counts
+      as 0) with ``g[0] = 1``, and running sums of ``1 / g`` with ``h[0] = 0``.
+
+    The grid is one row per index and month, so every step is bounded by the months of
+    history of one index; the arrays are assembled per index in month order.
+    """
     per_month = returns.withColumn("mnum", month_number(F.col("month_id")))
     packed = per_month.groupBy("index_code").agg(
-        (F.min("mnum") - F.min("idx")).alias("base"),
-        F.max("idx").alias("max_idx"),
-        F.map_from_entries(F.collect_list(F.struct("idx", "rate"))).alias("m"),
-    )
+        (F.min("mnum") - F.min("idx")).alias("base"), F.max("idx").alias("max_idx"),
+        F.map_from_entries(F.collect_list(F.struct("idx", "rate"))).alias("m"))
     grid = F.sequence(F.lit(0), F.col("max_idx"))
     dense = packed.select(
         "index_code", "base", "max_idx",
-        F.transform(grid, lambda i: F.try_element_at(F.col("m"), i)).alias("rates"),
-        F.transform(grid, lambda i: F.map_contains_key(F.col("m"), i)).alias("present"),
-    )
-    steps = dense.select("index_code", F.posexplode("rates").alias("k", "rate"))
-    upto = Window.partitionBy("index_code").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    g_next = F.product(F.lit(1.0) + F.coalesce(F.col("rate"), F.lit(0.0))).over(upto)
-    prefix = (steps.withColumn("g", g_next)
-              .withColumn("h", F.sum(F.try_divide(F.lit(1.0), F.col("g"))).over(upto))
-              .groupBy("index_code")
-              .agg(F.sort_array(F.collect_list(F.struct("k", "g", "h"))).alias("p"))
-              .select("index_code",
-                      F.concat(F.array(F.lit(1.0)), F.transform("p", lambda x: x["g"])).alias("g"),
-                      F.concat(F.array(F.lit(0.0)), F.transform("p", lambda x: x["h"])).alias("h")))
-    return dense.join(prefix, "index_code")
+        F.arrays_zip(F.transform(grid, lambda i: F.try_element_at(F.col("m"), i)).alias("rate"),
+                     F.transform(grid, lambda i: F.map_contains_key(F.col("m"), i)).alias("present"))
+        .alias("z"))
+    cells = dense.select("index_code", "base", "max_idx", F.posexplode("z").alias("idx", "v")) \
+        .select("index_code", "base", "max_idx", "idx", "v.rate", "v.present")
+    upto = Window.partitionBy("index_code").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
+    # "From here to the end" as a growing frame in reverse order (linear, not quadratic).
+    onward = Window.partitionBy("index_code").orderBy(F.desc("idx")).rowsBetween(
+        Window.unboundedPreceding, 0)
+    factor = F.lit(1.0) + F.coalesce(F.col("rate"), F.lit(0.0))
+    scanned = (cells
+               .withColumn("next_gap", F.coalesce(F.min(F.when(F.col("rate").isNull(), F.col("idx")))
+                                                  .over(onward), F.col("max_idx") + 1))
+               .withColumn("last_present", F.max(F.when(F.col("present"), F.col("idx"))).over(upto))
+               .withColumn("g", F.product(factor).over(upto)))
+    scanned = scanned.withColumn("h", F.sum(F.try_divide(F.lit(1.0), F.col("g"))).over(upto))
+    cell = F.struct("idx", "rate", "present", "next_gap", "last_present", "g", "h")
+    packed = scanned.groupBy("index_code", "base", "max_idx").agg(
+        F.sort_array(F.collect_list(cell)).alias("c"))
+
+    def field(name):
+        return F.transform("c", lambda x: x[name])
+
+    return packed.select(
+        "index_code", "base", "max_idx",
+        field("rate").alias("rates"), field("present").alias("present"),
+        field("next_gap").cast("array<int>").alias("next_gap"),
+        field("last_present").cast("array<int>").alias("last_present"),
+        F.concat(F.array(F.lit(1.0)), field("g")).alias("g"),
+        F.concat(F.array(F.lit(0.0)), field("h")).alias("h"))
+
+
+# Largest number of index series broadcast to the plans (a row holds a few
+# arrays of one index's months, tens of kilobytes).
+MAX_BROADCAST_SERIES = 5_000
 
 
 def _at(arr: str, pos: Column) -> Column:
@@ -74,46 +102,42 @@ def plan_geometry(plans: DataFrame, arrays: DataFrame) -> DataFrame:
     Adds ``kind`` ('index', 'fixed' or 'none'), ``start`` (series idx of slice
     month 0, null when the slice is empty), ``last`` (last slice index, -1 when
     empty), ``avail`` (consecutive months with a rate from ``month_offset`` on;
-    null means unlimited, for fixed rates) and ``monthly`` (the fixed monthly rate).
+    null for fixed rates, which never run out) and ``monthly`` (the fixed
+    monthly rate). Each is a constant-time lookup in the index's arrays.
     """
-    indexed = plans.where(F.col("index_code").isNotNull())
-    joined = join_small(indexed, arrays, "index_code", "left")
+    lookup = arrays.select("index_code", "base", "max_idx", "present", "next_gap", "last_present")
+    joined = join_small(plans, lookup, "index_code", "left", max_rows=MAX_BROADCAST_SERIES)
     s = month_number(F.col("from_month")) - F.col("base")
     start_ok = F.coalesce(s.between(0, F.col("max_idx")) & _at("present", s), F.lit(False))
     u = month_number(F.col("until_month")) - F.col("base")
     end_ok = F.coalesce((u > s) & (u <= F.col("max_idx")) & _at("present", u), F.lit(False))
-    with_bounds = (joined.withColumn("start", F.when(start_ok, s))
-                   .withColumn("end_excl", F.when(end_ok, u).otherwise(F.col("max_idx") + 1)))
-    last_row = F.when(
-        F.col("end_excl") == F.col("max_idx") + 1, F.col("max_idx")
-    ).otherwise(F.array_max(F.filter(F.sequence(F.col("start"), F.col("end_excl") - 1),
-                                     lambda i: F.try_element_at(F.col("present"), i + 1))))
-    last = F.when(F.col("start").isNotNull(), last_row - F.col("start")).otherwise(F.lit(-1))
-    with_last = with_bounds.withColumn("last", last.cast("int"))
-
+    start = F.when(start_ok, s)
+    end_excl = F.when(end_ok, u).otherwise(F.col("max_idx") + 1)
+    bounded = (joined.withColumn("start", start.cast("int"))
+               .withColumn("last", F.when(F.col("start").isNotNull(),
+                                          _at("last_present", end_excl - 1) - F.col("start"))
+                           .otherwise(F.lit(-1)).cast("int")))
     o = F.col("month_offset")
-    run = F.slice(F.col("rates"), F.col("start") + o + 1, F.col("last") - o + 1)
-    null_pos = F.array_position(F.transform(run, lambda x: x.isNull()), True)
+    first = F.col("start") + o
     no_run = F.col("start").isNull() | (o < 0) | (o > F.col("last"))
-    staged = evaluate_once(with_last.withColumn("gap_pos", F.when(no_run, F.lit(0)).otherwise(null_pos)))
-    avail = (F.when(no_run, F.lit(0))
-             .when(F.col("gap_pos") == 0, F.col("last") - o + 1)
-             .otherwise(F.col("gap_pos") - 1))
-    index_plans = staged.withColumn("avail", avail.cast("int")).withColumn("kind", F.lit("index"))
-
-    others = (plans.where(F.col("index_code").isNull())
-              .withColumn("kind", F.when(F.col("annual_rate").isNotNull(), "fixed").otherwise("none")))
-    cols = plans.columns
-    index_part = index_plans.select(*cols, "kind", "start", "last", "avail", "rates", "present",
-                                    "g", "h", "base")
-    other_part = others.select(
-        *cols, "kind", F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("last"),
-        F.lit(None).cast("int").alias("avail"), F.lit(None).cast("array<double>").alias("rates"),
-        F.lit(None).cast("array<boolean>").alias("present"),
-        F.lit(None).cast("array<double>").alias("g"), F.lit(None).cast("array<double>").alias("h"),
-        F.lit(None).cast("int").alias("base"))
-    return evaluate_once(index_part.unionByName(other_part)
-                         .withColumn("monthly", F.col("annual_rate") / F.lit(12.0)))
+    avail = F.when(no_run, F.lit(0)).otherwise(
+        F.least(_at("next_gap", first), F.col("start") + F.col("last") + 1) - first)
+    kind = (F.when(F.col("index_code").isNotNull(), "index")
+            .when(F.col("annual_rate").isNotNull(), "fixed").otherwise("none"))
+    index_only = F.col("index_code").isNotNull()
+    return bounded.select(
+        *plans.columns, kind.alias("kind"),
+        F.when(index_only, F.col("start")).alias("start"),
+        F.when(index_only, F.col("last")).alias("last"),
+        F.when(index_only, avail).cast("int").alias("avail"),
+        F.when(index_only, F.col("base")).alias("base"),
+        (F.col("annual_rate") / F.lit(12.0)).alias("monthly"))
+
+
+def with_series(geo: DataFrame, arrays: DataFrame, columns: list[str]) -> DataFrame:
+    """Attach the named per-index arrays to index plans (null for other plans)."""
+    wanted = arrays.select("index_code", *columns)
+    return join_small(geo, wanted, "index_code", "left", max_rows=MAX_BROADCAST_SERIES)
 
 
 def _month_error(needed: Column) -> tuple[Column, Column, Column]:
@@ -124,9 +148,10 @@ def _month_error(needed: Column) -> tuple[Column, Column, Column]:
     return code, F.when(short, month), F.when(short, F.col("last"))
 
 
-def slice_rows(geo: DataFrame) -> DataFrame:
+def slice_rows(geo: DataFrame, arrays: DataFrame) -> DataFrame:
     """``plan_id, slice_idx, month_id, rate``: every month of each plan's slice."""
-    idx = geo.where((F.col("kind") == "index") & F.col("start").isNotNull())
+    idx = with_series(geo.where((F.col("kind") == "index") & F.col("start").isNotNull()),
+                      arrays, ["rates", "present"])
     span = F.slice(F.arrays_zip("rates", "present"), F.col("start") + 1, F.col("last") + 1)
     rows = idx.select("plan_id", "start", "base", F.posexplode(span).alias("slice_idx", "v"))
     return rows.where(F.col("v.present")).select(
@@ -135,10 +160,11 @@ def slice_rows(geo: DataFrame) -> DataFrame:
         F.col("v.rates").alias("rate"))
 
 
-def monthly_rates(geo: DataFrame) -> DataFrame:
+def monthly_rates(geo: DataFrame, arrays: DataFrame) -> DataFrame:
     """``plan_id, month_no, rate`` for each month of the plan's life up to its first gap."""
     n = F.lit(12) * (F.col("years_saving") + F.col("years_retired"))
-    idx = geo.where(F.col("kind") == "index").withColumn("cnt", F.least(n, F.col("avail")))
+    idx = (with_series(geo.where(F.col("kind") == "index"), arrays, ["rates"])
+           .withColumn("cnt", F.least(n, F.col("avail"))))
     idx_rows = idx.where(F.col("cnt") > 0).select(
         "plan_id", F.posexplode(F.slice("rates", F.col("start") + F.col("month_offset") + 1,
                                         F.col("cnt"))).alias("month_no", "rate"))
@@ -180,8 +206,9 @@ def _fold(rates: Column, initial: Column, income: Column, expenses: Column) -> C
     return F.aggregate(rates, initial, lambda c, r: c * (F.lit(1.0) + r) + income - expenses)
 
 
-def future_capital(geo: DataFrame) -> DataFrame:
+def future_capital(geo: DataFrame, arrays: DataFrame) -> DataFrame:
     """Capital at the end of the saving phase, unrounded, or the reason it is missing."""
+    geo = with_series(geo, arrays, ["rates"])
     s = F.lit(12) * F.col("years_saving")
     code, _, _ = _month_error(s)
     err = (F.when(s == 0, F.lit(None))
@@ -198,8 +225,9 @@ def round_half_up(x: Column) -> Column:
     return F.floor(x + F.lit(0.5)).cast("bigint")
 
 
-def projection(geo: DataFrame) -> DataFrame:
+def projection(geo: DataFrame, arrays: DataFrame) -> DataFrame:
     """Capital at retirement and at the end of retirement (rounded), or an error."""
+    geo = with_series(geo, arrays, ["rates"])
     s = F.lit(12) * F.col("years_saving")
     t = F.lit(12) * F.col("years_retired")
     code, month, last = _month_error(s + t)
@@ -278,8 +306,9 @@ def _index_search() -> Column:
     return F.array_position(F.transform(candidates, lambda m: final(m) > 0), True)
 
 
-def min_saving_months(geo: DataFrame) -> DataFrame:
+def min_saving_months(geo: DataFrame, arrays: DataFrame) -> DataFrame:
     """First number of saving months that leaves strictly positive capital at the end."""
+    geo = with_series(geo, arrays, ["g", "h"])
     t = F.lit(12) * F.col("years_retired")
     losing = F.col("net_income") <= F.col("expenses")
     found = (F.when(losing, F.lit(None)).when(F.col("kind") == "fixed", _fixed_search())

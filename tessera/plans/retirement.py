@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import retirement as rt
 from tessera.operators import returns as rr
-from tessera.session import use_utc
+from tessera.session import ensure_checkpoint_dir, use_utc
 from tessera.sources.tables import read_spread, read_table
 
 
@@ -16,11 +16,13 @@ def _series(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base, "equity_monthly"), read_table(spark, base, "cpi_monthly")
 
 
-def plan_layout(spark: SparkSession, base: str) -> DataFrame:
-    """Plans with their slice bounds and readable months (see ``plan_geometry``)."""
+def plan_layout(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Plans with their slice bounds (see ``plan_geometry``) and the per-index arrays."""
     equity, cpi = _series(spark, base)
-    arrays = rt.series_arrays(rr.real_returns(equity, cpi))
-    return rt.plan_geometry(read_spread(spark, base, "retirement_plans"), arrays)
+    ensure_checkpoint_dir(spark)
+    # One row per index, used by a size check and up to two joins: materialize once.
+    arrays = rt.series_arrays(rr.real_returns(equity, cpi)).checkpoint(eager=True)
+    return rt.plan_geometry(read_spread(spark, base, "retirement_plans"), arrays), arrays
 
 
 def real_monthly_returns(spark: SparkSession, base: str) -> DataFrame:
@@ -32,27 +34,28 @@ def series_month_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def return_series_slice(spark: SparkSession, base: str) -> DataFrame:
-    return rt.slice_rows(plan_layout(spark, base))
+    return rt.slice_rows(*plan_layout(spark, base))
 
 
 def plan_month_rate_lookup(spark: SparkSession, base: str) -> DataFrame:
-    return rt.monthly_rates(plan_layout(spark, base))
+    return rt.monthly_rates(*plan_layout(spark, base))
 
 
 def plan_validation_errors(spark: SparkSession, base: str) -> DataFrame:
-    return rt.validation_errors(plan_layout(spark, base))
+    geo, _ = plan_layout(spark, base)
+    return rt.validation_errors(geo)
 
 
 def plan_future_capital(spark: SparkSession, base: str) -> DataFrame:
-    return rt.future_capital(plan_layout(spark, base))
+    return rt.future_capital(*plan_layout(spark, base))
 
 
 def plan_projection_job(spark: SparkSession, base: str) -> DataFrame:
-    return rt.projection(plan_layout(spark, base))
+    return rt.projection(*plan_layout(spark, base))
 
 
 def plan_min_saving_months(spark: SparkSession, base: str) -> DataFrame:
-    return rt.min_saving_months(plan_layout(spark, base))
+    return rt.min_saving_months(*plan_layout(spark, base))
 
 
 # Reference SQL. Slices are found by joining on month ids, months are walked

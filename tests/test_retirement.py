@@ -28,32 +28,35 @@ PLAN_COLUMNS = (
     "month_offset int")
 
 
+EMPTY_SERIES = ("index_code string, base int, max_idx int, rates array<double>, present array<boolean>, "
+                "next_gap array<int>, last_present array<int>, g array<double>, h array<double>")
+
+
 def _fixed_plans(spark, rows):
     plans = spark.createDataFrame(rows, PLAN_COLUMNS)
-    empty = spark.createDataFrame([], "index_code string, base int, max_idx int, rates array<double>, "
-                                      "present array<boolean>, g array<double>, h array<double>")
-    return rt.plan_geometry(plans, empty)
+    empty = spark.createDataFrame([], EMPTY_SERIES)
+    return rt.plan_geometry(plans, empty), empty
 
 
 def test_golden_capitals_at_four_percent(spark):
     # Saving 25 years then 40 retired at 4% a year: the known reference values.
-    geo = _fixed_plans(spark, [(1, None, 0.04, "2000.01", None, 25, 40, 3000, 2000, 10000.0, 0)])
-    cap = rt.future_capital(geo).collect()[0]
+    geo, arrays = _fixed_plans(spark, [(1, None, 0.04, "2000.01", None, 25, 40, 3000, 2000, 10000.0, 0)])
+    cap = rt.future_capital(geo, arrays).collect()[0]
     assert cap.capital == pytest.approx(541267.1990, abs=1e-4)
-    proj = rt.projection(geo).collect()[0]
+    proj = rt.projection(geo, arrays).collect()[0]
     assert proj.capital_at_retirement == 541267
     assert proj.capital_after_death == 309868
 
 
 def test_golden_minimum_saving_months(spark):
-    geo = _fixed_plans(spark, [
+    geo, arrays = _fixed_plans(spark, [
         (1, None, 0.04, "2000.01", None, 25, 40, 3000, 2000, 10000.0, 0),
         (2, None, 0.01, "2000.01", None, 25, 40, 3000, 2999, 0.0, 0),
         (3, None, 0.04, "2000.01", None, 25, 40, 1000, 2000, 10000.0, 0),
         (4, None, None, "2000.01", None, 25, 40, 3000, 2000, 10000.0, 0),
         (5, None, -0.5, "2000.01", None, 25, 40, 3000, 2000, 10000.0, 0),
     ])
-    got = {r.plan_id: (r.months_saving, r.error_code) for r in rt.min_saving_months(geo).collect()}
+    got = {r.plan_id: (r.months_saving, r.error_code) for r in rt.min_saving_months(geo, arrays).collect()}
     assert got == {1: (277, None), 2: (8280, None), 3: (None, "MORE_EXPENSES_THAN_INCOME"),
                    4: (None, "NO_RATE"), 5: (None, "UNREACHABLE")}
 
@@ -80,10 +83,10 @@ def _fold_final(rates, c0, flow, expenses, m, t):
 
 
 def test_index_search_equals_brute_force_fold(spark, odd_dir):
-    geo = q.plan_layout(spark, odd_dir)
-    found = {r.plan_id: r for r in rt.min_saving_months(geo).collect()}
+    geo, arrays = q.plan_layout(spark, odd_dir)
+    found = {r.plan_id: r for r in rt.min_saving_months(geo, arrays).collect()}
     rates = {}
-    for r in rt.monthly_rates(geo).collect():
+    for r in rt.monthly_rates(geo, arrays).collect():
         rates.setdefault(r.plan_id, {})[r.month_no] = r.rate
     checked = 0
     for p in geo.where("kind = 'index' AND net_income > expenses").collect():
