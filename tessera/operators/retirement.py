@@ -221,8 +221,14 @@ def future_capital(geo: DataFrame, arrays: DataFrame) -> DataFrame:
 
 
 def round_half_up(x: Column) -> Column:
-    """Nearest integer, halves towards positive infinity."""
-    return F.floor(x + F.lit(0.5)).cast("bigint")
+    """Nearest integer, halves towards positive infinity; null when not representable."""
+    finite = ~F.isnan(x) & (F.abs(x) < F.lit(9.2e18))
+    return F.when(finite, F.floor(x + F.lit(0.5)).cast("bigint"))
+
+
+def positive(x: Column) -> Column:
+    """Strictly above zero (Spark orders NaN above every number, so exclude it)."""
+    return (x > 0) & ~F.isnan(x)
 
 
 def projection(geo: DataFrame, arrays: DataFrame) -> DataFrame:
@@ -269,7 +275,7 @@ def _fixed_search() -> Column:
     def step(acc, _):
         mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
         done = acc["hi"] - acc["lo"] <= 1
-        up = _fixed_final(mid) > 0
+        up = positive(_fixed_final(mid))
         return F.when(done, acc).otherwise(F.when(
             up, F.struct(acc["lo"].alias("lo"), mid.alias("hi"))).otherwise(
             F.struct(mid.alias("lo"), acc["hi"].alias("hi"))))
@@ -278,9 +284,9 @@ def _fixed_search() -> Column:
     increasing = (r > -1) & (r * c0 + flow > 0)
     flat_or_falling = (r > -1) & ~(r * c0 + flow > 0)
     scan = F.array_position(F.transform(F.sequence(F.lit(0), F.lit(top)),
-                                        lambda m: _fixed_final(m) > 0), True) - 1
+                                        lambda m: positive(_fixed_final(m))), True) - 1
     found = (F.when(increasing, bisect)
-             .when(flat_or_falling, F.when(_fixed_final(F.lit(0)) > 0, F.lit(0)))
+             .when(flat_or_falling, F.when(positive(_fixed_final(F.lit(0))), F.lit(0)))
              .otherwise(scan))
     return F.when((found >= 0) & (found <= top), found)
 
@@ -303,7 +309,7 @@ def _index_search() -> Column:
         return el("g", a + m + t) * bracket
 
     candidates = F.when(top >= 0, F.sequence(F.lit(0), top)).otherwise(F.array().cast("array<int>"))
-    return F.array_position(F.transform(candidates, lambda m: final(m) > 0), True)
+    return F.array_position(F.transform(candidates, lambda m: positive(final(m))), True)
 
 
 def min_saving_months(geo: DataFrame, arrays: DataFrame) -> DataFrame:

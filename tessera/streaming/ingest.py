@@ -22,21 +22,6 @@ from tessera.sources.streams import stream_table
 DEDUP_DELAY = "6 hours"
 
 
-def _quarantine_rows(stream: DataFrame) -> DataFrame:
-    fetch_reason = (
-        F.when(F.col("http_status") != 200, "http_error")
-        .when(F.col("payload").isNull(), "missing")
-        .when(F.try_parse_json("payload").isNull(), "malformed")
-        .when(~fx.is_array_payload(), "not_array"))
-    bad_fetches = (stream.select("fetch_id", F.lit(None).cast("int").alias("pos"),
-                                 fetch_reason.alias("reason"))
-                   .where(F.col("reason").isNotNull()))
-    typed = fx.type_elements(fx.explode_payloads(stream))
-    bad_elements = (typed.where(F.col("tid").isNull() | F.col("timestamp").isNull())
-                    .select("fetch_id", "pos", F.lit("bad_key").alias("reason")))
-    return bad_fetches.unionByName(bad_elements)
-
-
 def start_ingest(spark: SparkSession, stream: DataFrame, store: str, quarantine: str,
                  checkpoint: str, delay: str = DEDUP_DELAY, available_now: bool = False):
     """Start the store query and the quarantine query; returns both."""
@@ -57,7 +42,7 @@ def start_ingest(spark: SparkSession, stream: DataFrame, store: str, quarantine:
         return w.start()
 
     return (start(unique, store, "store", "date"),
-            start(_quarantine_rows(stream), quarantine, "quarantine", None))
+            start(fx.unusable(stream), quarantine, "quarantine", None))
 
 
 def run_ingest(spark: SparkSession, base: str, store: str, quarantine: str, checkpoint: str,
