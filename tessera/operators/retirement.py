@@ -110,8 +110,10 @@ def plan_geometry(plans: DataFrame, arrays: DataFrame) -> DataFrame:
     s = month_number(F.col("from_month")) - F.col("base")
     start_ok = F.coalesce(s.between(0, F.col("max_idx")) & _at("present", s), F.lit(False))
     u = month_number(F.col("until_month")) - F.col("base")
-    end_ok = F.coalesce((u > s) & (u <= F.col("max_idx")) & _at("present", u), F.lit(False))
-    start = F.when(start_ok, s)
+    # The slice ends at the first row at or after its start whose month is until_month,
+    # so equal bounds give an empty slice; an earlier or absent until_month is ignored.
+    end_ok = F.coalesce((u >= s) & (u <= F.col("max_idx")) & _at("present", u), F.lit(False))
+    start = F.when(start_ok & ~(end_ok & (u == s)), s)
     end_excl = F.when(end_ok, u).otherwise(F.col("max_idx") + 1)
     bounded = (joined.withColumn("start", start.cast("int"))
                .withColumn("last", F.when(F.col("start").isNotNull(),

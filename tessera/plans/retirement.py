@@ -90,7 +90,7 @@ _SLICES = _RETURNS + """
   SELECT p.plan_id, r.idx AS u FROM retirement_plans p
   JOIN returns r ON r.index_code = p.index_code AND r.month_id = p.until_month
 ), bounds AS (
-  SELECT p.plan_id, p.index_code, st.s, CASE WHEN en.u > st.s THEN en.u END AS u
+  SELECT p.plan_id, p.index_code, st.s, CASE WHEN en.u >= st.s THEN en.u END AS u
   FROM retirement_plans p JOIN starts st USING (plan_id) LEFT JOIN ends en USING (plan_id)
 ), slice AS (
   SELECT b.plan_id, CAST(r.idx - b.s AS INTEGER) AS slice_idx, r.month_id, r.rate

@@ -105,3 +105,55 @@ def test_index_search_equals_brute_force_fold(spark, odd_dir):
             assert found[p.plan_id].months_saving == brute
             checked += 1
     assert checked > 0
+
+
+def test_slice_bounds_and_errors_on_hand_made_series(spark, tmp_path):
+    # Made-up series: index I runs 2000.01..2000.08 with 2000.05 missing from equity
+    # and a null dividend in 2000.07; region R has inflation for every month.
+    import duckdb
+
+    from tests.compare import assert_same_rows
+    months = [f"2000.{m:02d}" for m in range(1, 9)]
+    equity = [("I", "R", m, 100.0 + i, (None if m == "2000.07" else 4.0))
+              for i, m in enumerate(months) if m != "2000.05"]
+    cpi = [("R", m, 100.0 + 0.5 * i) for i, m in enumerate(months)]
+    plans = [
+        (1, "I", None, "2000.02", None, 0, 1, 3000, 2000, 100.0, 0),       # runs to the end
+        (2, "I", None, "2000.03", "2000.03", 0, 1, 3000, 2000, 100.0, 0),  # equal bounds: empty
+        (3, "I", None, "2000.03", "2000.02", 0, 1, 3000, 2000, 100.0, 0),  # until earlier: to the end
+        (4, "I", None, "2000.02", "2000.04", 0, 1, 3000, 2000, 100.0, 0),  # ends before 2000.04
+        (5, "I", None, "1999.01", None, 0, 1, 3000, 2000, 100.0, 0),       # from absent: empty
+        (6, "I", None, "2000.02", None, 0, 1, 3000, 2000, 100.0, 5),       # offset past the gap
+        (7, None, None, "2000.02", None, 1, 1, 1000, 2000, 100.0, 0),      # no rate, losing money
+        (8, "I", 0.05, "2000.02", None, 0, 1, 3000, 2000, 100.0, 1),       # index wins over rate
+    ]
+    base = tmp_path / "tables"
+    base.mkdir()
+    spark.createDataFrame(equity, "index_code string, region_code string, month_id string, level double, "
+                                  "annual_dividend double").write.parquet(str(base / "equity_monthly.parquet"))
+    spark.createDataFrame(cpi, "region_code string, month_id string, cpi double") \
+        .write.parquet(str(base / "cpi_monthly.parquet"))
+    spark.createDataFrame(plans, PLAN_COLUMNS).write.parquet(str(base / "retirement_plans.parquet"))
+    con = duckdb.connect()
+    for name in ("equity_monthly", "cpi_monthly", "retirement_plans"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet/*.parquet')")
+    for name, sql in [("return_series_slice", q.RETURN_SERIES_SLICE_SQL),
+                      ("plan_month_rate_lookup", q.PLAN_MONTH_RATE_LOOKUP_SQL),
+                      ("plan_validation_errors", q.PLAN_VALIDATION_ERRORS_SQL),
+                      ("plan_projection_job", q.PLAN_PROJECTION_JOB_SQL),
+                      ("plan_min_saving_months", q.PLAN_MIN_SAVING_MONTHS_SQL)]:
+        assert_same_rows(getattr(q, name)(spark, str(base)), con, sql, digits=9)
+    slices = {}
+    for r in q.return_series_slice(spark, str(base)).collect():
+        slices.setdefault(r.plan_id, []).append(r.month_id)
+    assert sorted(slices[1]) == ["2000.02", "2000.03", "2000.04", "2000.07", "2000.08"]
+    assert 2 not in slices and 5 not in slices
+    assert sorted(slices[3]) == ["2000.03", "2000.04", "2000.07", "2000.08"]
+    assert sorted(slices[4]) == ["2000.02", "2000.03"]
+    errors = {(r.plan_id, r.error_code): (r.error_month, r.error_max)
+              for r in q.plan_validation_errors(spark, str(base)).collect()}
+    assert errors[(2, "MONTH_OUT_OF_BOUNDS")] == (0, -1)
+    assert errors[(5, "MONTH_OUT_OF_BOUNDS")] == (0, -1)
+    assert (7, "NO_RATE") in errors and (7, "MORE_EXPENSES_THAN_INCOME") in errors
+    # Plan 1 reads 2000.02, .03, .04, then slice month 3 has no row (gap) -> missing.
+    assert errors[(1, "MONTH_MISSING")] == (3, 6)
