@@ -20,3 +20,64 @@ CASES = [
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, sql):
     df = getattr(q, name)(spark, odd_dir)
     assert assert_same_rows(df, duck_odd, sql) > 0
+
+
+def test_golden_live_trade_json_and_key(spark):
+    import json
+
+    from tessera.operators import messages
+    body = ('{"amount": 0.045318270000000001, "buy_order_id": 1969499130, "sell_order_id": 1969495276, '
+            '"amount_str": "0.04531827", "price_str": "6339.73", "timestamp": "1533797395", '
+            '"price": 6339.7299999999996, "type": 0, "id": 71826763}')
+    df = spark.createDataFrame([(1, "live_trades_btcusd", "trade", body)],
+                               "msg_offset bigint, channel string, event string, body string")
+    trades = messages.normalize_messages(df)
+    text = messages.serialize_trades(trades).collect()[0].json
+    assert text == ('{"timestamp":"2018-08-09 06:49:55","date":"2018-08-09","tid":71826763,'
+                    '"price":6339.73,"sell":false,"amount":0.04531827}')
+    assert list(json.loads(text)) == ["timestamp", "date", "tid", "price", "sell", "amount"]
+    record = messages.keyed_records(trades).collect()[0]
+    assert record.topic == "transactions"
+    assert bytes(record.key) == (71826763).to_bytes(4, "big", signed=True)
+
+
+def test_negative_and_oversized_ids_in_keys(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.trades import int32_key
+    df = spark.createDataFrame([(-1,), (2147483647,), (-2147483648,)], "tid bigint")
+    keys = [bytes(r.k) for r in df.select(int32_key(F.col("tid")).alias("k")).collect()]
+    assert keys == [(-1).to_bytes(4, "big", signed=True), (2147483647).to_bytes(4, "big", signed=True),
+                    (-2147483648).to_bytes(4, "big", signed=True)]
+
+
+def test_quantiles_within_stated_rank_error(spark, odd_dir):
+    import math
+    quant = {(r.pair, r.date): r for r in q.trade_price_quantiles_approx(spark, odd_dir).collect()}
+    prices = {}
+    for r in q._live_trades(spark, odd_dir).select("pair", "date", "price").collect():
+        prices.setdefault((r.pair, r.date), []).append(r.price)
+    for key, values in prices.items():
+        values.sort()
+        n = len(values)
+        row = quant[key]
+        assert row.trades == n
+        for qq, got in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
+            target = math.ceil(qq * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1e-9
+
+
+def test_distinct_order_estimates_within_five_percent(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from tessera.operators import messages
+    raw = spark.read.parquet(f"{small_dir}/trade_messages.parquet")
+    trades = messages.normalize_messages(raw, keep=("buy_order_id", "sell_order_id"))
+    exact = {r.pair: r for r in trades.groupBy("pair").agg(
+        F.countDistinct("tid").alias("t"), F.countDistinct("buy_order_id").alias("b"),
+        F.countDistinct("sell_order_id").alias("s")).collect()}
+    for r in q.trade_order_ids_distinct_approx(spark, small_dir).collect():
+        e = exact[r.pair]
+        assert r.trades == e.t
+        assert abs(r.buy_orders - e.b) <= 0.05 * e.b and abs(r.sell_orders - e.s) <= 0.05 * e.s
