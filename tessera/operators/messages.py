@@ -35,8 +35,14 @@ def _with_parsed(messages: DataFrame) -> DataFrame:
     )
 
 
+# The body's "timestamp" member is a JSON string (the parser also renders a JSON
+# number as text, so the quote after the colon is checked on the raw body).
+TIMESTAMP_IS_TEXT = r'"timestamp"\s*:\s*"'
+
+
 def _epoch(col):
-    return F.when(col.rlike(r"^-?[0-9]+$"), col.try_cast("bigint"))
+    return F.when(col.rlike(r"^-?[0-9]+$") & F.col("body").rlike(TIMESTAMP_IS_TEXT),
+                  col.try_cast("bigint"))
 
 
 def classified(messages: DataFrame) -> DataFrame:

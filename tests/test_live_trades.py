@@ -81,3 +81,25 @@ def test_distinct_order_estimates_within_five_percent(spark, small_dir):
         e = exact[r.pair]
         assert r.trades == e.t
         assert abs(r.buy_orders - e.b) <= 0.05 * e.b and abs(r.sell_orders - e.s) <= 0.05 * e.s
+
+
+def test_reject_reasons_on_made_up_messages(spark):
+    from tessera.operators import messages
+    # Made-up message bodies for the test.
+    rows = [
+        (1, "trade", None),
+        (2, "trade", '{"id": 5, "timestamp": "17'),
+        (3, "trade", '[1, 2]'),
+        (4, "trade", '{"id": 5, "timestamp": 1700000000, "price": 1.0, "amount": 1.0, "type": 0}'),
+        (5, "trade", '{"id": 5, "timestamp": "1700000000", "price": "n/a", "amount": 1.0, "type": 0}'),
+        (6, "trade", '{"id": 5, "timestamp": "1700000000", "price": 1, "amount": 1.0, "type": 2}'),
+        (7, "trade", '{"id": 5, "timestamp": "1700000000", "price": 1, "amount": 1.0, "type": 1, "x": 9}'),
+        (8, "heartbeat", "{}"),
+    ]
+    df = spark.createDataFrame([(o, "live_trades_ethusd", e, b) for o, e, b in rows],
+                               "msg_offset bigint, channel string, event string, body string")
+    got = {r.msg_offset: r.reason for r in messages.reject_messages(df).collect()}
+    assert got == {1: "missing", 2: "malformed", 3: "malformed", 4: "bad_field", 5: "bad_field",
+                   6: "bad_field"}
+    ok = messages.normalize_messages(df).collect()
+    assert [(r.msg_offset, r.pair, r.price, r.sell) for r in ok] == [(7, "ethusd", 1.0, True)]
