@@ -27,12 +27,17 @@ def keys_in_period(df: DataFrame, key: str, ts_col: str, start: dt.datetime,
             .select(key).distinct())
 
 
+def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Concatenation by column name, keeping duplicates (a list-style append)."""
+    return a.unionByName(b)
+
+
 def set_distinct(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
 def set_union(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b).distinct()
+    return union_all(a, b).distinct()
 
 
 def set_add(a: DataFrame, element: Column) -> DataFrame:
