@@ -73,7 +73,7 @@ def anomaly_detector(spark: SparkSession, base: str) -> DataFrame:
     return detect(spark, _obs(spark, base)).best
 
 
-# Reference SQL: the model, the densities and a brute-force sweep that tests
+# The results stated in SQL (DuckDB dialect), for tests: the model, the densities and a brute-force sweep that tests
 # every threshold against every row.
 _SCORED = f"""
 WITH fit AS (

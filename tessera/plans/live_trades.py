@@ -83,7 +83,7 @@ def trade_order_ids_distinct_approx(spark: SparkSession, base: str) -> DataFrame
     return market.distinct_orders(trades)
 
 
-# Reference SQL. The common part types message bodies the way the Spark
+# The results stated in SQL (DuckDB dialect), for tests. The common part types message bodies the way the Spark
 # parser does: a field of the wrong JSON type is null, integers count as numbers.
 _TYPED_MESSAGES = """
 WITH trade_msgs AS (

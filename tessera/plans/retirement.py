@@ -58,7 +58,7 @@ def plan_min_saving_months(spark: SparkSession, base: str) -> DataFrame:
     return rt.min_saving_months(*plan_layout(spark, base))
 
 
-# Reference SQL. Slices are found by joining on month ids, months are walked
+# The results stated in SQL (DuckDB dialect), for tests. Slices are found by joining on month ids, months are walked
 # one by one, and capital is folded with list_reduce in month order.
 _RETURNS = """
 WITH eq AS (

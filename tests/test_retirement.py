@@ -39,7 +39,7 @@ def _fixed_plans(spark, rows):
 
 
 def test_golden_capitals_at_four_percent(spark):
-    # Saving 25 years then 40 retired at 4% a year: the known reference values.
+    # Saving 25 years, then 40 years retired, at 4% a year; capitals known to 1e-4.
     geo, arrays = _fixed_plans(spark, [(1, None, 0.04, "2000.01", None, 25, 40, 3000, 2000, 10000.0, 0)])
     cap = rt.future_capital(geo, arrays).collect()[0]
     assert cap.capital == pytest.approx(541267.1990, abs=1e-4)
