@@ -56,7 +56,7 @@ def train_spam_classifier(lines: DataFrame, model_path: str | None = None,
         train.unpersist()
     test_rows = test.count()
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     predictions = model.transform(test).select("line_id", "label", "prediction")
     return SpamRun(predictions, train_rows, test_rows, model_path, model)
 

@@ -1,7 +1,7 @@
 """Structured Streaming jobs: the live trade relay, fetch ingest with dedup, minute bars.
 
 Every job checkpoints its progress, so a stopped job restarts where it left
-off. Jobs that write through ``foreachBatch`` write each micro-batch to its own
-``batch_id=<n>`` folder with overwrite, so a re-run batch replaces its own
-output rather than adding to it.
+off. File sinks commit through their own log (exactly once); the bar job, which
+needs update mode, appends each micro-batch to its own ``batch_id=<n>`` folder
+and readers take the latest version of each bar.
 """

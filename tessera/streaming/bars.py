@@ -3,7 +3,7 @@
 Each (pair, tid) counts once: duplicates are dropped with state bounded by an
 event-time watermark, and bars are aggregated per event-time minute. Trades
 arriving up to ``late`` after their time still count; older ones are dropped
-with their state. The query runs in update mode and writes each micro-batch's
+with their state. The query runs in update mode and appends each micro-batch's
 changed bars to its own ``batch_id`` folder; the current bars are the latest
 version of each (pair, minute).
 """
@@ -40,7 +40,9 @@ def start_bars(spark: SparkSession, stream: DataFrame, output: str, checkpoint:
     bars = minute_bars(unique)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        # A replayed batch recomputes the same bars from the same state version, so any
+        # repeated rows within one batch folder are identical and reading takes one.
+        batch.write.mode("append").parquet(f"{output}/batch_id={batch_id}")
 
     w = (bars.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", checkpoint))

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.trades import fits_int32
 from tessera.operators import messages
@@ -21,38 +20,37 @@ from tessera.sources.streams import stream_table
 RECORD_COLUMNS = ["msg_offset", "topic", "key", "value"]
 
 
-def _write_batch(df: DataFrame, path: str | None, fmt: str, options: dict, batch_id: int) -> None:
-    if fmt == "kafka":
-        df.select("key", "value", "topic").write.format("kafka").options(**options).save()
-    else:
-        df.write.format(fmt).options(**options).mode("overwrite").save(f"{path}/batch_id={batch_id}")
-
-
 def start_relay(spark: SparkSession, stream: DataFrame, output: str | None, quarantine: str,
                 checkpoint: str, sink_format: str = "parquet", sink_options: dict | None = None,
-                available_now: bool = False, topic: str = messages.TRANSACTIONS_TOPIC) -> StreamingQuery:
-    """Start the relay over a stream of raw messages."""
+                available_now: bool = False, topic: str = messages.TRANSACTIONS_TOPIC):
+    """Start the relay over a stream of raw messages; returns the record and quarantine queries.
+
+    Records go to a streaming sink of ``sink_format``: a file format (exactly once,
+    through the sink's commit log) or ``kafka`` (``key``, ``value`` and ``topic``
+    columns, with ``kafka.*`` options). Each query keeps its own checkpoint.
+    """
     use_utc(spark)
-    options = dict(sink_options or {})
+    parsed = messages.classified(stream)
+    trades = messages.normalize_messages(parsed, parsed=True)
+    records = messages.keyed_records(trades, topic)
+    too_big = (trades.where(~fits_int32(F.col("tid")))
+               .select("msg_offset", F.lit("tid_out_of_range").alias("reason")))
+    rejected = messages.reject_messages(parsed, parsed=True).select("msg_offset", "reason")
 
-    def relay_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = messages.classified(batch).persist()
-        try:
-            trades = messages.normalize_messages(parsed, parsed=True)
-            records = messages.keyed_records(trades, topic)
-            _write_batch(records, output, sink_format, options, batch_id)
-            too_big = (trades.where(~fits_int32(F.col("tid")))
-                       .select("msg_offset", F.lit("tid_out_of_range").alias("reason")))
-            rejected = messages.reject_messages(parsed, parsed=True).select("msg_offset", "reason")
-            (rejected.unionByName(too_big).write.mode("overwrite")
-             .parquet(f"{quarantine}/batch_id={batch_id}"))
-        finally:
-            parsed.unpersist()
+    def start(df: DataFrame, fmt: str, path: str | None, options: dict, name: str):
+        w = df.writeStream.format(fmt).options(**options).option(
+            "checkpointLocation", f"{checkpoint}/{name}")
+        if path is not None:
+            w = w.option("path", path)
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+        return w.start()
 
-    writer = (stream.writeStream.foreachBatch(relay_batch)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if sink_format == "kafka":
+        records_out = start(records.select("key", "value", "topic"), "kafka", None,
+                            dict(sink_options or {}), "records")
+    else:
+        records_out = start(records, sink_format, output, dict(sink_options or {}), "records")
+    return records_out, start(rejected.unionByName(too_big), "parquet", quarantine, {}, "quarantine")
 
 
 def relayed_records(spark: SparkSession, output: str, sink_format: str = "parquet") -> DataFrame:
@@ -65,6 +63,7 @@ def run_relay(spark: SparkSession, base: str, output: str, quarantine: str, chec
               file_glob: str | None = None) -> DataFrame:
     """Relay every message available now under ``base`` and return the published records."""
     stream = stream_table(spark, base, "trade_messages", max_files_per_trigger, file_glob)
-    start_relay(spark, stream, output, quarantine, checkpoint, sink_format,
-                available_now=True).awaitTermination()
+    for query in start_relay(spark, stream, output, quarantine, checkpoint, sink_format,
+                             available_now=True):
+        query.awaitTermination()
     return relayed_records(spark, output, sink_format)
