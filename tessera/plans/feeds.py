@@ -77,11 +77,16 @@ def user_predicate_filter(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hashtag_counts(posts: DataFrame) -> DataFrame:
-    """Distinct posts and authors per lower-cased hashtag."""
+    """Distinct posts and authors per lower-cased hashtag.
+
+    After the set-style flat map each (tag, post) appears once, and a post id
+    identifies its author, so posts per tag is a plain count and only authors
+    need a distinct count (one distinct aggregate, no row expansion).
+    """
     tags = F.transform(F.regexp_extract_all("content", F.lit(HASHTAG_PATTERN), 1), lambda t: F.lower(t))
     pairs = sets.flat_map_distinct(posts.where(F.col("content").isNotNull()),
                                    ["post_id", "user_id"], tags, "tag")
-    return pairs.groupBy("tag").agg(F.countDistinct("post_id").alias("posts"),
+    return pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("posts"),
                                     F.countDistinct("user_id").alias("authors"))
 
 
