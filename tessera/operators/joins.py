@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest row count a side may have to be broadcast by these helpers. Sides
@@ -10,18 +10,24 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+             weight: Column | None = None, max_weight: float | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and, if ``weight`` is given (a
+    per-row size such as an array length), the weights sum to at most ``max_weight``."""
+    if weight is None:
+        return df.limit(max_rows + 1).count() <= max_rows
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(weight).alias("w")).collect()[0]
+    return row["n"] <= max_rows and (row["w"] or 0) <= max_weight
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               max_rows: int = DEFAULT_BROADCAST_ROWS, weight: Column | None = None,
+               max_weight: float | None = None) -> DataFrame:
     """Join, broadcasting ``small`` only when it is proven to be small.
 
     Otherwise Spark plans a shuffle join, and adaptive execution may still pick
     a broadcast from measured sizes or split skewed partitions.
     """
-    if is_small(small, max_rows):
+    if is_small(small, max_rows, weight, max_weight):
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -54,3 +54,14 @@ def test_threshold_sweep_never_pairs_rows_with_thresholds(spark, small_dir):
     from tessera.plans import anomaly
     plan = _plan(anomaly.anomaly_threshold_sweep(spark, small_dir))
     assert "CartesianProduct" not in plan
+
+
+def test_size_check_counts_array_cells(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.joins import is_small
+    df = spark.createDataFrame([(1, list(range(10))), (2, list(range(30)))], "k int, a array<int>")
+    assert is_small(df, 10)
+    assert is_small(df, 10, weight=F.size("a"), max_weight=40)
+    assert not is_small(df, 10, weight=F.size("a"), max_weight=39)
+    assert not is_small(df, 1)
