@@ -40,41 +40,49 @@ def detect(spark: SparkSession, obs: DataFrame, features=an.FEATURES) -> Detecto
 
 
 def feature_summary_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of each feature of the unlabelled rows."""
     obs = _obs(spark, base)
     return an.summary_stats(obs.where("sample_set = 'train'"))
 
 
 def gaussian_fit_params(spark: SparkSession, base: str) -> DataFrame:
+    """Per-feature mean and sample deviation of the anomaly model."""
     obs = _obs(spark, base)
     return an.params_long(an.gaussian_fit(an.fit_rows(obs)))
 
 
 def gaussian_density_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Each labelled row's Gaussian density under the model, and its logarithm."""
     return _scored(spark, base).select("obs_id", "label", "density", "log_density")
 
 
 def density_score_range(spark: SparkSession, base: str) -> DataFrame:
+    """Smallest and largest labelled density and the threshold step between them."""
     return an.score_range(_scored(spark, base)).select("min_density", "max_density", "step")
 
 
 def anomaly_flags_at_epsilon(spark: SparkSession, base: str) -> DataFrame:
+    """Each labelled row flagged when its density is strictly below 1e-5."""
     return an.flag(_scored(spark, base), EPSILON).select("obs_id", "density", "flag")
 
 
 def anomaly_confusion_at_epsilon(spark: SparkSession, base: str) -> DataFrame:
+    """Confusion counts, precision, recall and F1 at the 1e-5 threshold."""
     return an.confusion(_scored(spark, base), EPSILON)
 
 
 def anomaly_threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """Exact confusion counts and rates at each of the 1,001 evenly spaced thresholds."""
     return an.sweep(spark, _scored(spark, base))
 
 
 def anomaly_detector(spark: SparkSession, base: str) -> DataFrame:
+    """The threshold step with the best F1 (smallest step on ties), or none when no F1 is positive."""
     return detect(spark, _obs(spark, base)).best
 
 
-# The results stated in SQL (DuckDB dialect), for tests: the model, the densities and a brute-force sweep that tests
-# every threshold against every row.
+# The results stated in SQL (DuckDB dialect), for tests: the model, the densities and a brute-force
+# sweep that tests every threshold against every row.
 _SCORED = f"""
 WITH fit AS (
   SELECT * FROM txn_observations

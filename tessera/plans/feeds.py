@@ -26,35 +26,42 @@ def _users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def authors_in_year(posts: DataFrame, year: int) -> DataFrame:
+    """The set of authors (user ids) with a post created in the given UTC calendar year."""
     start, until = sets.year_bounds(year)
     return sets.keys_in_period(posts, "user_id", "created_at", start, until)
 
 
 def poster_set_distinct(spark: SparkSession, base: str) -> DataFrame:
+    """Authors who posted in 2025, each once."""
     return authors_in_year(_posts(spark, base), FIRST_YEAR)
 
 
 def poster_set_union(spark: SparkSession, base: str) -> DataFrame:
+    """Authors who posted in 2025 or 2026."""
     posts = _posts(spark, base)
     return sets.set_union(authors_in_year(posts, FIRST_YEAR), authors_in_year(posts, SECOND_YEAR))
 
 
 def poster_set_intersect(spark: SparkSession, base: str) -> DataFrame:
+    """Authors who posted in both 2025 and 2026."""
     posts = _posts(spark, base)
     return sets.set_intersect(authors_in_year(posts, FIRST_YEAR), authors_in_year(posts, SECOND_YEAR))
 
 
 def poster_set_except(spark: SparkSession, base: str) -> DataFrame:
+    """Authors who posted in 2025 but not in 2026."""
     posts = _posts(spark, base)
     return sets.set_except(authors_in_year(posts, FIRST_YEAR), authors_in_year(posts, SECOND_YEAR))
 
 
 def poster_set_membership(spark: SparkSession, base: str) -> DataFrame:
+    """Registered users who are 2025 authors."""
     users = _users(spark, base).select("user_id", "name")
     return sets.members(users, authors_in_year(_posts(spark, base), FIRST_YEAR), ["user_id"])
 
 
 def poster_set_complement(spark: SparkSession, base: str) -> DataFrame:
+    """Registered users who are not 2025 authors."""
     users = _users(spark, base).select("user_id", "name")
     return sets.complement(users, authors_in_year(_posts(spark, base), FIRST_YEAR), ["user_id"])
 
@@ -68,11 +75,13 @@ def default_user_predicate() -> Column:
 
 
 def select_users(users: DataFrame, predicate: Column | None = None) -> DataFrame:
+    """Users satisfying ``predicate`` (the default composed predicate when omitted)."""
     return users.where(predicate if predicate is not None else default_user_predicate()).select(
         "user_id", "name", "age", "email")
 
 
 def user_predicate_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Users selected by the default composed predicate."""
     return select_users(_users(spark, base))
 
 
@@ -91,11 +100,13 @@ def hashtag_counts(posts: DataFrame) -> DataFrame:
 
 
 def post_tag_flat_map(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct posts and authors per hashtag."""
     use_utc(spark)
     return hashtag_counts(read_spread(spark, base, "feed_posts"))
 
 
 def user_feed_json_export(spark: SparkSession, base: str) -> DataFrame:
+    """One JSON document per user with their posts in time order."""
     return export.user_feed_documents(_users(spark, base), _posts(spark, base))
 
 

@@ -26,65 +26,78 @@ def _live_trades(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) ->
 
 
 def trade_message_parse(spark: SparkSession, base: str) -> DataFrame:
+    """Typed body fields of every trade message whose body is a JSON object; a field of the wrong JSON type is null."""
     return messages.parse_messages(_messages(spark, base))
 
 
 def trade_message_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Trade messages that cannot become trades, with the first reason: missing, malformed or bad_field."""
     return messages.reject_messages(_messages(spark, base))
 
 
 def trade_message_normalize(spark: SparkSession, base: str) -> DataFrame:
+    """Every valid trade message in the shared trade schema (pair, tid, time, day, price, side, amount); redeliveries kept."""
     return messages.normalize_messages(_messages(spark, base))
 
 
 def trade_json_serialize(spark: SparkSession, base: str) -> DataFrame:
+    """Each normalized trade as compact JSON text, fields in schema order, times in UTC."""
     return messages.serialize_trades(messages.normalize_messages(_messages(spark, base)))
 
 
 def trade_keyed_records(spark: SparkSession, base: str) -> DataFrame:
+    """Topic records: the trade id as a 4-byte big-endian key and the trade JSON as value (ids beyond 32 bits left out)."""
     return messages.keyed_records(messages.normalize_messages(_messages(spark, base)))
 
 
 def trade_message_redeliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Trades delivered more than once: copies, first and last offsets, arrival spread, identical bodies."""
     trades = messages.normalize_messages(_messages(spark, base), keep=("received_at", "body"))
     return market.redeliveries(trades)
 
 
 def trade_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Messages received more than a minute after their trade time, with the lag in whole seconds."""
     trades = messages.normalize_messages(_messages(spark, base), keep=("received_at",))
     return market.late_arrivals(trades, limit_seconds=60)
 
 
 def trades_in_window(spark: SparkSession, base: str) -> DataFrame:
+    """Unique trades with a time in the half-open week [2026-03-05, 2026-03-12) UTC."""
     trades = _live_trades(spark, base)
     return market.trades_in_window(trades, WINDOW_START, WINDOW_UNTIL).select(
         "pair", "tid", "timestamp", "price", "sell", "amount")
 
 
 def trade_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Unique trades, volume and sells per pair in epoch-aligned hourly buckets."""
     return market.bucket_counts(_live_trades(spark, base), interval_seconds=3600)
 
 
 def trade_preview_first_n(spark: SparkSession, base: str) -> DataFrame:
+    """The first twenty unique trades of each pair by (time, id), ranked from 1."""
     return market.first_n_per_pair(_live_trades(spark, base), n=20)
 
 
 def trade_daily_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Daily summary per pair: trades, volume, notional, VWAP, sells and price range."""
     return market.daily_summary(_live_trades(spark, base))
 
 
 def trade_price_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate daily median, 95th and 99th percentile price per pair from a mergeable sketch."""
     return market.daily_price_quantiles(_live_trades(spark, base))
 
 
 def trade_order_ids_distinct_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Exact distinct trades and HyperLogLog estimates of distinct buy and sell orders per pair."""
     trades = messages.normalize_messages(_messages(spark, base),
                                          keep=("buy_order_id", "sell_order_id"))
     return market.distinct_orders(trades)
 
 
-# The results stated in SQL (DuckDB dialect), for tests. The common part types message bodies the way the Spark
-# parser does: a field of the wrong JSON type is null, integers count as numbers.
+# The results stated in SQL (DuckDB dialect), for tests. The common part types message bodies the
+# way the Spark parser does: a field of the wrong JSON type is null, integers count as numbers.
 _TYPED_MESSAGES = """
 WITH trade_msgs AS (
   SELECT msg_offset, channel, received_at, body,

@@ -62,18 +62,22 @@ def train_spam_classifier(lines: DataFrame, model_path: str | None = None,
 
 
 def mail_text_clean(spark: SparkSession, base: str) -> DataFrame:
+    """Each mail line cleaned: non-ASCII-alphanumeric characters deleted, trimmed, lower-cased."""
     return tx.cleaned(_lines(spark, base))
 
 
 def mail_corpus_labelled(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled documents, one per non-null line: 0.0 for the inbox, 1.0 for junk."""
     return tx.corpus(_lines(spark, base))
 
 
 def mail_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens of each document, split at every white-space character."""
     return tx.tokens(tx.corpus(_lines(spark, base))).select("line_id", "tokens")
 
 
 def mail_tokens_no_stop_words(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens of each document without English stop words, order and repeats kept."""
     return _docs(spark, base).select("line_id", "tokens")
 
 
@@ -85,20 +89,24 @@ def mail_hashed_term_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mail_term_idf(spark: SparkSession, base: str) -> DataFrame:
+    """Document frequency and inverse document frequency of every term."""
     return tx.term_idf(_docs(spark, base))
 
 
 def mail_tfidf_l2(spark: SparkSession, base: str) -> DataFrame:
+    """Term count times IDF per line and term, scaled to unit length per line."""
     docs = _docs(spark, base)
     return tx.tfidf_l2(docs, tx.term_idf(docs))
 
 
 def naive_bayes_term_model(spark: SparkSession, base: str) -> DataFrame:
+    """Multinomial naive Bayes log priors and log term probabilities over the term weights."""
     docs = _docs(spark, base)
     return tx.naive_bayes_terms(tx.tfidf_l2(docs, tx.term_idf(docs)), docs)
 
 
 def text_spam_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Spam predictions for the held-out lines from a model fitted on the training lines (model saved)."""
     run = train_spam_classifier(_lines(spark, base), fresh_location(spark, "spam-model"))
     return run.predictions
 

@@ -26,40 +26,48 @@ def plan_layout(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 
 def real_monthly_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly real return of each index (dividend-adjusted growth minus its region's inflation)."""
     return rr.real_returns(*_series(spark, base))
 
 
 def series_month_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Months inside each index's span missing from its equity or its region's inflation series."""
     return rr.month_gaps(*_series(spark, base))
 
 
 def return_series_slice(spark: SparkSession, base: str) -> DataFrame:
+    """Every month of each plan's slice of its index returns, renumbered from zero."""
     return rt.slice_rows(*plan_layout(spark, base))
 
 
 def plan_month_rate_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """The monthly rate each plan uses in each month of its life, up to its first missing month."""
     return rt.monthly_rates(*plan_layout(spark, base))
 
 
 def plan_validation_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Every reason a plan cannot be projected or searched, one row per plan and reason."""
     geo, _ = plan_layout(spark, base)
     return rt.validation_errors(geo)
 
 
 def plan_future_capital(spark: SparkSession, base: str) -> DataFrame:
+    """Capital at the end of each plan's saving phase, or why it cannot be computed."""
     return rt.future_capital(*plan_layout(spark, base))
 
 
 def plan_projection_job(spark: SparkSession, base: str) -> DataFrame:
+    """Capital at retirement and at the end of retirement for every plan, or the error."""
     return rt.projection(*plan_layout(spark, base))
 
 
 def plan_min_saving_months(spark: SparkSession, base: str) -> DataFrame:
+    """Smallest number of saving months that keeps each plan's final capital positive, or the error."""
     return rt.min_saving_months(*plan_layout(spark, base))
 
 
-# The results stated in SQL (DuckDB dialect), for tests. Slices are found by joining on month ids, months are walked
-# one by one, and capital is folded with list_reduce in month order.
+# The results stated in SQL (DuckDB dialect), for tests. Slices are found by joining on month ids,
+# months are walked one by one, and capital is folded with list_reduce in month order.
 _RETURNS = """
 WITH eq AS (
   SELECT DISTINCT ON (index_code, month_id) * FROM equity_monthly

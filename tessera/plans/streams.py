@@ -9,15 +9,18 @@ from tessera.streaming import bars, ingest, relay
 
 
 def trade_live_relay(spark: SparkSession, base: str) -> DataFrame:
+    """The live relay run over all available messages into fresh sinks; the published records."""
     root = fresh_location(spark, "live-relay")
     return relay.run_relay(spark, base, f"{root}/records", f"{root}/quarantine", f"{root}/checkpoint")
 
 
 def trade_stream_ingest_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Fetch ingest run as a stream over all available fetches; the stored trades."""
     root = fresh_location(spark, "stream-ingest")
     return ingest.run_ingest(spark, base, f"{root}/store", f"{root}/quarantine", f"{root}/checkpoint")
 
 
 def trade_minute_bars_stream(spark: SparkSession, base: str) -> DataFrame:
+    """One-minute bars computed as a stream over all available messages; the current bars."""
     root = fresh_location(spark, "minute-bars")
     return bars.run_bars(spark, base, f"{root}/bars", f"{root}/checkpoint")
