@@ -346,3 +346,30 @@ def min_saving_months(geo: DataFrame, arrays: DataFrame) -> DataFrame:
                     F.col("code").alias("error_code"),
                     F.when(month_err, idx_month).cast("int").alias("error_month"),
                     F.when(month_err, F.col("last")).cast("int").alias("error_max")))
+
+
+def capital_path(geo: DataFrame, arrays: DataFrame) -> DataFrame:
+    """``plan_id, month_no, phase, rate, capital``: capital after every month of each plan
+    that can be projected (saving months first, then retirement months).
+
+    The recurrence ``c = c * (1 + r) + flow`` is linear, so with running products
+    G of ``1 + r`` the capital after month k is ``G_k * (c_0 + sum of flow_j / G_j)``
+    over the months so far. Both sums run in a window per plan, bounded by that
+    plan's months.
+    """
+    s = F.lit(12) * F.col("years_saving")
+    t = F.lit(12) * F.col("years_retired")
+    code, _, _ = _month_error(s + t)
+    ok = (F.col("kind") != "none") & code.isNull()
+    months = (with_series(geo, arrays, ["rates"]).where(ok)
+              .select("plan_id", "initial_capital", "net_income", "expenses",
+                      s.alias("s"), F.posexplode(_rates_for(F.lit(0), s + t)).alias("month_no", "rate")))
+    flow = F.when(F.col("month_no") < F.col("s"), F.col("net_income") - F.col("expenses")) \
+        .otherwise(-F.col("expenses")).cast("double")
+    upto = Window.partitionBy("plan_id").orderBy("month_no").rowsBetween(Window.unboundedPreceding, 0)
+    grown = months.withColumn("flow", flow).withColumn("g", F.product(F.lit(1.0) + F.col("rate")).over(upto))
+    path = grown.withColumn("acc", F.sum(F.try_divide(F.col("flow"), F.col("g"))).over(upto))
+    return path.select(
+        "plan_id", F.col("month_no").cast("int").alias("month_no"),
+        F.when(F.col("month_no") < F.col("s"), "saving").otherwise("retired").alias("phase"),
+        "rate", (F.col("g") * (F.col("initial_capital") + F.col("acc"))).alias("capital"))

@@ -61,6 +61,11 @@ def plan_projection_job(spark: SparkSession, base: str) -> DataFrame:
     return rt.projection(*plan_layout(spark, base))
 
 
+def plan_capital_path(spark: SparkSession, base: str) -> DataFrame:
+    """Capital after every month of each projectable plan's saving and retirement phases."""
+    return rt.capital_path(*plan_layout(spark, base))
+
+
 def plan_min_saving_months(spark: SparkSession, base: str) -> DataFrame:
     """Smallest number of saving months that keeps each plan's final capital positive, or the error."""
     return rt.min_saving_months(*plan_layout(spark, base))

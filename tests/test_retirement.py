@@ -157,3 +157,28 @@ def test_slice_bounds_and_errors_on_hand_made_series(spark, tmp_path):
     assert (7, "NO_RATE") in errors and (7, "MORE_EXPENSES_THAN_INCOME") in errors
     # Plan 1 reads 2000.02, .03, .04, then slice month 3 has no row (gap) -> missing.
     assert errors[(1, "MONTH_MISSING")] == (3, 6)
+
+
+def test_capital_path_equals_month_by_month_fold(spark, odd_dir):
+    geo, arrays = q.plan_layout(spark, odd_dir)
+    path = {}
+    for r in rt.capital_path(geo, arrays).collect():
+        path.setdefault(r.plan_id, []).append((r.month_no, r.phase, r.rate, r.capital))
+    finals = {r.plan_id: r for r in rt.projection(geo, arrays).collect()}
+    plans = {p.plan_id: p for p in geo.collect()}
+    checked = 0
+    for plan_id, rows in path.items():
+        rows.sort()
+        p = plans[plan_id]
+        s, t = 12 * p.years_saving, 12 * p.years_retired
+        assert [m for m, *_ in rows] == list(range(s + t))
+        c = p.initial_capital
+        for month_no, phase, rate, capital in rows:
+            flow = (p.net_income - p.expenses) if month_no < s else -p.expenses
+            c = c * (1 + rate) + flow
+            assert phase == ("saving" if month_no < s else "retired")
+            assert capital == pytest.approx(c, rel=1e-9, abs=1e-6)
+        assert finals[plan_id].capital_after_death == pytest.approx(c, abs=1)
+        checked += 1
+    assert checked > 0
+    assert set(path) == {k for k, v in finals.items() if v.error_code is None}
