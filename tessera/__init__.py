@@ -8,5 +8,3 @@ Layout:
     plans/      end-to-end queries: read tables, compose operators, return a DataFrame
     streaming/  Structured Streaming jobs over the same operators
 """
-
-__all__ = ["session"]

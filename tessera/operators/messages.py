@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.timecols import epoch_seconds_in_range, utc_date
+from tessera.functions.timecols import epoch_seconds_in_range, integer_epoch_string, utc_date
 from tessera.functions.trades import fits_int32, int32_key, trade_json
 
 # Declared body schema of a live trade message; unknown fields are ignored.
@@ -41,8 +41,7 @@ TIMESTAMP_IS_TEXT = r'"timestamp"\s*:\s*"'
 
 
 def _epoch(col):
-    return F.when(col.rlike(r"^-?[0-9]+$") & F.col("body").rlike(TIMESTAMP_IS_TEXT),
-                  col.try_cast("bigint"))
+    return F.when(F.col("body").rlike(TIMESTAMP_IS_TEXT), integer_epoch_string(col))
 
 
 def classified(messages: DataFrame) -> DataFrame:

@@ -52,11 +52,6 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Path without a ``file:`` scheme, for the few local filesystem calls."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Register the shared folder as the checkpoint folder if none is set yet."""
     root = shared_root(spark)
@@ -66,6 +61,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 __all__ = [
-    "build_session", "use_utc", "shared_root", "fresh_location", "local_path",
+    "build_session", "use_utc", "shared_root", "fresh_location",
     "ensure_checkpoint_dir",
 ]

@@ -52,3 +52,15 @@ def test_tags_ignore_case(spark):
         "post_id bigint, user_id bigint, content string")
     rows = {r.tag: (r.posts, r.authors) for r in q.hashtag_counts(posts).collect()}
     assert rows == {"café": (2, 2), "tea_time2": (1, 1)}
+
+
+def test_adding_an_element_to_a_set(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from tessera.operators import sets
+    posts = spark.read.parquet(f"{odd_dir}/feed_posts.parquet")
+    a = q.authors_in_year(posts, 2025)
+    member = a.first().user_id
+    assert sets.set_add(a, F.lit(member)).count() == a.count()
+    assert sets.set_add(a, F.lit(-1).cast("bigint")).count() == a.count() + 1
+    assert sets.union_all(a, a).count() == 2 * a.count()
