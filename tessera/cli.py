@@ -57,9 +57,9 @@ def _trade_relay(spark, a):
     from tessera.streaming import relay
     options = json.loads(a.sink_options) if a.sink_options else {}
     queries = relay.start_relay(spark, stream_table(spark, a.input, "trade_messages"),
-                                f"{a.output}/records", f"{a.output}/quarantine",
-                                f"{a.output}/_checkpoint", sink_format=a.sink_format,
-                                sink_options=options, available_now=a.once)
+                                f"{a.output}/relay", f"{a.output}/_checkpoint",
+                                sink_format=a.sink_format, sink_options=options,
+                                quarantine=f"{a.output}/quarantine", available_now=a.once)
     for q in queries:
         q.awaitTermination()
 

@@ -6,7 +6,7 @@ batch DataFrame and on a streaming one (the relay job reuses it unchanged).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.timecols import epoch_seconds_in_range, integer_epoch_string, utc_date
@@ -106,21 +106,28 @@ def normalize_messages(messages: DataFrame, keep: tuple[str, ...] = (),
         "buy_order_id": F.col("j.buy_order_id"),
         "sell_order_id": F.col("j.sell_order_id"),
     }
-    ts = F.timestamp_seconds(F.col("ts_sec"))
     source = messages if parsed else classified(messages)
     return source.where(F.col("reason").isNull()).select(
         "msg_offset",
-        F.regexp_replace("channel", f"^{CHANNEL_PREFIX}", "").alias("pair"),
-        F.col("j.id").alias("tid"),
-        ts.alias("timestamp"),
-        utc_date(ts).alias("date"),
-        F.col("j.price").alias("price"),
-        (F.col("j.type") == 1).alias("sell"),
-        F.col("j.amount").alias("amount"),
+        *[col.alias(name) for name, col in trade_columns().items()],
         *[extra[name].alias(name) for name in keep],
     )
 
 
+def trade_columns() -> dict[str, Column]:
+    """The trade schema's columns computed from a row of ``classified`` output."""
+    ts = F.timestamp_seconds(F.col("ts_sec"))
+    return {
+        "pair": F.regexp_replace("channel", f"^{CHANNEL_PREFIX}", ""),
+        "tid": F.col("j.id"),
+        "timestamp": ts,
+        "date": utc_date(ts),
+        "price": F.col("j.price"),
+        "sell": F.col("j.type") == 1,
+        "amount": F.col("j.amount"),
+    }
+
+
 def serialize_trades(trades: DataFrame) -> DataFrame:
     """``msg_offset, json``: each trade as compact JSON in schema field order."""
     return trades.select(

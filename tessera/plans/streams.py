@@ -11,7 +11,7 @@ from tessera.streaming import bars, ingest, relay
 def trade_live_relay(spark: SparkSession, base: str) -> DataFrame:
     """The live relay run over all available messages into fresh sinks; the published records."""
     root = fresh_location(spark, "live-relay")
-    return relay.run_relay(spark, base, f"{root}/records", f"{root}/quarantine", f"{root}/checkpoint")
+    return relay.run_relay(spark, base, f"{root}/relay", f"{root}/checkpoint")
 
 
 def trade_stream_ingest_dedup(spark: SparkSession, base: str) -> DataFrame:

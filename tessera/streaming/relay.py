@@ -4,7 +4,7 @@ Stateless: every message is handled on its own, redeliveries included. Records
 go to a sink whose format is a parameter (``parquet`` or ``json`` files here;
 ``kafka`` with the usual ``kafka.*`` options where the connector is installed).
 Messages that cannot become trades, and trades whose id does not fit the 4-byte
-key, go to a quarantine folder with a reason.
+key, are quarantined with a reason.
 """
 
 from __future__ import annotations
@@ -12,58 +12,87 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.trades import fits_int32
+from tessera.functions.trades import fits_int32, int32_key, trade_json
 from tessera.operators import messages
 from tessera.session import use_utc
 from tessera.sources.streams import stream_table
 
 RECORD_COLUMNS = ["msg_offset", "topic", "key", "value"]
+RECORD, QUARANTINE = "record", "quarantine"
 
 
-def start_relay(spark: SparkSession, stream: DataFrame, output: str | None, quarantine: str,
-                checkpoint: str, sink_format: str = "parquet", sink_options: dict | None = None,
-                available_now: bool = False, topic: str = messages.TRANSACTIONS_TOPIC):
-    """Start the relay over a stream of raw messages; returns the record and quarantine queries.
+def relay_rows(stream: DataFrame, topic: str = messages.TRANSACTIONS_TOPIC) -> DataFrame:
+    """One row per trade message from a single parse: ``outcome`` 'record' with the
+    topic, 4-byte key and JSON value, or 'quarantine' with the reason (heartbeats give
+    nothing)."""
+    parsed = messages.classified(stream)
+    t = messages.trade_columns()
+    usable = F.col("reason").isNull()
+    fits = fits_int32(t["tid"])
+    record = usable & fits
+    value = trade_json(t["timestamp"], t["date"], t["tid"], t["price"], t["sell"], t["amount"])
+    return parsed.select(
+        "msg_offset",
+        F.when(record, F.lit(topic)).alias("topic"),
+        F.when(record, int32_key(t["tid"])).alias("key"),
+        F.when(record, value).alias("value"),
+        F.when(~usable, F.col("reason")).when(~fits, F.lit("tid_out_of_range")).alias("reason"),
+        F.when(record, F.lit(RECORD)).otherwise(F.lit(QUARANTINE)).alias("outcome"),
+    )
+
+
+def start_relay(spark: SparkSession, stream: DataFrame, output: str | None, checkpoint: str,
+                sink_format: str = "parquet", sink_options: dict | None = None,
+                quarantine: str | None = None, available_now: bool = False,
+                topic: str = messages.TRANSACTIONS_TOPIC):
+    """Start the relay over a stream of raw messages; returns its streaming queries.
 
-    Records go to a streaming sink of ``sink_format``: a file format (exactly once,
-    through the sink's commit log) or ``kafka`` (``key``, ``value`` and ``topic``
-    columns, with ``kafka.*`` options). Each query keeps its own checkpoint.
+    With a file format, one query parses each message once and writes records and
+    quarantine rows to one exactly-once file sink at ``output``, partitioned by
+    ``outcome``. With ``kafka``, records (``key``, ``value``, ``topic``) go to Kafka
+    with the ``kafka.*`` options and quarantine rows to Parquet at ``quarantine``.
     """
     use_utc(spark)
-    parsed = messages.classified(stream)
-    trades = messages.normalize_messages(parsed, parsed=True)
-    records = messages.keyed_records(trades, topic)
-    too_big = (trades.where(~fits_int32(F.col("tid")))
-               .select("msg_offset", F.lit("tid_out_of_range").alias("reason")))
-    rejected = messages.reject_messages(parsed, parsed=True).select("msg_offset", "reason")
+    rows = relay_rows(stream, topic)
 
-    def start(df: DataFrame, fmt: str, path: str | None, options: dict, name: str):
+    def start(df: DataFrame, fmt: str, path: str | None, options: dict, name: str,
+              partition: str | None = None):
         w = df.writeStream.format(fmt).options(**options).option(
             "checkpointLocation", f"{checkpoint}/{name}")
         if path is not None:
             w = w.option("path", path)
+        if partition:
+            w = w.partitionBy(partition)
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
         return w.start()
 
-    if sink_format == "kafka":
-        records_out = start(records.select("key", "value", "topic"), "kafka", None,
-                            dict(sink_options or {}), "records")
-    else:
-        records_out = start(records, sink_format, output, dict(sink_options or {}), "records")
-    return records_out, start(rejected.unionByName(too_big), "parquet", quarantine, {}, "quarantine")
+    if sink_format != "kafka":
+        return (start(rows, sink_format, output, dict(sink_options or {}), "relay", "outcome"),)
+    if quarantine is None:
+        raise ValueError("a quarantine location is needed when records go to kafka")
+    records = rows.where(F.col("outcome") == RECORD).select("key", "value", "topic")
+    rejected = rows.where(F.col("outcome") == QUARANTINE).select("msg_offset", "reason")
+    return (start(records, "kafka", None, dict(sink_options or {}), "records"),
+            start(rejected, "parquet", quarantine, {}, "quarantine"))
 
 
 def relayed_records(spark: SparkSession, output: str, sink_format: str = "parquet") -> DataFrame:
     """Everything the relay has published to a file sink."""
-    return spark.read.format(sink_format).load(output).select(*RECORD_COLUMNS)
+    return (spark.read.format(sink_format).load(output)
+            .where(F.col("outcome") == RECORD).select(*RECORD_COLUMNS))
+
+
+def quarantined(spark: SparkSession, output: str, sink_format: str = "parquet") -> DataFrame:
+    """``msg_offset, reason`` of messages the relay set aside."""
+    return (spark.read.format(sink_format).load(output)
+            .where(F.col("outcome") == QUARANTINE).select("msg_offset", "reason"))
 
 
-def run_relay(spark: SparkSession, base: str, output: str, quarantine: str, checkpoint: str,
+def run_relay(spark: SparkSession, base: str, output: str, checkpoint: str,
               sink_format: str = "parquet", max_files_per_trigger: int | None = None,
               file_glob: str | None = None) -> DataFrame:
     """Relay every message available now under ``base`` and return the published records."""
     stream = stream_table(spark, base, "trade_messages", max_files_per_trigger, file_glob)
-    for query in start_relay(spark, stream, output, quarantine, checkpoint, sink_format,
-                             available_now=True):
+    for query in start_relay(spark, stream, output, checkpoint, sink_format, available_now=True):
         query.awaitTermination()
     return relayed_records(spark, output, sink_format)

@@ -65,3 +65,9 @@ def test_size_check_counts_array_cells(spark):
     assert is_small(df, 10, weight=F.size("a"), max_weight=40)
     assert not is_small(df, 10, weight=F.size("a"), max_weight=39)
     assert not is_small(df, 1)
+
+
+def test_relay_parses_each_message_once(spark, small_dir):
+    from tessera.streaming import relay
+    raw = spark.read.parquet(f"{small_dir}/trade_messages.parquet")
+    assert _plan(relay.relay_rows(raw)).count("from_json(") == 1

@@ -39,15 +39,15 @@ def test_relay_equals_batch_and_restart_adds_nothing(spark, odd_dir):
                                               "msg_offset", os.path.join(root, "staging"))
     landing = os.path.join(root, "landing")
     _move_parquet(first, landing)
-    out, quarantine, ck = (os.path.join(root, p) for p in ("out", "quarantine", "ck"))
-    relay.run_relay(spark, landing, out, quarantine, ck, file_glob="*.parquet")
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+    relay.run_relay(spark, landing, out, ck, file_glob="*.parquet")
     _move_parquet(second, landing)
-    relay.run_relay(spark, landing, out, quarantine, ck, file_glob="*.parquet")
+    relay.run_relay(spark, landing, out, ck, file_glob="*.parquet")
     got = relay.relayed_records(spark, out)
     want = messages.keyed_records(messages.normalize_messages(table))
     assert got.count() == want.count()
     assert _same(got, want)
-    assert spark.read.parquet(quarantine).count() == messages.reject_messages(table).count() + \
+    assert relay.quarantined(spark, out).count() == messages.reject_messages(table).count() + \
         messages.normalize_messages(table).where("tid > 2147483647 OR tid < -2147483648").count()
 
 
