@@ -65,7 +65,7 @@ def params_long(params: DataFrame, features=FEATURES) -> DataFrame:
 
 def score(rows: DataFrame, params: DataFrame, features=FEATURES) -> DataFrame:
     """Adds ``density`` (product of per-feature normal densities) and ``log_density``."""
-    scored = rows.crossJoin(F.broadcast(params))
+    scored = rows.crossJoin(F.broadcast(params))  # the model is a single row
     density = None
     log_density = None
     for f in features:
@@ -133,6 +133,7 @@ def sweep(spark: SparkSession, scored: DataFrame, steps: int = SWEEP_STEPS) -> D
              .when(flagged_at(guess), guess)
              .when(flagged_at(guess + 1), guess + 1)
              .otherwise(never))
+    # ``rng`` is a single row; the grid has 1,001 rows and meets only per-step counts.
     per_step = (scored.crossJoin(F.broadcast(rng.select("min_density", "step")))
                 .withColumn("j", first)
                 .groupBy("j").agg(F.sum((F.col("label") == 1).cast("long")).alias("pos_j"),

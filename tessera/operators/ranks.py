@@ -31,7 +31,7 @@ def running_totals(values: DataFrame, order_col: str, weight_cols: list[str],
     if group_cols:
         with_bounds = values.join(F.broadcast(bounds), group_cols)
     else:
-        with_bounds = values.crossJoin(F.broadcast(bounds))
+        with_bounds = values.crossJoin(F.broadcast(bounds))  # a single row of bounds
     rng = F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))
     ranged = with_bounds.withColumn("_range", rng).drop("_bounds")
 
@@ -64,6 +64,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float],
         for i, q in enumerate(probs)
     ]
     totals = counts.groupBy(*group_cols).agg(n.alias("_n"))
+    # Without groups, ``totals`` is a single row.
     joined = cum.join(F.broadcast(totals), group_cols) if group_cols else cum.crossJoin(totals)
     return joined.groupBy(*group_cols).agg(*firsts)
 

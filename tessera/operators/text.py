@@ -72,6 +72,7 @@ def term_idf(docs: DataFrame) -> DataFrame:
     n = docs.agg(F.count(F.lit(1)).alias("n_docs"))
     freq = (docs.select("line_id", F.explode(F.array_distinct("tokens")).alias("term"))
             .groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")))
+    # ``n`` is a single row (the document count).
     return (freq.crossJoin(F.broadcast(n))
             .select("term", "doc_freq",
                     F.log((F.col("n_docs") + 1.0) / (F.col("doc_freq") + 1.0)).alias("idf")))
@@ -98,6 +99,7 @@ def naive_bayes_terms(weights: DataFrame, docs: DataFrame, labels=(0.0, 1.0)) ->
     vocab = weights.select("term").distinct()
     per_class = (docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
                  .join(sums.groupBy("label").agg(F.sum("s").alias("total")), "label", "left"))
+    # Single row: document count and vocabulary size.
     scalars = (docs.agg(F.count(F.lit(1)).alias("n"))
                .crossJoin(vocab.agg(F.count(F.lit(1)).alias("v"))))
     grid = vocab.select("term", F.explode(F.array(*[F.lit(float(x)) for x in labels])).alias("label"))
