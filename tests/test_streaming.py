@@ -66,6 +66,8 @@ def test_stream_ingest_equals_first_copies_and_restart_adds_nothing(spark, odd_d
     want = fx.first_copy(typed.where("tid IS NOT NULL AND timestamp IS NOT NULL")).select(*STORE_COLUMNS)
     assert got.count() == want.count()
     assert _same(got, want)
+    set_aside = spark.read.parquet(quarantine).select("fetch_id", "pos", "reason")
+    assert _same(set_aside, fx.unusable(table))
 
 
 def test_minute_bars_equal_batch_bars(spark, odd_dir):
