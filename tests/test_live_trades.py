@@ -103,3 +103,14 @@ def test_reject_reasons_on_made_up_messages(spark):
                    6: "bad_field"}
     ok = messages.normalize_messages(df).collect()
     assert [(r.msg_offset, r.pair, r.price, r.sell) for r in ok] == [(7, "ethusd", 1.0, True)]
+
+
+def test_first_n_with_no_rows_requested(spark, small_dir):
+    from tessera.operators import market
+    trades = q._live_trades(spark, small_dir)
+    for n in (0, -3):
+        out = market.first_n_per_pair(trades, n)
+        assert out.count() == 0
+        assert out.columns == ["pair", "rank", "tid", "timestamp", "price", "amount"]
+    three = market.first_n_per_pair(trades, 3).groupBy("pair").count().collect()
+    assert three and all(r["count"] <= 3 for r in three)
