@@ -73,10 +73,12 @@ def daily_summary(trades: DataFrame) -> DataFrame:
                       "sells", "min_price", "max_price")
 
 
-def daily_price_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def daily_price_quantiles(trades: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate p50, p95 and p99 of price per (pair, day) from a mergeable sketch.
 
-    The rank error is at most n / accuracy, i.e. 0.01% of a day's trades by default.
+    The rank error is at most n / accuracy: 0.1% of a day's trades by default, a
+    tenth of a 1% allowance, while each group's sketch stays small (its size grows
+    with the accuracy, and there is one sketch per pair and day).
     """
     q = F.percentile_approx("price", [0.5, 0.95, 0.99], accuracy)
     return (
