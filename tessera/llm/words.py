@@ -86,3 +86,21 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
             block = block[:len(block) - size] + np.uint64(pow(_WINDOW_MULTIPLIER, size, 1 << 64)) * block[size:]
         size *= 2
     return mix(out)
+
+
+_KIND = np.full(256, 2, np.uint8)
+_KIND[[0x20, *range(0x09, 0x0E)]] = 0
+_KIND[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = 1
+
+
+def split_tokens(texts: Sequence[bytes]) -> Words:
+    """Like ``split_words``, after lower-casing A-Z and with each run of ASCII punctuation or
+    symbols as a token of its own."""
+    data = b"\n".join(texts).lower() + b"\n"
+    kind = _KIND[np.frombuffer(data, np.uint8)]
+    edges = np.flatnonzero(np.diff(kind, prepend=np.uint8(0), append=np.uint8(0)))
+    starts, ends = edges, np.append(edges[1:], len(data))
+    inside = kind[np.minimum(starts, len(data) - 1)] > 0
+    starts, ends = starts[inside], ends[inside]
+    offsets = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)))
+    return Words(data, starts, ends, np.searchsorted(starts, offsets))
