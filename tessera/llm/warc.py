@@ -140,7 +140,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     main = records.where(F.col("record_type").isin("response", "revisit")).select("record_id", whole.alias("response"))
     beside = records.where(F.col("record_type").isin("request", "metadata") & F.col("concurrent_to").isNotNull()) \
         .groupBy(F.col("concurrent_to").alias("record_id")).agg(
-            *[F.min(F.when(F.col("record_type") == kind, whole)).alias(kind) for kind in ("request", "metadata")])
+            *[F.first(F.when(F.col("record_type") == kind, whole), ignorenulls=True).alias(kind) for kind in ("request", "metadata")])
     return main.join(beside, "record_id", "left")
 
 
