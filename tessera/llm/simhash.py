@@ -84,9 +84,16 @@ def links(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
                 .withColumn("held", F.count("*").over(held)).where("held > 1"), "table-entries")
     sparse = met.where(F.col("held") <= crowded)
     a, b = sparse.alias("a"), sparse.alias("b")
-    near = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= MAX_BITS
+    differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
+    low_part = differing.bitwiseAND(F.lit(0xFFFFFFFF))
+    part = F.when(F.col("a.half") == 0, low_part).otherwise(F.shiftrightunsigned(differing, 32))
+    own = F.when(F.col("a.half") == 0, F.col("a.fingerprint").bitwiseAND(F.lit(0xFFFFFFFF))) \
+        .otherwise(F.shiftrightunsigned("a.fingerprint", 32))
+    # A pair shares up to 66 values. It is taken at one: a's half with all but one differing bit changed.
+    once = (F.col("a.value") == own.bitwiseXOR(part.bitwiseAND(part - 1))) \
+        & ((F.col("a.half") == 0) | (F.bit_count(low_part) > MAX_BITS // 2))
     pairs = a.join(b, (F.col("a.half") == F.col("b.half")) & (F.col("a.value") == F.col("b.value"))
-                   & (F.col("a.fingerprint") < F.col("b.fingerprint")) & near)
+                   & (F.col("a.fingerprint") < F.col("b.fingerprint")) & (F.bit_count(differing) <= MAX_BITS) & once)
     packed = met.where(F.col("held") > crowded).select("fingerprint").distinct() \
         .select("fingerprint", F.explode(_ball(fp, 0, 64, MAX_BITS // 2)).alias("value"))
     hubs = packed.groupBy("value").agg(F.min("fingerprint").alias("hub"))
