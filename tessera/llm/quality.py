@@ -72,12 +72,15 @@ def token_sets(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray,
 
 def fit(codes: list[np.ndarray], grades: np.ndarray) -> Grader:
     """Fit weights and thresholds to documents given as token buckets, by Adam on all at once."""
+    held, shift = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
+    for code, grade in zip(codes, grades - (grades.mean() if len(grades) else 0)):
+        held[code] += 1
+        shift[code] += grade
+    deviation = grades.std() if len(grades) else 0
+    telling = (held >= LEAST_DOCUMENTS) & (np.abs(shift) > LEAST_DEVIATION * deviation * np.sqrt(held))
+    codes = [code[telling[code]] for code in codes]
     row = np.repeat(np.arange(len(codes)), np.fromiter(map(len, codes), np.int64, len(codes)))
-    code = np.concatenate([np.empty(0, np.int64), *codes]).astype(np.int64)
-    held = np.bincount(code, minlength=1 << BUCKET_BITS)
-    shift = np.bincount(code, (grades - grades.mean())[row], 1 << BUCKET_BITS) if len(row) else held
-    telling = (held >= LEAST_DOCUMENTS) & (np.abs(shift) > LEAST_DEVIATION * grades.std() * np.sqrt(held))
-    row, code = row[telling[code]], code[telling[code]]
+    code = np.concatenate([np.empty(0, np.int32), *codes])
     n, top = max(1, len(grades)), GRADES - 1
     free = np.zeros((1 << BUCKET_BITS) + top)
     free[-top:] = [-2.0, *[0.0] * (top - 1)]
