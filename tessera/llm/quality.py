@@ -95,8 +95,7 @@ def fit(codes: list[np.ndarray], grades: np.ndarray) -> Grader:
         by_cut = np.bincount(grades + 1, up, GRADES + 1) + np.bincount(grades, down, GRADES + 1)
         slope = np.concatenate((np.bincount(code, (high + low - 1)[row], 1 << BUCKET_BITS), [by_cut[1:-1].sum()],
                                 [by_cut[k + 2:-1].sum() * g for k, g in enumerate(gaps)])) / -n
-        slope[:-top] *= -1
-        slope[:-top] = -slope[:-top] + _PENALTY * w
+        slope[:-top] += _PENALTY * w
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         free -= _RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     return Grader(free[:-top], free[-top] + np.concatenate(([0.0], np.cumsum(np.exp(free[len(free) - top + 1:])))))
@@ -115,14 +114,14 @@ def sample_and_fit(rated: DataFrame, text: str = "text", grade: str = "grade", k
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            codes: list[np.ndarray] = []
+            codes: list[bytes] = []
             for _, n, doc, code in token_sets(batch["text"].tolist()):
-                codes += np.split(code.astype(np.int32), np.searchsorted(doc, np.arange(1, n)))
+                codes += [c.tobytes() for c in np.split(code.astype("<i4"), np.searchsorted(doc, np.arange(1, n)))]
             yield pd.DataFrame({"key": batch["key"], "grade": batch["grade"], "codes": codes})
 
-    found = sample.mapInPandas(tokens, "key long, grade int, codes array<int>").toPandas()
+    found = sample.mapInPandas(tokens, "key long, grade int, codes binary").toPandas()
     found = found.sort_values("key", ignore_index=True)
-    return fit(found["codes"].tolist(), found["grade"].to_numpy(np.int64))
+    return fit([np.frombuffer(c, "<i4") for c in found["codes"]], found["grade"].to_numpy(np.int64))
 
 
 def score(docs: DataFrame, model: Grader, text: str = "text") -> DataFrame:
