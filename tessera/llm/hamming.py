@@ -70,7 +70,7 @@ def nearest_codes(codes: DataFrame, searches: DataFrame, neighbours: int = NEIGH
             .select("search", "bound", "segment", "value", F.explode(_flips(radius)).alias("flip")) \
             .select("search", "bound", F.col("segment").alias("_segment"), F.col("value").bitwiseXOR(F.col("flip")).alias("_value"))
         distance = F.bit_count(F.col("search").bitwiseXOR(F.col("code")))
-        new = probes.join(table, (F.col("segment") == F.col("_segment")) & (F.col("value") == F.col("_value"))
+        new = probes.hint("merge").join(table, (F.col("segment") == F.col("_segment")) & (F.col("value") == F.col("_value"))
                           & (distance <= F.col("bound"))).select("search", "code", "first_id", "held", distance.alias("distance"))
         closest = (new if met is None else new.union(met)).distinct() \
             .withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= wanted).drop("_n")
