@@ -32,6 +32,16 @@ def _write(df, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def _await_all(queries) -> None:
+    """Wait until all streams have ended; if one fails, stop the others and report it at once."""
+    try:
+        while any([not q.awaitTermination(1) for q in queries]):
+            pass
+    finally:
+        for q in queries:
+            q.stop()
+
+
 def _trade_ingest(spark, a):
     from tessera.plans.fetch_trades import ingest_fetches
     ingest_fetches(spark, read_table(spark, a.input, "trade_fetches"), a.output)
@@ -45,11 +55,9 @@ def _trade_merge(spark, a):
 def _trade_stream_ingest(spark, a):
     from tessera.sources.streams import stream_table
     from tessera.streaming import ingest
-    queries = ingest.start_ingest(spark, stream_table(spark, a.input, "trade_fetches"),
-                                  f"{a.output}/store", f"{a.output}/quarantine",
-                                  f"{a.output}/_checkpoint", available_now=a.once)
-    for q in queries:
-        q.awaitTermination()
+    ingest.start_ingest(spark, stream_table(spark, a.input, "trade_fetches"),
+                        f"{a.output}/store", f"{a.output}/quarantine",
+                        f"{a.output}/_checkpoint", available_now=a.once).awaitTermination()
 
 
 def _trade_relay(spark, a):
@@ -60,8 +68,7 @@ def _trade_relay(spark, a):
                                 f"{a.output}/relay", f"{a.output}/_checkpoint",
                                 sink_format=a.sink_format, sink_options=options,
                                 quarantine=f"{a.output}/quarantine", available_now=a.once)
-    for q in queries:
-        q.awaitTermination()
+    _await_all(queries)
 
 
 def _minute_bars(spark, a):

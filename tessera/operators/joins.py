@@ -4,30 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
 
-# Largest row count a side may have to be broadcast by these helpers. Sides
-# here are narrow (a handful of columns), so this stays well below executor memory.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest size that a side may have to be broadcast by these helpers.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-             weight: Column | None = None, max_weight: float | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows and, if ``weight`` is given (a
-    per-row size such as an array length), the weights sum to at most ``max_weight``."""
-    if weight is None:
-        return df.limit(max_rows + 1).count() <= max_rows
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(weight).alias("w")).collect()[0]
-    return row["n"] <= max_rows and (row["w"] or 0) <= max_weight
+def _bytes(column: Column, kind: DataType) -> Column:
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(column), F.lit(0)) + 8
+    if isinstance(kind, ArrayType):
+        if isinstance(kind.elementType, (StringType, BinaryType)):
+            return F.coalesce(F.octet_length(F.array_join(column.cast("array<string>"), "--------")), F.lit(0)) + 8
+        return F.greatest(F.size(column), F.lit(0)) * 8 + 8
+    return F.lit(8)
+
+
+def side_bytes(df: DataFrame) -> int:
+    """Size of all rows of ``df`` in bytes: texts and arrays by their lengths, other values as 8."""
+    row = sum((_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields), F.lit(8)).cast("long")
+    return df.agg(F.sum(row)).collect()[0][0] or 0
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = DEFAULT_BROADCAST_ROWS, weight: Column | None = None,
-               max_weight: float | None = None) -> DataFrame:
+               max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Join, broadcasting ``small`` only when it is proven to be small.
 
     Otherwise Spark plans a shuffle join, and adaptive execution may still pick
     a broadcast from measured sizes or split skewed partitions.
     """
-    if is_small(small, max_rows, weight, max_weight):
+    if side_bytes(small) <= max_bytes:
         small = F.broadcast(small)
     return big.join(small, on, how)

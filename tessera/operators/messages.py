@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.json_text import STRICT, is_json_object, only_text
 from tessera.functions.timecols import epoch_seconds_in_range, integer_epoch_string, utc_date
 from tessera.functions.trades import fits_int32, int32_key, trade_json
 
-# Declared body schema of a live trade message; unknown fields are ignored.
+# Declared body schema of a live trade message; unknown fields are ignored. Text fields are
+# read with their JSON type, since a number is not taken for a text.
 TRADE_BODY_SCHEMA = (
-    "id bigint, timestamp string, amount double, amount_str string, price double, "
-    "price_str string, type int, buy_order_id bigint, sell_order_id bigint"
+    "id bigint, timestamp variant, amount double, amount_str variant, price double, "
+    "price_str variant, type int, buy_order_id bigint, sell_order_id bigint"
 )
 CHANNEL_PREFIX = "live_trades_"
 TRANSACTIONS_TOPIC = "transactions"
@@ -30,25 +32,16 @@ def _with_parsed(messages: DataFrame) -> DataFrame:
     """
     return (
         messages.where(F.col("event") == "trade")
-        .withColumn("is_object", F.json_object_keys("body").isNotNull())
-        .withColumn("j", F.explode(F.array(F.from_json("body", TRADE_BODY_SCHEMA))))
+        .withColumn("is_object", is_json_object(F.col("body")))
+        .withColumn("j", F.explode(F.array(F.from_json("body", TRADE_BODY_SCHEMA, STRICT))))
     )
 
 
-# The body's "timestamp" member is a JSON string (the parser also renders a JSON
-# number as text, so the quote after the colon is checked on the raw body).
-TIMESTAMP_IS_TEXT = r'"timestamp"\s*:\s*"'
-
-
-def _epoch(col):
-    return F.when(F.col("body").rlike(TIMESTAMP_IS_TEXT), integer_epoch_string(col))
-
-
 def classified(messages: DataFrame) -> DataFrame:
     """Trade messages with the parsed body ``j``, the epoch seconds ``ts_sec`` and
     ``reason`` (null for usable trades). Parse once, then derive trades and rejects."""
     parsed = _with_parsed(messages)
-    ts_sec = _epoch(F.col("j.timestamp"))
+    ts_sec = integer_epoch_string(only_text(F.col("j.timestamp")))
     good_fields = (
         F.col("j.id").isNotNull()
         & ts_sec.isNotNull() & epoch_seconds_in_range(ts_sec)
@@ -69,11 +62,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return _with_parsed(messages).where(F.col("is_object")).select(
         "msg_offset",
         F.col("j.id").alias("id"),
-        F.col("j.timestamp").alias("timestamp"),
+        only_text(F.col("j.timestamp")).alias("timestamp"),
         F.col("j.amount").alias("amount"),
-        F.col("j.amount_str").alias("amount_str"),
+        only_text(F.col("j.amount_str")).alias("amount_str"),
         F.col("j.price").alias("price"),
-        F.col("j.price_str").alias("price_str"),
+        only_text(F.col("j.price_str")).alias("price_str"),
         F.col("j.type").alias("type"),
         F.col("j.buy_order_id").alias("buy_order_id"),
         F.col("j.sell_order_id").alias("sell_order_id"),

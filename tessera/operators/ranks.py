@@ -12,11 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
-
 
 def running_totals(values: DataFrame, order_col: str, weight_cols: list[str],
-                   group_cols: list[str] | None = None, ranges: int = DEFAULT_RANGES) -> DataFrame:
+                   group_cols: list[str] | None = None, ranges: int | None = None) -> DataFrame:
     """Add ``cum_<w>``: the sum of ``w`` over rows with order value <= this row's.
 
     ``values`` should hold one row per distinct (group, order value), e.g. the
@@ -25,11 +23,12 @@ def running_totals(values: DataFrame, order_col: str, weight_cols: list[str],
     values in one group get the same totals.
     """
     group_cols = list(group_cols or [])
+    ranges = ranges or max(2, int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / ranges for i in range(1, ranges)]
     bounds = values.groupBy(*group_cols).agg(
         F.percentile_approx(order_col, probs, 10_000).alias("_bounds"))
     if group_cols:
-        with_bounds = values.join(F.broadcast(bounds), group_cols)
+        with_bounds = values.join(bounds, group_cols)
     else:
         with_bounds = values.crossJoin(F.broadcast(bounds))  # a single row of bounds
     rng = F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))
@@ -45,7 +44,7 @@ def running_totals(values: DataFrame, order_col: str, weight_cols: list[str],
 
     inside = Window.partitionBy(*group_cols, "_range").orderBy(order_col).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    out = ranged.join(F.broadcast(offsets), group_cols + ["_range"])
+    out = ranged.join(offsets, group_cols + ["_range"])
     for w in weight_cols:
         out = out.withColumn(f"cum_{w}", F.col(f"_o_{w}") + F.sum(w).over(inside))
     return out.drop("_range", *[f"_o_{w}" for w in weight_cols])
@@ -65,7 +64,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float],
     ]
     totals = counts.groupBy(*group_cols).agg(n.alias("_n"))
     # Without groups, ``totals`` is a single row.
-    joined = cum.join(F.broadcast(totals), group_cols) if group_cols else cum.crossJoin(totals)
+    joined = cum.join(totals, group_cols) if group_cols else cum.crossJoin(totals)
     return joined.groupBy(*group_cols).agg(*firsts)
 
 

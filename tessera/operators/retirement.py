@@ -86,12 +86,6 @@ def series_arrays(returns: DataFrame) -> DataFrame:
         F.concat(F.array(F.lit(0.0)), field("h")).alias("h"))
 
 
-# Bounds for broadcasting per-index arrays to the plans: number of series, and
-# total months over all series (each month costs 8 to 16 bytes per attached array).
-MAX_BROADCAST_SERIES = 5_000
-MAX_BROADCAST_MONTHS = 4_000_000
-
-
 def _at(arr: str, pos: Column) -> Column:
     """0-based array element, null outside the array."""
     return F.when((pos >= 0) & (pos < F.size(arr)), F.try_element_at(F.col(arr), pos + 1))
@@ -107,8 +101,7 @@ def plan_geometry(plans: DataFrame, arrays: DataFrame) -> DataFrame:
     monthly rate). Each is a constant-time lookup in the index's arrays.
     """
     lookup = arrays.select("index_code", "base", "max_idx", "present", "next_gap", "last_present")
-    joined = join_small(plans, lookup, "index_code", "left", max_rows=MAX_BROADCAST_SERIES,
-                        weight=F.col("max_idx") + 1, max_weight=MAX_BROADCAST_MONTHS)
+    joined = join_small(plans, lookup, "index_code", "left")
     s = month_number(F.col("from_month")) - F.col("base")
     start_ok = F.coalesce(s.between(0, F.col("max_idx")) & _at("present", s), F.lit(False))
     u = month_number(F.col("until_month")) - F.col("base")
@@ -141,8 +134,7 @@ def plan_geometry(plans: DataFrame, arrays: DataFrame) -> DataFrame:
 def with_series(geo: DataFrame, arrays: DataFrame, columns: list[str]) -> DataFrame:
     """Attach the named per-index arrays to index plans (null for other plans)."""
     wanted = arrays.select("index_code", *columns)
-    return join_small(geo, wanted, "index_code", "left", max_rows=MAX_BROADCAST_SERIES,
-                      weight=F.size(columns[0]), max_weight=MAX_BROADCAST_MONTHS)
+    return join_small(geo, wanted, "index_code", "left")
 
 
 def _month_error(needed: Column) -> tuple[Column, Column, Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import export, sets
 from tessera.session import use_utc
-from tessera.sources.tables import read_spread, read_table
+from tessera.sources.tables import read_table
 
 FIRST_YEAR, SECOND_YEAR = 2025, 2026
 # A hashtag: '#' and then a maximal run of Unicode letters, decimal digits or '_'.
@@ -102,7 +102,7 @@ def hashtag_counts(posts: DataFrame) -> DataFrame:
 def post_tag_flat_map(spark: SparkSession, base: str) -> DataFrame:
     """Distinct posts and authors per hashtag."""
     use_utc(spark)
-    return hashtag_counts(read_spread(spark, base, "feed_posts"))
+    return hashtag_counts(read_table(spark, base, "feed_posts"))
 
 
 def user_feed_json_export(spark: SparkSession, base: str) -> DataFrame:

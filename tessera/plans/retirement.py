@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import retirement as rt
 from tessera.operators import returns as rr
 from tessera.session import ensure_checkpoint_dir, use_utc
-from tessera.sources.tables import read_spread, read_table
+from tessera.sources.tables import read_table
 
 
 def _series(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -22,7 +22,7 @@ def plan_layout(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     ensure_checkpoint_dir(spark)
     # One row per index, used by a size check and up to two joins: materialize once.
     arrays = rt.series_arrays(rr.real_returns(equity, cpi)).checkpoint(eager=True)
-    return rt.plan_geometry(read_spread(spark, base, "retirement_plans"), arrays), arrays
+    return rt.plan_geometry(read_table(spark, base, "retirement_plans"), arrays), arrays
 
 
 def real_monthly_returns(spark: SparkSession, base: str) -> DataFrame:

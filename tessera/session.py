@@ -19,6 +19,7 @@ def build_session(master: str = "local[*]", app_name: str = "tessera",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     if shuffle_partitions is not None:
@@ -34,13 +35,18 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for stores, checkpoints and models.
 
-    It is the folder named by ``spark.checkpoint.dir``. Only when the session
-    names none (a local run) a fresh folder is made and registered.
+    It is the folder named by ``spark.checkpoint.dir``, or else the one given to
+    ``setCheckpointDir``. Only a local session that has neither gets a fresh folder of
+    its own; on a cluster each machine would see another one, so there it is an error.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        configured = spark.sparkContext.getCheckpointDir()
+    if not configured:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="tessera-")
         spark.sparkContext.setCheckpointDir(configured)
         spark.conf.set("spark.checkpoint.dir", configured)

@@ -59,27 +59,3 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(base, name))
-
-
-# Scans with at most this many splits count as "few" for spread().
-FEW_SPLITS = 16
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has only a few splits over the cluster's cores.
-
-    A small table stored as one or two Parquet row groups is read by one or two
-    tasks; for CPU-heavy operators (JSON parsing, array folds) this spreads the
-    rows over all cores. Inputs with more than a few splits are left untouched,
-    so no shuffle is added to large scans.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    parts = df.rdd.getNumPartitions()
-    if parts <= FEW_SPLITS and parts < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_spread(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """``read_table`` followed by ``spread``."""
-    return spread(read_table(spark, base, name))

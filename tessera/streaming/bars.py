@@ -1,11 +1,9 @@
 """One-minute price bars per pair from the live trade stream.
 
-Each (pair, tid) counts once: duplicates are dropped with state bounded by an
-event-time watermark, and bars are aggregated per event-time minute. Trades
-arriving up to ``late`` after their time still count; older ones are dropped
-with their state. The query runs in update mode and appends each micro-batch's
-changed bars to its own ``batch_id`` folder; the current bars are the latest
-version of each (pair, minute).
+Each (pair, tid) counts once: repeats are dropped with state bounded by a watermark on the time of
+arrival, so a trade dated wrongly can't make others late. Trades count however late they come.
+Each micro-batch appends the part of every bar that its own trades make to its own ``batch_id``
+folder; the current bars are these parts put together.
 """
 
 from __future__ import annotations
@@ -15,51 +13,63 @@ from pyspark.sql import functions as F
 
 from tessera.operators import messages
 from tessera.session import use_utc
+from tessera.sources.store import stored_rows
 from tessera.sources.streams import stream_table
 
-LATE_LIMIT = "4 hours"
-BAR_COLUMNS = ["pair", "minute_start", "open", "high", "low", "close", "volume", "trades", "sells"]
+#: How long after the first copy of a trade a repeat is recognized.
+REPEAT_LIMIT = "1 day"
+BAR = ["pair", "minute_start"]
+PART_SCHEMA = ("pair string, minute_start timestamp, "
+               "first struct<timestamp:timestamp,tid:bigint,price:double>, high double, low double, "
+               "last struct<timestamp:timestamp,tid:bigint,price:double>, volume double, trades bigint, "
+               "sells bigint, batch_id bigint")
+
+
+def bar_parts(trades: DataFrame) -> DataFrame:
+    """What some unique trades add to their bars."""
+    deal = F.struct("timestamp", "tid", "price")
+    return (trades.groupBy("pair", F.date_trunc("minute", "timestamp").alias("minute_start"))
+            .agg(F.min(deal).alias("first"), F.max("price").alias("high"), F.min("price").alias("low"),
+                 F.max(deal).alias("last"), F.sum("amount").alias("volume"),
+                 F.count(F.lit(1)).alias("trades"), F.count(F.when(F.col("sell"), 1)).alias("sells")))
+
+
+def joined_bars(parts: DataFrame) -> DataFrame:
+    """Bars from their parts."""
+    return parts.groupBy(*BAR).agg(
+        F.min("first")["price"].alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max("last")["price"].alias("close"), F.sum("volume").alias("volume"),
+        F.sum("trades").alias("trades"), F.sum("sells").alias("sells"))
 
 
 def minute_bars(trades: DataFrame) -> DataFrame:
-    """Bars over unique trades, for batch or streaming input."""
-    order = F.struct("timestamp", "tid")
-    return (trades.groupBy("pair", F.window("timestamp", "1 minute").alias("w"))
-            .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
-                 F.min("price").alias("low"), F.max_by("price", order).alias("close"),
-                 F.sum("amount").alias("volume"), F.count(F.lit(1)).alias("trades"),
-                 F.count(F.when(F.col("sell"), 1)).alias("sells"))
-            .select("pair", F.col("w.start").alias("minute_start"), *BAR_COLUMNS[2:]))
+    """Bars over unique trades."""
+    return joined_bars(bar_parts(trades))
 
 
 def start_bars(spark: SparkSession, stream: DataFrame, output: str, checkpoint: str,
-               late: str = LATE_LIMIT, available_now: bool = False):
+               repeats: str = REPEAT_LIMIT, available_now: bool = False):
     use_utc(spark)
-    trades = messages.normalize_messages(stream)
-    unique = trades.withWatermark("timestamp", late).dropDuplicatesWithinWatermark(["pair", "tid"])
-    bars = minute_bars(unique)
+    trades = messages.normalize_messages(stream, keep=("received_at",))
+    unique = trades.withWatermark("received_at", repeats).dropDuplicatesWithinWatermark(["pair", "tid"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch recomputes the same bars from the same state version, so any
-        # repeated rows within one batch folder are identical and reading takes one.
-        batch.write.mode("append").parquet(f"{output}/batch_id={batch_id}")
+        bar_parts(batch).write.mode("append").parquet(f"{output}/batch_id={batch_id}")
 
-    w = (bars.writeStream.outputMode("update").foreachBatch(write)
+    w = (unique.writeStream.outputMode("append").foreachBatch(write)
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
 def current_bars(spark: SparkSession, output: str) -> DataFrame:
-    """The latest version of every bar written so far."""
-    versions = spark.read.parquet(output)
-    latest = F.max_by(F.struct(*BAR_COLUMNS[2:]), "batch_id").alias("b")
-    return (versions.groupBy("pair", "minute_start").agg(latest)
-            .select("pair", "minute_start", *[F.col(f"b.{c}").alias(c) for c in BAR_COLUMNS[2:]]))
+    """All bars as they stand now. A micro-batch that was replayed has written its parts twice;
+    one of each counts."""
+    return joined_bars(stored_rows(spark, output, PART_SCHEMA).dropDuplicates([*BAR, "batch_id"]))
 
 
 def run_bars(spark: SparkSession, base: str, output: str, checkpoint: str,
-             max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
-    stream = stream_table(spark, base, "trade_messages", max_files_per_trigger, file_glob)
+             max_files_per_trigger: int | None = None) -> DataFrame:
+    stream = stream_table(spark, base, "trade_messages", max_files_per_trigger)
     start_bars(spark, stream, output, checkpoint, available_now=True).awaitTermination()
     return current_bars(spark, output)

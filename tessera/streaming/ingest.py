@@ -1,12 +1,10 @@
 """Fetch ingest as an unbounded stream, each trade stored once.
 
-Payloads are exploded and typed as in batch ingest. Duplicates of a trade
-(venue, pair, tid) are dropped with bounded state: a key is remembered until
-the fetch-time watermark passes its first fetch by the allowed delay (six
-hours by default), after which its state is evicted. Fetches arrive in fetch
-time order, so no trade is behind the watermark. The store is a file sink
-partitioned by day with its own commit log, so a restart adds no rows; failed
-fetches and unusable elements go to a quarantine file sink.
+A micro-batch parses its payloads once. Of the copies of a trade (venue, pair, tid) in it the
+one from the earliest fetch is merged into the store by key, so a replayed micro-batch or a
+restart adds no rows. Only trades stored by fetches of the last hours (six by default) before
+the micro-batch are looked up: later repeats do not occur, and the look-up stays bounded
+however large the store grows. Failed fetches and unusable elements go to a quarantine table.
 """
 
 from __future__ import annotations
@@ -14,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.trades import STORE_COLUMNS
+from tessera.functions.trades import STORE_COLUMNS, STORE_KEY, STORE_SCHEMA
 from tessera.operators import fetches as fx
 from tessera.session import use_utc
+from tessera.sources import store as st
 from tessera.sources.streams import stream_table
 
 DEDUP_DELAY = "6 hours"
@@ -24,32 +23,30 @@ DEDUP_DELAY = "6 hours"
 
 def start_ingest(spark: SparkSession, stream: DataFrame, store: str, quarantine: str,
                  checkpoint: str, delay: str = DEDUP_DELAY, available_now: bool = False):
-    """Start the store query and the quarantine query; returns both."""
+    """Start the ingest; returns its streaming query."""
     use_utc(spark)
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    typed = fx.type_elements(fx.explode_payloads(stream, carry=("venue", "pair", "fetched_at")))
-    usable = typed.where(F.col("tid").isNotNull() & F.col("timestamp").isNotNull())
-    unique = (usable.withWatermark("fetched_at", delay)
-              .dropDuplicatesWithinWatermark(["venue", "pair", "tid"])
-              .select(*STORE_COLUMNS))
 
-    def start(df: DataFrame, path: str, name: str, partition: str | None):
-        w = (df.writeStream.format("parquet").outputMode("append")
-             .option("path", path).option("checkpointLocation", f"{checkpoint}/{name}"))
-        if partition:
-            w = w.partitionBy(partition)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start()
+    def save(batch: DataFrame, batch_id: int) -> None:
+        typed = fx.type_elements(fx.explode_payloads(batch, carry=("venue", "pair", "fetched_at"))).persist()
+        try:
+            oldest = typed.agg(F.min("fetched_at").alias("t")).select(
+                F.col("t") - F.expr(f"INTERVAL {delay}")).collect()[0][0]
+            usable = typed.where(F.col("tid").isNotNull() & F.col("timestamp").isNotNull())
+            seen = None if oldest is None else F.col("first_fetched_at") >= F.lit(oldest)
+            st.merge_new_rows(fx.first_copy(usable), store, STORE_KEY, seen=seen)
+            unused = fx.failed_fetches(batch).unionByName(fx.unusable_elements(typed))
+            st.append_new_keys(unused, quarantine, ["fetch_id", "pos"])
+        finally:
+            typed.unpersist()
 
-    return (start(unique, store, "store", "date"),
-            start(fx.unusable(stream), quarantine, "quarantine", None))
+    w = stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
 
 
 def run_ingest(spark: SparkSession, base: str, store: str, quarantine: str, checkpoint: str,
-               max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest every fetch available now under ``base``; return the store's rows."""
-    for q in start_ingest(spark, stream_table(spark, base, "trade_fetches", max_files_per_trigger,
-                                              file_glob), store, quarantine, checkpoint,
-                          available_now=True):
-        q.awaitTermination()
-    return spark.read.parquet(store).select(*STORE_COLUMNS)
+    stream = stream_table(spark, base, "trade_fetches", max_files_per_trigger)
+    start_ingest(spark, stream, store, quarantine, checkpoint, available_now=True).awaitTermination()
+    return st.read_store(spark, store, STORE_SCHEMA, STORE_COLUMNS)

@@ -89,10 +89,9 @@ def quarantined(spark: SparkSession, output: str, sink_format: str = "parquet")
 
 
 def run_relay(spark: SparkSession, base: str, output: str, checkpoint: str,
-              sink_format: str = "parquet", max_files_per_trigger: int | None = None,
-              file_glob: str | None = None) -> DataFrame:
+              sink_format: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Relay every message available now under ``base`` and return the published records."""
-    stream = stream_table(spark, base, "trade_messages", max_files_per_trigger, file_glob)
+    stream = stream_table(spark, base, "trade_messages", max_files_per_trigger)
     for query in start_relay(spark, stream, output, checkpoint, sink_format, available_now=True):
         query.awaitTermination()
     return relayed_records(spark, output, sink_format)

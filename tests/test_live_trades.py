@@ -114,3 +114,18 @@ def test_first_n_with_no_rows_requested(spark, small_dir):
         assert out.columns == ["pair", "rank", "tid", "timestamp", "price", "amount"]
     three = market.first_n_per_pair(trades, 3).groupBy("pair").count().collect()
     assert three and all(r["count"] <= 3 for r in three)
+
+
+def test_bodies_must_be_strict_json_of_the_declared_types(spark):
+    from tessera.operators import messages
+    # Made-up message bodies for the test.
+    good = '{"id": 5, "timestamp": "1700000000", "price": 1, "amount": 1.0, "type": 0, "amount_str": 7}'
+    rows = [(1, good), (2, good + " more"), (3, good.replace('"', "'")), (4, good.replace('"price": 1,', '"price": "NaN",')),
+            (5, good.replace('"1700000000"', '1700000000, "x": {"timestamp": "1"}')), (6, good.replace("5", '"5"'))]
+    df = spark.createDataFrame([(o, "live_trades_p", "trade", b) for o, b in rows],
+                               "msg_offset bigint, channel string, event string, body string")
+    assert {r.msg_offset: r.reason for r in messages.reject_messages(df).collect()} == {
+        2: "malformed", 3: "malformed", 4: "bad_field", 5: "bad_field", 6: "bad_field"}
+    parsed = {r.msg_offset: r for r in messages.parse_messages(df).collect()}
+    assert set(parsed) == {1, 4, 5, 6}
+    assert (parsed[1].timestamp, parsed[1].amount_str, parsed[5].timestamp, parsed[4].price) == ("1700000000", None, None, None)

@@ -29,10 +29,11 @@ def test_year_filters_reach_the_scan(spark, small_dir):
 
 def test_store_reads_prune_day_partitions(spark, small_dir):
     from tessera.plans import fetch_trades
+    from tessera.functions.trades import STORE_SCHEMA
     from tessera.sources import store
     path = os.path.join(tempfile.mkdtemp(prefix="shape-"), "store")
     fetch_trades.ingest_fetches(spark, spark.read.parquet(f"{small_dir}/trade_fetches.parquet"), path)
-    df = store.read_store(spark, path, ["tid", "date"], first_day=dt.date(2026, 3, 5),
+    df = store.read_store(spark, path, STORE_SCHEMA, ["tid", "date"], first_day=dt.date(2026, 3, 5),
                           last_day=dt.date(2026, 3, 8), pair="btcusd")
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(date" in plan and "EqualTo(pair,btcusd)" in plan
@@ -56,15 +57,11 @@ def test_threshold_sweep_never_pairs_rows_with_thresholds(spark, small_dir):
     assert "CartesianProduct" not in plan
 
 
-def test_size_check_counts_array_cells(spark):
-    from pyspark.sql import functions as F
-
-    from tessera.operators.joins import is_small
-    df = spark.createDataFrame([(1, list(range(10))), (2, list(range(30)))], "k int, a array<int>")
-    assert is_small(df, 10)
-    assert is_small(df, 10, weight=F.size("a"), max_weight=40)
-    assert not is_small(df, 10, weight=F.size("a"), max_weight=39)
-    assert not is_small(df, 1)
+def test_size_check_counts_texts_and_arrays(spark):
+    from tessera.operators.joins import side_bytes
+    df = spark.createDataFrame([(1, list(range(10)), "a" * 100), (2, None, None)], "k int, a array<int>, t string")
+    assert 180 <= side_bytes(df) <= 300
+    assert side_bytes(df.limit(0)) == 0
 
 
 def test_relay_parses_each_message_once(spark, small_dir):

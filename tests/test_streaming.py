@@ -38,11 +38,11 @@ def test_relay_equals_batch_and_restart_adds_nothing(spark, odd_dir):
     first, second, table = _land_in_two_parts(spark, f"{odd_dir}/trade_messages.parquet",
                                               "msg_offset", os.path.join(root, "staging"))
     landing = os.path.join(root, "landing")
-    _move_parquet(first, landing)
+    _move_parquet(first, f"{landing}/trade_messages.parquet")
     out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
-    relay.run_relay(spark, landing, out, ck, file_glob="*.parquet")
-    _move_parquet(second, landing)
-    relay.run_relay(spark, landing, out, ck, file_glob="*.parquet")
+    relay.run_relay(spark, landing, out, ck)
+    _move_parquet(second, f"{landing}/trade_messages.parquet")
+    relay.run_relay(spark, landing, out, ck)
     got = relay.relayed_records(spark, out)
     want = messages.keyed_records(messages.normalize_messages(table))
     assert got.count() == want.count()
@@ -56,12 +56,12 @@ def test_stream_ingest_equals_first_copies_and_restart_adds_nothing(spark, odd_d
     first, second, table = _land_in_two_parts(spark, f"{odd_dir}/trade_fetches.parquet",
                                               "fetched_at", os.path.join(root, "staging"))
     landing = os.path.join(root, "landing")
-    _move_parquet(first, landing)
+    _move_parquet(first, f"{landing}/trade_fetches.parquet")
     store, quarantine, ck = (os.path.join(root, p) for p in ("store", "quarantine", "ck"))
-    ingest.run_ingest(spark, landing, store, quarantine, ck, file_glob="*.parquet")
-    _move_parquet(second, landing)
-    ingest.run_ingest(spark, landing, store, quarantine, ck, file_glob="*.parquet")
-    got = ingest.run_ingest(spark, landing, store, quarantine, ck, file_glob="*.parquet")
+    ingest.run_ingest(spark, landing, store, quarantine, ck)
+    _move_parquet(second, f"{landing}/trade_fetches.parquet")
+    ingest.run_ingest(spark, landing, store, quarantine, ck)
+    got = ingest.run_ingest(spark, landing, store, quarantine, ck)
     typed = fx.type_elements(fx.explode_payloads(table, carry=("venue", "pair", "fetched_at")))
     want = fx.first_copy(typed.where("tid IS NOT NULL AND timestamp IS NOT NULL")).select(*STORE_COLUMNS)
     assert got.count() == want.count()
@@ -75,11 +75,11 @@ def test_minute_bars_equal_batch_bars(spark, odd_dir):
     first, second, table = _land_in_two_parts(spark, f"{odd_dir}/trade_messages.parquet",
                                               "msg_offset", os.path.join(root, "staging"))
     landing = os.path.join(root, "landing")
-    _move_parquet(first, landing)
+    _move_parquet(first, f"{landing}/trade_messages.parquet")
     out, ck = os.path.join(root, "bars"), os.path.join(root, "ck")
-    bars.run_bars(spark, landing, out, ck, file_glob="*.parquet")
-    _move_parquet(second, landing)
-    got = bars.run_bars(spark, landing, out, ck, file_glob="*.parquet")
+    bars.run_bars(spark, landing, out, ck)
+    _move_parquet(second, f"{landing}/trade_messages.parquet")
+    got = bars.run_bars(spark, landing, out, ck)
     unique = messages.first_copy_per_trade(messages.normalize_messages(table))
     want = bars.minute_bars(unique)
     g = {(r.pair, r.minute_start): r for r in got.collect()}
@@ -90,3 +90,39 @@ def test_minute_bars_equal_batch_bars(spark, odd_dir):
         assert (other.open, other.high, other.low, other.close, other.trades, other.sells) == \
             (row.open, row.high, row.low, row.close, row.trades, row.sells)
         assert abs(other.volume - row.volume) <= 1e-9 * max(1.0, abs(row.volume))
+
+
+def test_single_file_and_folder_tables_stream_alike(spark, odd_dir):
+    for run in (lambda base, p: relay.run_relay(spark, base, f"{p}/out", f"{p}/ck"),
+                lambda base, p: ingest.run_ingest(spark, base, f"{p}/out", f"{p}/quarantine", f"{p}/ck"),
+                lambda base, p: bars.run_bars(spark, base, f"{p}/out", f"{p}/ck").drop("volume")):
+        root = tempfile.mkdtemp(prefix="folder-")
+        for name in ("trade_messages", "trade_fetches"):
+            spark.read.parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{root}/in/{name}.parquet")
+        one, many = run(odd_dir, f"{root}/one"), run(f"{root}/in", f"{root}/many")
+        assert one.count() > 0 and _same(one, many)
+
+
+def test_earliest_fetch_wins_in_any_row_order(spark):
+    # Made-up fetches: the later one, with another price, comes first.
+    say = lambda price: '[{"date":"1772500000","tid":"1","price":"%s","type":"0","amount":"1"}]' % price
+    rows = [(2, "v", "p", "u", "hour", "2026-03-03 02:00:00", 200, say(2)), (1, "v", "p", "u", "hour", "2026-03-03 01:00:00", 200, say(1))]
+    names = "fetch_id long, venue string, pair string, source_url string, span string, at string, http_status int, payload string"
+    root = tempfile.mkdtemp(prefix="order-")
+    spark.createDataFrame(rows, names).coalesce(1).withColumn("fetched_at", F.to_timestamp("at")).drop("at") \
+        .write.parquet(f"{root}/in/trade_fetches.parquet")
+    got = ingest.run_ingest(spark, f"{root}/in", f"{root}/store", f"{root}/quarantine", f"{root}/ck")
+    assert [r.price for r in got.collect()] == [1.0]
+
+
+def test_a_trade_dated_ahead_makes_no_other_late(spark):
+    # Made-up messages in two files; the first holds a trade dated a year ahead.
+    root = tempfile.mkdtemp(prefix="ahead-")
+    body = '{"id":%d,"timestamp":"%d","price":1.0,"amount":1.0,"type":0}'
+    for n, (tid, seconds) in enumerate([(1, 1804000000), (2, 1772500000), (3, 1772500001)]):
+        spark.createDataFrame([(n, "live_trades_p", "trade", 1772500002 + n, body % (tid, seconds))],
+                              "msg_offset long, channel string, event string, at long, body string") \
+            .withColumn("received_at", F.timestamp_seconds("at")).drop("at") \
+            .write.mode("append").parquet(f"{root}/in/trade_messages.parquet")
+        got = bars.run_bars(spark, f"{root}/in", f"{root}/out", f"{root}/ck")
+    assert sorted(r.trades for r in got.collect()) == [1, 2]
