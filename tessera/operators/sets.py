@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -93,3 +93,23 @@ def flat_map_distinct(df: DataFrame, key_cols: list[str], values: Column, name:
     """One row per (key, distinct produced value): a set-style flatMap."""
     return (df.select(*key_cols, F.explode(F.array_distinct(values)).alias(name))
             .distinct())
+
+
+def flat_map_sequence(df: DataFrame, key: str, day: Column, order: list[str], values: Column,
+                      name: str) -> DataFrame:
+    """One row per produced value with its place ``pos`` among the values of its key: a list-style
+    flatMap, which keeps order and repeats. Rows of a key come by ``order``, which must begin with the
+    time that ``day`` is taken from.
+
+    Values are placed within each day, and only the days' totals are summed along a key, so one
+    key that holds most rows is still placed by many tasks.
+    """
+    rows = df.withColumn("_values", values).withColumn("_day", day).where(F.size("_values") > 0)
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    in_day = before(Window.partitionBy(key, "_day").orderBy(*order))
+    days = rows.groupBy(F.col(key).alias("_key"), F.col("_day").alias("_d")).agg(F.sum(F.size("_values")).alias("_n"))
+    starts = days.withColumn("_start", F.coalesce(F.sum("_n").over(before(Window.partitionBy("_key").orderBy("_d"))), F.lit(0)))
+    placed = (rows.withColumn("_before", F.coalesce(F.sum(F.size("_values")).over(in_day), F.lit(0)))
+              .join(starts, F.col(key).eqNullSafe(F.col("_key")) & F.col("_day").eqNullSafe(F.col("_d"))))
+    return placed.select(*df.columns, "_start", "_before", F.posexplode("_values").alias("_i", name)).select(
+        *df.columns, (F.col("_start") + F.col("_before") + F.col("_i")).cast("int").alias("pos"), name)

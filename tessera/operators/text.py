@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import NOT_KEPT, clean_text
+from tessera.operators.joins import join_small
 
 # Labels of the two mailboxes.
 MAILBOX_LABELS = {"inbox": 0.0, "junk": 1.0}
@@ -82,7 +83,7 @@ def tfidf_l2(docs: DataFrame, idf: DataFrame) -> DataFrame:
     """``line_id, term, tf, weight``: tf * idf scaled to unit L2 length per line."""
     tf = (docs.select("line_id", F.explode("tokens").alias("term"))
           .groupBy("line_id", "term").agg(F.count(F.lit(1)).alias("tf")))
-    w = tf.join(idf.select("term", "idf"), "term").withColumn("w", F.col("tf") * F.col("idf"))
+    w = join_small(tf, idf.select("term", "idf"), "term").withColumn("w", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("line_id")))
     return w.select("line_id", "term", "tf",
                     F.when(norm > 0, F.col("w") / norm).otherwise(F.lit(0.0)).alias("weight"))

@@ -85,6 +85,11 @@ def user_predicate_filter(spark: SparkSession, base: str) -> DataFrame:
     return select_users(_users(spark, base))
 
 
+def hashtags() -> Column:
+    """Lower-cased hashtags of a post's content, in order and with repeats."""
+    return F.transform(F.regexp_extract_all("content", F.lit(HASHTAG_PATTERN), 1), lambda t: F.lower(t))
+
+
 def hashtag_counts(posts: DataFrame) -> DataFrame:
     """Distinct posts and authors per lower-cased hashtag.
 
@@ -92,9 +97,8 @@ def hashtag_counts(posts: DataFrame) -> DataFrame:
     identifies its author, so posts per tag is a plain count and only authors
     need a distinct count (one distinct aggregate, no row expansion).
     """
-    tags = F.transform(F.regexp_extract_all("content", F.lit(HASHTAG_PATTERN), 1), lambda t: F.lower(t))
     pairs = sets.flat_map_distinct(posts.where(F.col("content").isNotNull()),
-                                   ["post_id", "user_id"], tags, "tag")
+                                   ["post_id", "user_id"], hashtags(), "tag")
     return pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("posts"),
                                     F.countDistinct("user_id").alias("authors"))
 
@@ -105,6 +109,15 @@ def post_tag_flat_map(spark: SparkSession, base: str) -> DataFrame:
     return hashtag_counts(read_table(spark, base, "feed_posts"))
 
 
+def author_tag_sequence(spark: SparkSession, base: str) -> DataFrame:
+    """Each author's hashtags as one sequence over all their posts in time order, repeats kept."""
+    use_utc(spark)
+    posts = (read_table(spark, base, "feed_posts").where(F.col("content").isNotNull())
+             .select("post_id", "user_id", "content", "created_at").distinct())
+    return sets.flat_map_sequence(posts, "user_id", F.to_date("created_at"), ["created_at", "post_id", "content"],
+                                  hashtags(), "tag").select("user_id", "pos", "tag", "post_id")
+
+
 def user_feed_json_export(spark: SparkSession, base: str) -> DataFrame:
     """One JSON document per user with their posts in time order."""
     return export.user_feed_documents(_users(spark, base), _posts(spark, base))
@@ -149,6 +162,19 @@ WITH tags AS (
 )
 SELECT tag, count(DISTINCT post_id) AS posts, count(DISTINCT user_id) AS authors FROM tags GROUP BY tag
 """
+AUTHOR_TAG_SEQUENCE_SQL = """
+WITH p AS (
+  SELECT DISTINCT post_id, user_id, content, created_at FROM feed_posts WHERE content IS NOT NULL
+), tags AS (
+  SELECT *, regexp_extract_all(content, '#([\\p{L}\\p{Nd}_]+)', 1) AS found FROM p
+), t AS (
+  SELECT *, lower(unnest(found)) AS tag, unnest(range(len(found))) AS i FROM tags
+)
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY created_at NULLS FIRST, post_id NULLS FIRST, content, i) - 1
+            AS INTEGER) AS pos, tag, post_id
+FROM t
+"""
 USER_FEED_JSON_EXPORT_SQL = """
 WITH p AS (
   SELECT DISTINCT post_id, user_id, content, created_at FROM feed_posts

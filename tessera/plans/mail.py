@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import text as tx
 from tessera.operators.features import hash_split
-from tessera.session import fresh_location, use_utc
+from tessera.session import ensure_checkpoint_dir, fresh_location, use_utc
 from tessera.sources.tables import read_table
 
 SPLIT_SEED = 98765
@@ -37,6 +37,12 @@ def _docs(spark: SparkSession, base: str) -> DataFrame:
     return tx.without_stop_words(tx.tokens(tx.corpus(_lines(spark, base))))
 
 
+def _tokenized_once(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens that several statistics are taken from: the lines are read and cut up only once."""
+    ensure_checkpoint_dir(spark)
+    return _docs(spark, base).select("line_id", "label", "tokens").checkpoint(eager=True)
+
+
 def labelled_documents(lines: DataFrame) -> DataFrame:
     """``line_id, label, text`` for the classifier (cleaning happens inside the model)."""
     return (lines.where(F.col("text").isNotNull() & F.col("mailbox").isin(*tx.MAILBOX_LABELS))
@@ -95,14 +101,15 @@ def mail_term_idf(spark: SparkSession, base: str) -> DataFrame:
 
 def mail_tfidf_l2(spark: SparkSession, base: str) -> DataFrame:
     """Term count times IDF per line and term, scaled to unit length per line."""
-    docs = _docs(spark, base)
-    return tx.tfidf_l2(docs, tx.term_idf(docs))
+    docs = _tokenized_once(spark, base)
+    return tx.tfidf_l2(docs, tx.term_idf(docs).checkpoint(eager=True))
 
 
 def naive_bayes_term_model(spark: SparkSession, base: str) -> DataFrame:
     """Multinomial naive Bayes log priors and log term probabilities over the term weights."""
-    docs = _docs(spark, base)
-    return tx.naive_bayes_terms(tx.tfidf_l2(docs, tx.term_idf(docs)), docs)
+    docs = _tokenized_once(spark, base)
+    weights = tx.tfidf_l2(docs, tx.term_idf(docs).checkpoint(eager=True)).checkpoint(eager=True)
+    return tx.naive_bayes_terms(weights, docs)
 
 
 def text_spam_classifier(spark: SparkSession, base: str) -> DataFrame:

@@ -14,6 +14,7 @@ CASES = [
     ("poster_set_complement", q.POSTER_SET_COMPLEMENT_SQL),
     ("user_predicate_filter", q.USER_PREDICATE_FILTER_SQL),
     ("post_tag_flat_map", q.POST_TAG_FLAT_MAP_SQL),
+    ("author_tag_sequence", q.AUTHOR_TAG_SEQUENCE_SQL),
 ]
 
 

@@ -68,3 +68,8 @@ def test_relay_parses_each_message_once(spark, small_dir):
     from tessera.streaming import relay
     raw = spark.read.parquet(f"{small_dir}/trade_messages.parquet")
     assert _plan(relay.relay_rows(raw)).count("from_json(") == 1
+
+
+def test_term_statistics_read_the_lines_once(spark, small_dir):
+    from tessera.plans import mail
+    assert "mail_lines" not in _plan(mail.naive_bayes_term_model(spark, small_dir))
