@@ -8,7 +8,9 @@ Jobs:
     trade-stream-ingest fetch payloads as a stream -> deduplicated store (+ quarantine)
     trade-relay         live messages as a stream -> keyed records (+ quarantine)
     minute-bars         live messages as a stream -> one-minute bars
+    spam-filter         mail lines as a stream, with the model at --model -> predictions (+ quarantine)
     anomaly-detector    card observations -> fitted parameters and best threshold
+    fraud-alerts        card observations -> suspicious unlabelled ones (+ those that can't be scored)
     plan-projection     savings plans -> capital at retirement and at the end
     user-feed-export    users and posts -> JSON lines, one document per user
     spam-classifier     mail lines -> fitted model, predictions and split sizes
@@ -86,6 +88,20 @@ def _anomaly(spark, a):
     _write(result.best, f"{a.output}/best")
 
 
+def _fraud_alerts(spark, a):
+    from tessera.plans.anomaly import report_suspects
+    report_suspects(spark, read_table(spark, a.input, "txn_observations"), a.output)
+
+
+def _spam_filter(spark, a):
+    from tessera.sources.streams import stream_table
+    from tessera.streaming.spam_filter import start_filter
+    if not a.model:
+        raise SystemExit("spam-filter needs --model, the folder of a model that spam-classifier saved")
+    start_filter(spark, stream_table(spark, a.input, "mail_lines"), a.model, f"{a.output}/lines",
+                 f"{a.output}/_checkpoint", available_now=a.once).awaitTermination()
+
+
 def _plan_projection(spark, a):
     from tessera.plans.retirement import plan_projection_job
     _write(plan_projection_job(spark, a.input), a.output)
@@ -132,7 +148,9 @@ JOBS = {
     "trade-stream-ingest": _trade_stream_ingest,
     "trade-relay": _trade_relay,
     "minute-bars": _minute_bars,
+    "spam-filter": _spam_filter,
     "anomaly-detector": _anomaly,
+    "fraud-alerts": _fraud_alerts,
     "plan-projection": _plan_projection,
     "user-feed-export": _user_feed,
     "spam-classifier": _spam,
@@ -153,6 +171,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
                         help="streaming jobs: process what is available now, then stop")
     parser.add_argument("--sink-format", default="parquet", help="trade-relay record sink format")
     parser.add_argument("--sink-options", default=None, help="trade-relay sink options as JSON")
+    parser.add_argument("--model", default=None, help="spam-filter: folder of the saved model")
     parser.add_argument("--reg-param", type=float, default=0.0, help="logistic regularization")
     args = parser.parse_args(argv)
     if spark is None:

@@ -166,6 +166,20 @@ def best_threshold(sweep_df: DataFrame) -> DataFrame:
     )
 
 
+def without_features(obs: DataFrame, features=FEATURES) -> DataFrame:
+    """Unlabelled rows that can't be scored, with the names of the features they lack in ``missing``."""
+    names = F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in features])
+    return (obs.where(F.col("sample_set") == "train")
+            .withColumn("missing", F.array_compact(names)).where(F.size("missing") > 0))
+
+
+def below_threshold(scored: DataFrame, best: DataFrame) -> DataFrame:
+    """The scored rows with a density strictly below the chosen threshold; none if none was found."""
+    chosen = best.where(F.col("best_step").isNotNull()).select(F.col("epsilon").alias("_epsilon"))
+    # ``chosen`` has one row at most.
+    return scored.crossJoin(F.broadcast(chosen)).where(F.col("density") < F.col("_epsilon")).drop("_epsilon")
+
+
 def summary_stats(rows: DataFrame, features=FEATURES) -> DataFrame:
     """Per feature: count, mean, sample deviation, min, exact quartiles, max."""
     long = rows.select(F.inline(F.array(*[

@@ -365,3 +365,45 @@ def capital_path(geo: DataFrame, arrays: DataFrame) -> DataFrame:
         "plan_id", F.col("month_no").cast("int").alias("month_no"),
         F.when(F.col("month_no") < F.col("s"), "saving").otherwise("retired").alias("phase"),
         "rate", (F.col("g") * (F.col("initial_capital") + F.col("acc"))).alias("capital"))
+
+
+def history_backtest(plans: DataFrame, arrays: DataFrame) -> DataFrame:
+    """``plan_id, starts, survived, worst_start, worst_capital`` of each plan with an index: from how many
+    months of the index's history the plan could start, from how many of them its money lasts, and the
+    start with the lowest final capital (the earliest of equal ones).
+
+    All starts are compared by prefix products, in constant time each. Only those that come as near to
+    the lowest capital as rounding could explain are then projected month by month.
+    """
+    s = F.lit(12) * F.col("years_saving")
+    n = s + F.lit(12) * F.col("years_retired")
+    plan = ["plan_id", "base", "initial_capital", "net_income", "expenses", "s", "n", "rates", "starts"]
+    series = arrays.select("index_code", "base", "max_idx", "rates", "next_gap", "g", "h")
+    lives = join_small(plans.where(F.col("index_code").isNotNull()), series, "index_code", "left") \
+        .withColumn("s", s).withColumn("n", n)
+    top = F.col("max_idx") + 1 - F.col("n")
+    starts = F.when(top >= 0, F.filter(F.sequence(F.lit(0), top), lambda a: F.get("next_gap", a) - a >= F.col("n")))
+    lives = evaluate_once(lives.withColumn("starts", F.coalesce(starts, F.array().cast("array<int>")))
+                          .select(*plan, "g", "h"))
+
+    def projected(a: Column) -> Column:
+        saved = _fold(F.slice("rates", a + 1, F.col("s")), F.col("initial_capital"), F.col("net_income"), F.col("expenses"))
+        return _fold(F.slice("rates", a + F.col("s") + 1, F.col("n") - F.col("s")), saved, F.lit(0), F.col("expenses"))
+
+    def final(a: Column) -> Column:
+        retired, end = a + F.col("s"), a + F.col("n")
+        flows = (F.col("net_income") - F.col("expenses")) * (F.get("h", retired) - F.get("h", a)) \
+            - F.col("expenses") * (F.get("h", end) - F.get("h", retired))
+        # A month that loses everything leaves no growth to divide by.
+        return F.when(F.get("g", end) != 0, F.get("g", end) * (F.col("initial_capital") / F.get("g", a) + flows)) \
+            .otherwise(projected(a))
+
+    tried = evaluate_once(lives.withColumn("finals", F.transform("starts", final)).select(*plan, "finals"))
+    lowest = F.array_min("finals")
+    near = F.filter(F.arrays_zip("starts", "finals"), lambda x: x["finals"] <= lowest + 0.01 + F.abs(lowest) * 1e-9)
+    worst = F.array_min(F.transform(near, lambda x: F.struct(projected(x["starts"]).alias("capital"), x["starts"].alias("at"))))
+    found = evaluate_once(tried.select(
+        "plan_id", "base", F.size("starts").alias("starts"), F.size(F.filter("finals", positive)).alias("survived"),
+        worst.alias("worst")))
+    start = F.when(F.col("worst").isNotNull(), month_id_of(F.col("base") + F.col("worst.at")))
+    return found.select("plan_id", "starts", "survived", start.alias("worst_start"), F.col("worst.capital").alias("worst_capital"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import anomaly as an
-from tessera.session import use_utc
+from tessera.session import ensure_checkpoint_dir, fresh_location, use_utc
 from tessera.sources.tables import read_table
 
 EPSILON = 1e-5
@@ -39,6 +39,22 @@ def detect(spark: SparkSession, obs: DataFrame, features=an.FEATURES) -> Detecto
                           an.best_threshold(an.sweep(spark, scored)))
 
 
+def report_suspects(spark: SparkSession, obs: DataFrame, output: str, features=an.FEATURES) -> DataFrame:
+    """Write the suspicious unlabelled transactions to ``output/alerts`` and those that lack a feature,
+    and so can't be scored, to ``output/unscored``; return the alerts."""
+    ensure_checkpoint_dir(spark)
+    unlabelled = an.fit_rows(obs, features)
+    # One row, used by the tuning and by the scoring: both must see the same model to the last bit.
+    params = an.gaussian_fit(unlabelled, features).checkpoint(eager=True)
+    best = an.best_threshold(an.sweep(spark, an.score(an.tune_rows(obs, features), params, features)))
+    alerts = an.below_threshold(an.score(unlabelled, params, features), best) \
+        .select("obs_id", "observed_at", *features, "log_density")
+    alerts.write.parquet(f"{output}/alerts")
+    an.without_features(obs, features).select("obs_id", "observed_at", *features, "missing") \
+        .write.parquet(f"{output}/unscored")
+    return spark.read.schema(alerts.schema).parquet(f"{output}/alerts")
+
+
 def feature_summary_stats(spark: SparkSession, base: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each feature of the unlabelled rows."""
     obs = _obs(spark, base)
@@ -81,6 +97,11 @@ def anomaly_detector(spark: SparkSession, base: str) -> DataFrame:
     return detect(spark, _obs(spark, base)).best
 
 
+def card_fraud_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Unlabelled transactions whose density lies below the tuned threshold; those without a feature are reported apart."""
+    return report_suspects(spark, _obs(spark, base), fresh_location(spark, "fraud-alerts"))
+
+
 # The results stated in SQL (DuckDB dialect), for tests: the model, the densities and a brute-force
 # sweep that tests every threshold against every row.
 _SCORED = f"""
@@ -163,6 +184,21 @@ SELECT CASE WHEN f1 > 0 THEN step_idx END AS best_step,
 FROM (SELECT * FROM rated ORDER BY f1 DESC, step_idx LIMIT 1)
 """
 
+CARD_FRAUD_ALERTS_SQL = _SCORED + f"""
+, best AS (SELECT epsilon FROM rated WHERE f1 > 0 ORDER BY f1 DESC, step_idx LIMIT 1
+), unlabelled AS (
+  SELECT f.*, (amount - mean_amount) / sd_amount AS za, (distance - mean_distance) / sd_distance AS zd,
+         sd_amount, sd_distance
+  FROM fit f CROSS JOIN params
+)
+SELECT obs_id, CAST(observed_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS observed_at, amount, distance,
+       (-(za * za) / 2.0 - ln(sd_amount) - {an.LOG_SQRT_2PI!r})
+         + (-(zd * zd) / 2.0 - ln(sd_distance) - {an.LOG_SQRT_2PI!r}) AS log_density
+FROM unlabelled CROSS JOIN best
+WHERE (exp(-(za * za) / 2.0) / (sd_amount * {an.SQRT_2PI!r}))
+        * (exp(-(zd * zd) / 2.0) / (sd_distance * {an.SQRT_2PI!r})) < epsilon
+"""
+
 FEATURE_SUMMARY_STATS_SQL = """
 WITH long AS (
   SELECT 'amount' AS feature, amount AS value FROM txn_observations WHERE sample_set = 'train' AND amount IS NOT NULL

@@ -19,7 +19,7 @@ def _messages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "trade_messages")
 
 
-def _live_trades(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def unique_live_trades(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Normalized trades, one per (pair, tid): the copy with the smallest offset."""
     trades = messages.normalize_messages(_messages(spark, base), keep=keep)
     return messages.first_copy_per_trade(trades)
@@ -64,29 +64,29 @@ def trade_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 def trades_in_window(spark: SparkSession, base: str) -> DataFrame:
     """Unique trades with a time in the half-open week [2026-03-05, 2026-03-12) UTC."""
-    trades = _live_trades(spark, base)
+    trades = unique_live_trades(spark, base)
     return market.trades_in_window(trades, WINDOW_START, WINDOW_UNTIL).select(
         "pair", "tid", "timestamp", "price", "sell", "amount")
 
 
 def trade_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
     """Unique trades, volume and sells per pair in epoch-aligned hourly buckets."""
-    return market.bucket_counts(_live_trades(spark, base), interval_seconds=3600)
+    return market.bucket_counts(unique_live_trades(spark, base), interval_seconds=3600)
 
 
 def trade_preview_first_n(spark: SparkSession, base: str) -> DataFrame:
     """The first twenty unique trades of each pair by (time, id), ranked from 1."""
-    return market.first_n_per_pair(_live_trades(spark, base), n=20)
+    return market.first_n_per_pair(unique_live_trades(spark, base), n=20)
 
 
 def trade_daily_volume(spark: SparkSession, base: str) -> DataFrame:
     """Daily summary per pair: trades, volume, notional, VWAP, sells and price range."""
-    return market.daily_summary(_live_trades(spark, base))
+    return market.daily_summary(unique_live_trades(spark, base))
 
 
 def trade_price_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate daily median, 95th and 99th percentile price per pair from a mergeable sketch."""
-    return market.daily_price_quantiles(_live_trades(spark, base))
+    return market.daily_price_quantiles(unique_live_trades(spark, base))
 
 
 def trade_order_ids_distinct_approx(spark: SparkSession, base: str) -> DataFrame:

@@ -16,12 +16,15 @@ def _series(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base, "equity_monthly"), read_table(spark, base, "cpi_monthly")
 
 
+def _index_arrays(spark: SparkSession, base: str) -> DataFrame:
+    """The arrays of each index: one row each, used by a size check and up to two joins, so made once."""
+    ensure_checkpoint_dir(spark)
+    return rt.series_arrays(rr.real_returns(*_series(spark, base))).checkpoint(eager=True)
+
+
 def plan_layout(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """Plans with their slice bounds (see ``plan_geometry``) and the per-index arrays."""
-    equity, cpi = _series(spark, base)
-    ensure_checkpoint_dir(spark)
-    # One row per index, used by a size check and up to two joins: materialize once.
-    arrays = rt.series_arrays(rr.real_returns(equity, cpi)).checkpoint(eager=True)
+    arrays = _index_arrays(spark, base)
     return rt.plan_geometry(read_table(spark, base, "retirement_plans"), arrays), arrays
 
 
@@ -71,6 +74,12 @@ def plan_min_saving_months(spark: SparkSession, base: str) -> DataFrame:
     return rt.min_saving_months(*plan_layout(spark, base))
 
 
+def plan_history_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Each index plan tried from every month of its index's history: starts, those whose money lasts, and the worst."""
+    arrays = _index_arrays(spark, base)
+    return rt.history_backtest(read_table(spark, base, "retirement_plans"), arrays)
+
+
 # The results stated in SQL (DuckDB dialect), for tests. Slices are found by joining on month ids,
 # months are walked one by one, and capital is folded with list_reduce in month order.
 _RETURNS = """
@@ -138,6 +147,32 @@ _SLICES = _RETURNS + """
 )
 """
 
+PLAN_HISTORY_BACKTEST_SQL = _RETURNS + """
+, runs AS (
+  SELECT index_code, min(CAST(substr(month_id, 1, 4) AS INTEGER) * 12 + CAST(substr(month_id, 6, 2) AS INTEGER) - 1) AS first_month,
+         count(*) AS months, list(rate ORDER BY idx) AS rates
+  FROM (SELECT *, idx - row_number() OVER (PARTITION BY index_code ORDER BY idx) AS run FROM returns WHERE rate IS NOT NULL)
+  GROUP BY index_code, run
+), lives AS (
+  SELECT *, row_number() OVER () AS life, 12 * years_saving AS s, 12 * (years_saving + years_retired) AS n
+  FROM retirement_plans WHERE index_code IS NOT NULL
+), tried AS (
+  SELECT p.life, r.first_month + k AS m,
+         list_reduce(r.rates[k + p.s + 1:k + p.n], lambda c, x: c * (1.0 + x) + 0 - p.expenses,
+                     list_reduce(r.rates[k + 1:k + p.s], lambda c, x: c * (1.0 + x) + p.net_income - p.expenses,
+                                 p.initial_capital)) AS capital
+  FROM lives p JOIN runs r USING (index_code), range(0, r.months - p.n + 1) t(k)
+), summed AS (
+  SELECT life, count(*) AS starts, count(*) FILTER (WHERE capital > 0) AS survived,
+         min({'capital': capital, 'm': m}) AS worst
+  FROM tried GROUP BY life
+)
+SELECT plan_id, CAST(coalesce(starts, 0) AS INTEGER) AS starts, CAST(coalesce(survived, 0) AS INTEGER) AS survived,
+       CASE WHEN starts > 0 THEN printf('%04d.%02d', worst.m // 12, worst.m % 12 + 1) END AS worst_start,
+       worst.capital AS worst_capital
+FROM lives LEFT JOIN summed USING (life)
+"""
+
 REAL_MONTHLY_RETURNS_SQL = _RETURNS + "SELECT index_code, month_id, idx, rate FROM returns"
 
 SERIES_MONTH_GAPS_SQL = """

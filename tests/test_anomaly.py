@@ -13,6 +13,7 @@ CASES = [
     ("anomaly_threshold_sweep", q.ANOMALY_THRESHOLD_SWEEP_SQL),
     ("anomaly_detector", q.ANOMALY_DETECTOR_SQL),
     ("feature_summary_stats", q.FEATURE_SUMMARY_STATS_SQL),
+    ("card_fraud_alerts", q.CARD_FRAUD_ALERTS_SQL),
 ]
 
 
@@ -42,6 +43,17 @@ def test_sweep_with_constant_density_has_one_threshold(spark):
     assert (best.best_step, best.epsilon, best.f1) == (None, 0.0, 0.0)
 
 
+def test_alerts_need_a_threshold_and_unscorable_rows_are_reported(spark, tmp_path):
+    # Made-up transactions: no labelled one is a fraud, so no threshold has a positive F1.
+    rows = [(1, "train", 5.0, 1.0, None), (2, "train", 6.0, 2.0, None), (3, "train", None, 2.0, None),
+            (4, "train", None, None, None), (5, "test", 500.0, 1.5, 0), (6, "test", None, 1.5, 0), (7, "test", 5.0, 1.5, 0)]
+    obs = spark.createDataFrame(rows, "obs_id bigint, sample_set string, amount double, distance double, label int") \
+        .selectExpr("*", "TIMESTAMP '2026-01-01 00:00:00' AS observed_at")
+    assert q.report_suspects(spark, obs, str(tmp_path / "none")).collect() == []
+    unscored = spark.read.parquet(str(tmp_path / "none" / "unscored")).collect()
+    assert {r.obs_id: r.missing for r in unscored} == {3: ["amount"], 4: ["amount", "distance"]}
+
+
 def test_quantiles_follow_the_at_least_q_rule(spark):
     from tessera.operators.ranks import exact_quantiles
     values = [1.0, 1.0, 2.0, 3.0, 4.0, -1.0, 7.0, 7.0, 7.0]

@@ -55,7 +55,7 @@ def test_quantiles_within_stated_rank_error(spark, odd_dir):
     import math
     quant = {(r.pair, r.date): r for r in q.trade_price_quantiles_approx(spark, odd_dir).collect()}
     prices = {}
-    for r in q._live_trades(spark, odd_dir).select("pair", "date", "price").collect():
+    for r in q.unique_live_trades(spark, odd_dir).select("pair", "date", "price").collect():
         prices.setdefault((r.pair, r.date), []).append(r.price)
     for key, values in prices.items():
         values.sort()
@@ -107,7 +107,7 @@ def test_reject_reasons_on_made_up_messages(spark):
 
 def test_first_n_with_no_rows_requested(spark, small_dir):
     from tessera.operators import market
-    trades = q._live_trades(spark, small_dir)
+    trades = q.unique_live_trades(spark, small_dir)
     for n in (0, -3):
         out = market.first_n_per_pair(trades, n)
         assert out.count() == 0

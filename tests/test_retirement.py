@@ -14,6 +14,7 @@ CASES = [
     ("plan_future_capital", q.PLAN_FUTURE_CAPITAL_SQL),
     ("plan_projection_job", q.PLAN_PROJECTION_JOB_SQL),
     ("plan_min_saving_months", q.PLAN_MIN_SAVING_MONTHS_SQL),
+    ("plan_history_backtest", q.PLAN_HISTORY_BACKTEST_SQL),
 ]
 
 
@@ -182,3 +183,38 @@ def test_capital_path_equals_month_by_month_fold(spark, odd_dir):
         checked += 1
     assert checked > 0
     assert set(path) == {k for k, v in finals.items() if v.error_code is None}
+
+
+def _backtest(spark, rates, plan):
+    """One plan over a made-up index with these monthly rates; null stands for a missing rate."""
+    returns = spark.createDataFrame([("I", f"{2000 + i // 12}.{i % 12 + 1:02d}", i, r) for i, r in enumerate(rates)],
+                                    "index_code string, month_id string, idx int, rate double")
+    plans = spark.createDataFrame([plan], PLAN_COLUMNS)
+    return rt.history_backtest(plans, rt.series_arrays(returns)).collect()[0]
+
+
+def test_backtest_takes_the_earliest_of_equal_starts(spark):
+    plan = (1, "I", None, None, None, 0, 1, 3000, 10, 1000.0, 0)
+    got = _backtest(spark, [0.5, 0.01] + [0.013] * 30, plan)
+    assert (got.starts, got.survived, got.worst_start) == (21, 21, "2000.02")
+    got = _backtest(spark, [0.5] + [0.013] * 30, plan)
+    assert (got.starts, got.worst_start) == (20, "2000.02")
+    assert got.worst_capital == pytest.approx(_fold_final([0.013] * 12, 1000.0, 0, 10, 0, 12), rel=1e-12)
+
+
+def test_backtest_with_gaps_and_a_month_that_loses_everything(spark):
+    plan = (1, "I", None, None, None, 0, 1, 3000, 10, 1000.0, 0)
+    rates = [0.01] * 5 + [-1.0] + [0.02] * 13 + [None] + [0.03] * 11
+    got = _backtest(spark, rates, plan)
+    finals = [_fold_final(rates[a:], 1000.0, 0, 10, 0, 12) for a in range(8)]
+    assert (got.starts, got.survived) == (8, sum(c > 0 for c in finals))
+    assert got.worst_capital == pytest.approx(min(finals), rel=1e-9)
+    short = _backtest(spark, rates[:11], plan)
+    assert (short.starts, short.survived, short.worst_start, short.worst_capital) == (0, 0, None, None)
+
+
+def test_the_rates_of_both_phases_follow_each_other(spark):
+    # A rate that changes when retirement begins: each phase compounds with its own.
+    rates = [0.01] * 12 + [0.03] * 12
+    got = _backtest(spark, rates, (1, "I", None, None, None, 1, 1, 3000, 2000, 10000.0, 0))
+    assert got.starts == 1 and got.worst_capital == pytest.approx(_fold_final(rates, 10000.0, 1000, 2000, 12, 12))

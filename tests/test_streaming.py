@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tessera.functions.trades import STORE_COLUMNS
 from tessera.operators import fetches as fx
 from tessera.operators import messages
-from tessera.streaming import bars, ingest, relay
+from tessera.plans import mail
+from tessera.streaming import bars, ingest, relay, spam_filter
 
 
 def _land_in_two_parts(spark, table_path, order_col, folder):
@@ -126,3 +127,18 @@ def test_a_trade_dated_ahead_makes_no_other_late(spark):
             .write.mode("append").parquet(f"{root}/in/trade_messages.parquet")
         got = bars.run_bars(spark, f"{root}/in", f"{root}/out", f"{root}/ck")
     assert sorted(r.trades for r in got.collect()) == [1, 2]
+
+
+def test_spam_filter_predicts_like_the_classifier_and_restart_adds_nothing(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="spam-")
+    lines = spark.read.parquet(f"{odd_dir}/mail_lines.parquet")
+    run = mail.train_spam_classifier(lines, f"{root}/model")
+    lines.where("line_id % 2 = 0").write.parquet(f"{root}/in/mail_lines.parquet")
+    go = lambda: spam_filter.run_filter(spark, f"{root}/in", f"{root}/model", f"{root}/out", f"{root}/ck")
+    go()
+    lines.where("line_id % 2 = 1 OR line_id IS NULL").write.mode("append").parquet(f"{root}/in/mail_lines.parquet")
+    go()
+    got = go()
+    assert _same(got.select("line_id"), lines.where("text IS NOT NULL").select("line_id"))
+    assert _same(spam_filter.quarantined(spark, f"{root}/out"), lines.where("text IS NULL").select("line_id"))
+    assert run.predictions.select("line_id", "prediction").distinct().exceptAll(got.distinct()).count() == 0
