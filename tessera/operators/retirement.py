@@ -400,7 +400,8 @@ def history_backtest(plans: DataFrame, arrays: DataFrame) -> DataFrame:
 
     tried = evaluate_once(lives.withColumn("finals", F.transform("starts", final)).select(*plan, "finals"))
     lowest = F.array_min("finals")
-    near = F.filter(F.arrays_zip("starts", "finals"), lambda x: x["finals"] <= lowest + 0.01 + F.abs(lowest) * 1e-9)
+    tried = evaluate_once(tried.withColumn("limit", lowest + 0.01 + F.abs(lowest) * 1e-9))
+    near = F.filter(F.arrays_zip("starts", "finals"), lambda x: x["finals"] <= F.col("limit"))
     worst = F.array_min(F.transform(near, lambda x: F.struct(projected(x["starts"]).alias("capital"), x["starts"].alias("at"))))
     found = evaluate_once(tried.select(
         "plan_id", "base", F.size("starts").alias("starts"), F.size(F.filter("finals", positive)).alias("survived"),
