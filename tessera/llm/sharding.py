@@ -1,19 +1,23 @@
 """Shards of equal document counts that keep equal texts together, by balanced label propagation.
 
-Documents with equal texts are linked. At first documents are dealt out evenly. In each round the
-members of a group move towards the shards where most of their neighbours are, as far as the quota
-of these shards allows; a group larger than a shard gathers in as few shards as can hold it. What is
-left of the quotas is then filled with documents without a link, so the counts of any two shards
-differ by at most one.
-
-Members of a group are interchangeable, so rounds work on how many of them a shard holds: at most
-one row per group and shard, whatever the size of the group.
+Documents with equal texts are linked. At first documents are dealt out evenly. Then the members of a
+group take the label that most of their neighbours have. All members are neighbours of each other, so
+they agree at once, and only the quotas of the shards can keep them apart. These are shared out by how
+many groups of each size wish for each shard, large groups first: a group whose shard is full goes to
+another that has room for all of it, and whoever was there makes way. A group is divided only if no
+shard has room for it, and then among few shards. What is left of the quotas is filled with documents
+without a link, so the counts of any two shards differ by at most one.
+
+Members of a group are interchangeable, so the plan works on counts: at most one row per group size
+and shard, whatever the number of groups.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,42 +25,56 @@ from tessera.llm.working import running_place, saved
 from tessera.sources.tables import read_table
 
 SHARDS = 40
-ROUNDS = 6
 #: Bytes that a document takes beside its text.
 ROW_BYTES = 16
 
 
-def _loads(cells: DataFrame, shards: int) -> list[int]:
-    found = {r["shard"]: r["n"] for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    return [found.get(s, 0) for s in range(shards)]
-
-
-def _propagate(cells: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
-    """Move members of groups (``text_key``, ``shard``, ``n``) towards their neighbours under ``quotas``."""
-    most = max(1, min(quotas))
-    for _ in range(rounds):
-        free = [q - n for q, n in zip(quotas, _loads(cells, len(quotas)))]
-        room = F.element_at(F.array(*map(F.lit, free)), F.col("target") + 1)
-        group = Window.partitionBy("text_key")
-        by_size = group.orderBy(F.desc("n"), F.xxhash64("text_key", "shard"))
-        ranked = (cells.withColumn("place", F.row_number().over(by_size) - 1)
-                  .withColumn("homes", F.ceil(F.sum("n").over(group) / F.lit(most)).cast("int")))
-        homes = ranked.where("place < homes").select(
-            F.col("text_key").alias("_key"), F.col("place").alias("_place"), F.col("shard").alias("target"))
-        wishes = saved(ranked.where("place >= homes").join(
-            homes, (F.col("text_key") == F.col("_key")) & (F.col("place") % F.col("homes") == F.col("_place")))
-            .select("text_key", "shard", "target", "n"), "moves-wished")
-        moves = saved(running_place(wishes, ["target"], ["text_key", "shard"], "before", "n")
-                      .withColumn("n", F.least("n", room - F.col("before"))).where("n > 0"), "moves")
-        if moves.isEmpty():
-            break
-        cells = saved(cells.union(moves.select("text_key", "target", "n"))
-                      .union(moves.select("text_key", "shard", -F.col("n")))
-                      .groupBy("text_key", "shard").agg(F.sum("n").alias("n")).where("n > 0"), "group-cells")
-    return cells
-
-
-def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def share_quotas(wishes: Iterable[tuple[int, int, int]], quotas: list[int]) -> tuple[list[tuple], list[int]]:
+    """Places for groups, of which ``wishes`` (members, label, groups) tells how many of a size wish for a shard.
+
+    Returns rows (members, label, first, end, shard, n), by which the groups numbered from ``first`` to before
+    ``end`` among those of this size and label have n members each in a shard, and the room left in each shard."""
+    room, places, waiting = list(quotas), [], {}
+    for members, label, groups in sorted(wishes, reverse=True):
+        waiting.setdefault(members, []).append((label, groups))
+    for members, wished in waiting.items():
+        granted = []
+        for label, groups in wished:
+            granted.append(min(groups, room[label] // members))
+            room[label] -= granted[-1] * members
+            places.append((members, label, 0, granted[-1], label, members))
+        for first, (label, groups) in zip(granted, wished):
+            while first < groups:
+                rest, end = members, first + 1
+                while rest:
+                    shard = min(range(len(room)), key=lambda s: (room[s] < rest, room[s] if room[s] >= rest else -room[s]))
+                    n = min(rest, room[shard])
+                    if n == members:
+                        end = min(groups, first + room[shard] // members)
+                    places.append((members, label, first, end, shard, n))
+                    room[shard] -= n * (end - first)
+                    rest -= n
+                first = end
+    return places, room
+
+
+def _gather(cells: DataFrame, quotas: list[int]) -> tuple[DataFrame, list[int]]:
+    """Members of groups (``text_key``, ``shard``, ``n``) after they took their neighbours' label under
+    ``quotas``, and the room left in each shard."""
+    groups = saved(cells.groupBy("text_key").agg(
+        F.sum("n").alias("members"), F.max_by("shard", F.struct("n", F.xxhash64("text_key", "shard"))).alias("label")), "groups")
+    wishes = groups.groupBy("members", "label").count().collect()
+    places, room = share_quotas([tuple(r) for r in wishes], quotas)
+    names = ["_members", "_label", "first", "end", "shard", "n"]
+    table = cells.sparkSession.createDataFrame(pa.table(
+        {name: pa.array([p[i] for p in places], pa.int64()) for i, name in enumerate(names)}))
+    return saved(running_place(groups, ["members", "label"], ["text_key"], "_group").join(
+        table, (F.col("members") == F.col("_members")) & (F.col("label") == F.col("_label"))
+        & (F.col("_group") >= F.col("first")) & (F.col("_group") < F.col("end")))
+        .select("text_key", F.col("shard").cast("int"), "n"), "group-cells"), room
+
+
+def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): ``size`` in bytes, ``text_crc32``, ``text_key``, its
     ``shard`` and its ``slot`` in that shard, counted from 0 without gaps.
 
@@ -72,15 +90,14 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
     linked = dealt.where("members > 1").drop("shard", "members")
-    cells = _propagate(saved(dealt.where("members > 1").groupBy("text_key", "shard").agg(F.count("*").alias("n")),
-                             "group-cells"), quotas, rounds)
+    cells, room = _gather(dealt.where("members > 1").groupBy("text_key", "shard").agg(F.count("*").alias("n")), quotas)
     ends = Window.partitionBy("text_key").orderBy("shard")
     spans = (cells.withColumn("end", F.sum("n").over(ends)).groupBy("text_key")
              .agg(F.sort_array(F.collect_list(F.struct("end", "shard"))).alias("spans")))
     members = running_place(linked, ["text_key"], order, "_place").join(spans, "text_key")
     past = F.size(F.filter("spans", lambda s: s.end <= F.col("_place")))
     gathered = members.select(*rows.columns, F.element_at("spans", past + 1)["shard"].alias("shard"))
-    filled = [0, *accumulate(q - n for q, n in zip(quotas, _loads(cells, shards)))]
+    filled = [0, *accumulate(room)]
     below = F.filter(F.array(*map(F.lit, filled[1:])), lambda end: end <= F.col("_place"))
     singles = running_place(dealt.where("members = 1").drop("shard", "members"), [], order, "_place") \
         .select(*rows.columns, F.size(below).alias("shard"))

@@ -129,6 +129,19 @@ def test_shards_are_even_and_keep_groups_together(docs, texts):
     assert len({r.shard for r in rows if r.doc_id >= 100}) <= 5  # 60 copies need four shards of 17
 
 
+@pytest.mark.parametrize("hot", [0, 400])
+def test_no_group_is_divided_where_all_documents_have_copies(spark, hot):
+    """Pairs only, and pairs beside one text that a third of the documents share."""
+    pairs = spark.range(800).selectExpr("id AS doc_id", "string(id div 2) AS text")
+    rows = sharding.shard_documents(pairs.union(spark.range(hot).selectExpr("id + 800", "'hot'")), shards=8).collect()
+    found, sizes = {}, Counter(r.shard for r in rows)
+    for r in rows:
+        found.setdefault(r.text_key if r.doc_id < 800 else "hot", set()).add(r.shard)
+    assert len(rows) == 800 + hot and set(sizes.values()) == {(800 + hot) // 8}
+    assert len(found.pop("hot", "123")) == 3  # 400 copies need three shards of 150
+    assert {len(shards) for shards in found.values()} == {1}
+
+
 def test_packing_places_every_piece_once(spark):
     lengths = np.random.default_rng(1).integers(1, 101, 3_000).tolist()
     pieces = spark.createDataFrame([(i, 0, n, 0) for i, n in enumerate(lengths)] + [(None, 0, 1, 0)] * 2,
