@@ -12,7 +12,8 @@ among its runs of ``ANCHOR_WORDS`` words, and equal windows have the same smalle
 4. The spans found go back to the documents, where the words under them are removed.
 
 A route with very many different segments, as around a passage found in a large part of the corpus,
-is divided: there each window is a segment of its own, routed by all of its words.
+is divided: there each window is routed by all of its words. Equal windows are added up before they are
+matched, so a shard gets each of them once, and those found are joined back to their segments.
 """
 
 from __future__ import annotations
@@ -76,24 +77,24 @@ def _segments(keys: pd.DataFrame, texts: list[str | None], span: int) -> Iterato
 
 
 def _repeats(segments: Iterator[tuple], span: int) -> Iterator[tuple[int, int, int, int]]:
-    """Repeated windows (home, content, from, to) of the segments of one reference shard."""
+    """Repeated windows (shard, content, from, to) of the segments of reference shards."""
     automaton, held = SuffixAutomaton(), []
-    for home, content, offset, times, words in segments:
+    for shard, content, times, words in segments:
         tokens = words.split(b" ")
         automaton.add(tokens, times)
-        held.append((home, content, offset, tokens))
+        held.append((shard, content, tokens))
     automaton.finish()
-    for home, content, offset, tokens in held:
+    for shard, content, tokens in held:
         first = last = None
         for at in automaton.repeated(tokens, span):
             if last is not None and at == last + 1:
                 last = at
                 continue
             if last is not None:
-                yield home, content, offset + first, offset + last
+                yield shard, content, first, last
             first = last = at
         if last is not None:
-            yield home, content, offset + first, offset + last
+            yield shard, content, first, last
 
 
 def repeated_spans(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
@@ -122,17 +123,18 @@ def repeated_spans(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
                 for s in segs:
                     at, windows = s["at"], s["windows"]
                     if not s["crowded"]:
-                        rows.append((s["route"], s["route"], s["content"], 0, s["times"], b" ".join(words[at:at + windows + span - 1])))
+                        rows.append((s["route"], s["route"], s["content"], None, s["times"], b" ".join(words[at:at + windows + span - 1])))
                         continue
                     hashes = window_hashes(split_words([b" ".join(words[at:at + windows + span - 1])]).hashes(), span)
                     rows += [(int(h), s["route"], s["content"], i, s["times"], b" ".join(words[at + i:at + i + span]))
                              for i, h in enumerate(hashes.view(np.int64))]
-            yield pd.DataFrame(rows, columns=["shard", "home", "content", "offset", "times", "words"])
+            yield pd.DataFrame(rows, columns=["shard", "home", "content", "offset", "times", "words"]).astype({"offset": "Int32"})
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, held, size, last = ["home", "content", "first", "last"], [], 0, None
+        names, held, size, last = ["shard", "content", "first", "last"], [], 0, None
         for batch in batches:
-            for shard, *segment in batch.itertuples(index=False, name=None):
+            for segment in batch.itertuples(index=False, name=None):
+                shard = segment[0]
                 if size > SHARD_WORDS and shard != last:
                     yield pd.DataFrame(_repeats(iter(held), span), columns=names)
                     held, size = [], 0
@@ -141,10 +143,17 @@ def repeated_spans(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
                 last = shard
         yield pd.DataFrame(_repeats(iter(held), span), columns=names)
 
-    texts = docs.join(wanted, ["k", "t"]).select("text", "wanted").mapInPandas(
-        fetch, "shard long, home long, content long, offset int, times long, words binary")
-    found = saved(texts.repartition("shard").sortWithinPartitions("shard").mapInPandas(
-        match, "home long, content long, first int, last int"), "repeated-windows")
+    texts = saved(docs.join(wanted, ["k", "t"]).select("text", "wanted").mapInPandas(
+        fetch, "shard long, home long, content long, offset int, times long, words binary"), "segment-texts")
+    window = F.xxhash64("words")
+    distinct = texts.where("offset IS NOT NULL").groupBy("shard", "words").agg(F.sum("times").alias("times"))
+    matched = saved(texts.where("offset IS NULL").select("shard", "content", "times", "words")
+                    .union(distinct.select("shard", window, "times", "words"))
+                    .repartition("shard").sortWithinPartitions("shard")
+                    .mapInPandas(match, "shard long, content long, first int, last int"), "repeated-windows")
+    divided = texts.where("offset IS NOT NULL").select("shard", window.alias("window"), "home", "content", "offset") \
+        .join(matched.select("shard", F.col("content").alias("window")), ["shard", "window"])
+    found = matched.withColumnRenamed("shard", "home").union(divided.select("home", "content", "offset", "offset"))
     return met.join(found, (F.col("home") == F.col("route")) & (met.content == found.content)).groupBy("k", "t").agg(
         F.collect_set(F.struct((F.col("at") + F.col("first")).alias("first"),
                                (F.col("at") + F.col("last") + span).alias("end"))).alias("spans"))

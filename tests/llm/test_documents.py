@@ -82,6 +82,17 @@ def test_repeated_windows_equal_brute_force(docs, texts, monkeypatch, crowded):
         assert got[i].text == (left if cut else texts[i])
 
 
+def test_a_passage_in_very_many_documents_reaches_its_shards_once(spark, monkeypatch):
+    """Made-up documents that share 50 words, each among words of its own."""
+    monkeypatch.setattr(substrings, "CROWDED_SEGMENTS", 5)
+    say = lambda name, n: " ".join(f"{name}x{j}" for j in range(n))
+    docs = spark.createDataFrame([(i, f"{say(i, 20)} {say('all', 50)} {say(-i - 1, 20)}", "") for i in range(60)], DOCS)
+    dealt, repartition = [], type(docs).repartition
+    monkeypatch.setattr(type(docs), "repartition", lambda self, *by: dealt.append(self) or repartition(self, *by))
+    assert {(r.n_words, r.n_removed) for r in substrings.remove_repeats(docs).collect()} == {(90, 50)}
+    assert max(r["count"] for r in dealt[-1].groupBy("shard").count().collect()) <= 5
+
+
 def test_automaton_counts_every_run():
     texts = ["abcabcab", "bcabx", "zz"]
     automaton = SuffixAutomaton()
