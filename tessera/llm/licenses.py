@@ -1,7 +1,8 @@
 """Licence scans by sentence rules.
 
-A text is cut into sentences, which are normalised to lower-case words. Known licence sentences have
-an identifier; the identifiers that a text holds, in order, are matched against licence rules, each
+A text is cut into paragraphs, which are normalised to lower-case words. Known licence sentences have
+an identifier. They begin and end at a line break or after punctuation, and may be wrapped over several
+lines, also within comment marks; lines without letters or digits end a paragraph. The identifiers that a text holds, in order, are matched against licence rules, each
 an ordered sequence of identifiers. Everything is evaluated within a row, so no data is shuffled.
 """
 
@@ -63,17 +64,28 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4"]), ("CC-BY-SA-4.0", ["cc-by-sa-4"]), ("CC-BY-NC-4.0", ["cc-by-nc-4"]), ("CC0-1.0", ["cc0"]),
     ("all-rights-reserved", ["all-rights"]),
 ]
-#: Every known sentence holds one of these; other sentences need not be normalised.
-MARKS = ["licen", "permi", "copyright", "warrant", "redistribut", "public domain", "rights reserved"]
-_SENTENCE_END = r"[\n\r]+|(?<=[.:;!?])[ \t]+"
+#: Every known sentence holds one of these words; other paragraphs need not be normalised.
+MARKS = ["licen", "permi", "copyright", "warrant", "redistribut", "domain", "reserved"]
+_PARAGRAPH_END = r"(?>\r\n|\r|\n)[^\p{L}\p{N}\r\n]*+[\r\n]"
+_SENTENCE_END = r"[\r\n]+|(?<=[.:;!?])[ \t]+"
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known licence sentences of a text, in order, repeats included."""
-    known = F.create_map(*[F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)])
-    marked = F.filter(F.split(F.lower(text), _SENTENCE_END), lambda s: s.rlike("|".join(MARKS)))
-    plain = F.transform(marked, lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
-    return F.filter(F.transform(plain, lambda s: F.element_at(known, s)), lambda s: s.isNotNull())
+    """Identifiers of the known licence sentences of a text, in order, repeats included.
+
+    Punctuation within a known sentence, as in "free software: you can", does not matter."""
+    names = {form: name for name, forms in SENTENCES.items() for form in forms}
+    known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    wrapped = "|".join(form.replace(" ", "[ \n]") for form in sorted(names, key=len, reverse=True))
+    marked = F.filter(F.split(F.lower(text), _PARAGRAPH_END), lambda p: p.rlike("|".join(MARKS)))
+
+    def found(paragraph: Column) -> Column:
+        """Known sentences of a paragraph, after each possible end of a sentence became a line break."""
+        words = F.regexp_replace(F.regexp_replace(paragraph, _SENTENCE_END, "\n"), r"[^\p{L}\p{N}\n]+", " ")
+        lines = F.trim(F.regexp_replace(words, r" ?\n[ \n]*", "\n"))
+        return F.regexp_extract_all(lines, F.lit(f"(?md)^(?:{wrapped})$"), F.lit(0))
+
+    return F.transform(F.flatten(F.transform(marked, found)), lambda s: F.element_at(known, F.translate(s, "\n", " ")))
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -174,6 +174,40 @@ def test_licences_follow_rules(spark):
     assert rows[0].license_sentences == ["bsd-redistribution", "mit-released", "all-rights"]
 
 
+def test_wrapped_licence_texts_are_recognised(spark):
+    mit = """Copyright (c) 2020 A. Body\r
+\r
+Permission is hereby granted, free of charge, to any person obtaining a copy\r
+of this software and associated documentation files (the "Software"), to deal\r
+in the Software without restriction, including without limitation the rights\r
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\r
+copies of the Software, and to permit persons to whom the Software is\r
+furnished to do so, subject to the following conditions:\r
+\r
+The above copyright notice and this permission notice shall be included in all\r
+copies or substantial portions of the Software.\r
+"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ *
+ * 1. Redistributions of source code must retain the above copyright notice, this
+ *    list of conditions and the following disclaimer.
+ * 2. Redistributions in binary form must reproduce the above copyright notice,
+ *    this list of conditions and the following disclaimer in the documentation
+ *    and/or other materials provided with the distribution.
+ */"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    mpl = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this file, see below."""
+    lines = "Notes\nLicensed under the MIT License\nAll rights\n\nreserved"
+    texts = [mit, bsd, gpl, " ".join(gpl.replace("#", "").split()), mpl, lines]
+    rows = licenses.scan(spark.createDataFrame([*enumerate(texts)], "i int, text string")).orderBy("i").collect()
+    assert [r.licenses for r in rows] == [["MIT"], ["BSD-2-Clause"], ["GPL-3.0-or-later"], ["GPL-3.0-or-later"], ["MPL-2.0"], ["MIT"]]
+
+
 def test_languages_and_quality_on_held_out_texts(spark):
     """Made-up syllable languages; harmful and poor texts hold invented marker words."""
     draw = random.Random(2)
