@@ -50,8 +50,9 @@ def nearest_codes(codes: DataFrame, searches: DataFrame, neighbours: int = NEIGH
     smallest Hamming distance, other than itself: rows (id, neighbour, distance, place), place from 1.
 
     Equal distances go by the smaller id. Rows without an id or code are neither searched nor found.
-    With fewer rows than asked for, all are returned."""
-    codes = codes.select("id", "code").dropna()
+    Repeated rows (equal id and code) count once, in both tables; an id with several codes has a row for
+    each, and these are neighbours like any others. With fewer rows than asked for, all are returned."""
+    codes = saved(codes.select("id", "code").dropna().distinct(), "distinct-codes")
     wanted = min(neighbours + 1, codes.count())  # a search also finds itself
     smallest = Window.partitionBy("code").orderBy("id")
     entries = saved(codes.withColumn("_n", F.row_number().over(smallest)).where(F.col("_n") <= wanted)
@@ -86,8 +87,9 @@ def nearest_codes(codes: DataFrame, searches: DataFrame, neighbours: int = NEIGH
         return searches.select("id", F.col("id").alias("neighbour"), F.lit(0).alias("distance"), F.lit(0).alias("place")) \
             .where("false")
     pairs = reduce(DataFrame.union, ended).join(entries, "code").select("search", "distance", F.explode("ids").alias("neighbour"))
-    ranked = Window.partitionBy("id").orderBy("distance", "neighbour")
-    return searches.distinct().join(pairs, (F.col("code") == F.col("search")) & (F.col("id") != F.col("neighbour"))) \
+    ranked = Window.partitionBy("id", "search").orderBy("distance", "neighbour")
+    itself = (F.col("id") == F.col("neighbour")) & (F.col("distance") == 0)
+    return searches.distinct().join(pairs, (F.col("code") == F.col("search")) & ~itself) \
         .withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= neighbours) \
         .select("id", "neighbour", "distance", "place")
 

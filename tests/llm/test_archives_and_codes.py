@@ -52,3 +52,10 @@ def test_nearest_codes_equal_brute_force(spark):
     for i, found in got.items():
         best = sorted(((known[i] ^ c).bit_count(), j) for j, c in known.items() if j != i)[:4]
         assert sorted(found) == [(n + 1, *b) for n, b in enumerate(best)]
+
+
+def test_repeated_rows_take_no_place_of_other_neighbours(spark):
+    rows = [(1, 0)] * 9 + [(2, 0)] * 9 + [(3, 0), (4, 1), (5, 3), (5, 3), (6, 7), (7, 1 << 40), (1, 15)]
+    codes = spark.createDataFrame(rows, "id long, code long")
+    got = hamming.nearest_codes(codes, codes.where("id = 1 AND code = 0"), 6).orderBy("place").collect()
+    assert [(r.neighbour, r.distance) for r in got] == [(2, 0), (3, 0), (4, 1), (7, 1), (5, 2), (6, 3)]
