@@ -109,8 +109,9 @@ def parse_records(data: bytes) -> Iterator[tuple]:
         at = data.find(b"WARC/", end)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of all archives under ``path`` (``RECORD_SCHEMA``)."""
+def read_archives(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """One row per record of all archives in ``path`` whose file names match ``pattern`` (``RECORD_SCHEMA``).
+    Archives may be compressed with gzip; names that begin with a dot or an underscore are left out."""
     names = [part.split()[0] for part in RECORD_SCHEMA.replace("map<string,string>", "map").split(", ")]
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,7 +128,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         rows = []
                 yield pd.DataFrame(rows, columns=names)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
     return files.select("content").mapInPandas(parse, RECORD_SCHEMA)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -32,6 +33,14 @@ def test_archives_give_back_every_payload(spark, tmp_path):
         assert row.request.record_type == "request" and bytes(row.metadata.payload) == f"page: {page}\r\n".encode()
 
 
+def test_archives_are_read_whatever_their_names(spark, tmp_path):
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <%s>\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    (tmp_path / "crawl-1.warc.gz").write_bytes(gzip.compress(record % b"a") + gzip.compress(record % b"b"))
+    (tmp_path / "crawl-2.warc").write_bytes(record % b"c")
+    assert sorted(r.record_id for r in warc.read_archives(spark, str(tmp_path)).collect()) == ["<a>", "<b>", "<c>"]
+    assert warc.read_archives(spark, str(tmp_path), "*.gz").count() == 2
+
+
 def test_word_ids_equal_the_tokenizer():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         plain = file.read()
