@@ -7,12 +7,14 @@ All hashes are 64 bits wide and depend on the words alone, never on their place.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 CHUNK_BYTES = 1 << 21
+#: Memory for the words that a task holds with their results, and what an entry takes beside its bytes.
+HELD_BYTES, HELD_OVERHEAD = 96 << 20, 170
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -104,3 +106,24 @@ def split_tokens(texts: Sequence[bytes]) -> Words:
     starts, ends = starts[inside], ends[inside]
     offsets = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)))
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
+
+
+class Held(dict):
+    """Results by word. One asked for the first time is worked out; when words and results fill
+    ``HELD_BYTES`` all are dropped, which bounds memory and never changes a result."""
+
+    def __init__(self, work: Callable) -> None:
+        super().__init__()
+        self._work, self._bytes = work, 0
+
+    def __missing__(self, word):
+        found = self._work(word)
+        size = len(word) + len(found) + HELD_OVERHEAD
+        if size > HELD_BYTES // 64:
+            return found
+        if self._bytes + size > HELD_BYTES:
+            self.clear()
+            self._bytes = 0
+        self._bytes += size
+        self[word] = found
+        return found
