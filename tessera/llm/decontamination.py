@@ -1,14 +1,13 @@
 """Find benchmark items in documents: SimHash windows, multi-index Hamming blocks, exact similarity.
 
 Texts are lower-cased words of letters and digits, hashed in shingles of five. A window has as many
-shingles as an item. Each gets a 64-bit SimHash, and windows meet the items of their length whose
-fingerprints agree with theirs up to two bits in one of eight blocks; that finds every item within
-``RADIUS`` bits. What meets is verified by the weighted Jaccard similarity of the shingles, repeats
-counted.
-
-A window that is similar to an item shares shingles with it, and moving it on to its first shared
-shingle loses none of them. So only windows that begin with a shingle of an item are made, or end
-with the document. All work is done by DataFrame expressions.
+shingles as an item. A window that is similar to an item shares shingles with it, and moving it on to its
+first shared shingle loses none of them. So only windows that begin with a shingle of an item are made, or
+end with the document, and each is compared with the items that hold this shingle.
+
+Windows and items get a 64-bit SimHash. They meet if their fingerprints agree up to two bits in one of eight
+blocks; that finds every item within ``RADIUS`` bits. What meets is verified by the weighted Jaccard
+similarity of the shingles, repeats counted. All work is done by DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -69,6 +68,19 @@ def _blocks(fingerprint: str, radius: int) -> Column:
     return F.flatten(F.array(*map(entries, range(BLOCKS))))
 
 
+def _meetings(contents: DataFrame, known: DataFrame, starts: DataFrame) -> DataFrame:
+    """Pairs (window, n, item) within ``RADIUS`` bits, of windows and the items that hold a shingle for which
+    the window was made."""
+    filed = known.join(_fingerprints(known, ["item"]), "item") \
+        .select("item", F.col("fingerprint").alias("_fingerprint"), F.inline(_blocks("fingerprint", RADIUS // BLOCKS)))
+    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("_fingerprint"))) <= RADIUS
+    candidates = contents.select("window", "n", F.explode("made_for").alias("_h")).join(starts, ["_h", "n"]) \
+        .select("window", "n", "item").distinct()
+    return _fingerprints(contents, ["window", "n"]).join(candidates, ["window", "n"]) \
+        .select("window", "n", "item", "fingerprint", F.inline(_blocks("fingerprint", 0))) \
+        .join(filed, ["item", "block", "value"]).where(near).select("window", "n", "item").distinct()
+
+
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Benchmark items (item_id, text) found in documents (doc_id, text): rows (doc_id, item_id,
     similarity), the latter that of the most similar window, at least 0.8.
@@ -78,27 +90,25 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     known = saved(_shingles(items.select("item_id", "text"), "text").distinct().withColumn("n", F.size("shingles"))
                   .withColumn("item", F.xxhash64("item_id", "shingles")), "benchmark-items")
     known = known.where("n > 0")
-    starts = saved(known.select(F.explode("shingles").alias("_h"), "n").distinct(), "benchmark-shingles")
+    starts = saved(known.select(F.explode("shingles").alias("_h"), "n", "item").distinct(), "benchmark-shingles")
+    lengths = starts.select("_h", "n").distinct()
     if starts.count() <= BROADCAST_SHINGLES:
-        starts = F.broadcast(starts)
+        starts, lengths = F.broadcast(starts), F.broadcast(lengths)
     longer = F.greatest(F.size("shingles") - F.col("n"), F.lit(0))
     windows = saved(_shingles(docs.select("doc_id", "text"), "text")
                     .select("doc_id", "shingles", F.posexplode_outer("shingles").alias("at", "h"))
-                    .join(starts, F.col("h") == F.col("_h"))
-                    .select("doc_id", "n", F.slice("shingles", F.least("at", longer) + 1, F.col("n")).alias("shingles"))
+                    .join(lengths, F.col("h") == F.col("_h"))
+                    .select("doc_id", "n", "h", F.slice("shingles", F.least("at", longer) + 1, F.col("n")).alias("shingles"))
                     .withColumn("window", F.xxhash64("shingles")), "windows")
-    contents = windows.groupBy("window", "n").agg(F.first("shingles").alias("shingles"))
-    filed = known.join(_fingerprints(known, ["item"]), "item") \
-        .select("item", "n", F.col("fingerprint").alias("_fingerprint"), F.inline(_blocks("fingerprint", RADIUS // BLOCKS)))
-    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("_fingerprint"))) <= RADIUS
-    met = _fingerprints(contents, ["window", "n"]).select("window", "n", "fingerprint", F.inline(_blocks("fingerprint", 0))) \
-        .join(filed, ["n", "block", "value"]).where(near).select("window", "n", "item").distinct()
+    contents = saved(windows.groupBy("window", "n").agg(F.first("shingles").alias("shingles"), F.collect_set("h").alias("made_for")),
+                     "window-contents")
+    met = _meetings(contents, known, starts)
     counted = lambda rows, *keys: rows.select(*keys, F.explode("shingles").alias("h")).groupBy(*keys, "h").count()
     shared = (counted(met.join(contents, ["window", "n"]), "window", "n", "item")
               .join(counted(known, "item").withColumnRenamed("count", "_count"), ["item", "h"])
               .groupBy("window", "n", "item").agg(F.sum(F.least("count", "_count")).alias("shared")))
-    lengths = contents.select("window", "n", F.size("shingles").alias("length"))
-    similar = shared.join(lengths, ["window", "n"]) \
+    sizes = contents.select("window", "n", F.size("shingles").alias("length"))
+    similar = shared.join(sizes, ["window", "n"]) \
         .withColumn("similarity", F.col("shared") / (F.col("n") + F.col("length") - F.col("shared"))) \
         .where(F.col("similarity") >= LEAST_SIMILARITY)
     return windows.select("doc_id", "window", "n").distinct().join(similar, ["window", "n"]) \

@@ -33,7 +33,7 @@ from tessera.sources.tables import read_table
 SPAN_WORDS = 35
 ANCHOR_WORDS = 8
 #: Words of a reference shard; a route is never divided between shards.
-SHARD_WORDS = 150_000
+SHARD_WORDS = 40_000
 #: A route with more different segments is divided by whole windows.
 CROWDED_SEGMENTS = 2_000
 

@@ -11,8 +11,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Words held by one task before it starts afresh; bounds memory, never results.
-HELD_WORDS = 1_000_000
+from tessera.llm.words import Held
 
 
 def _byte_letters() -> dict[int, str]:
@@ -22,23 +21,26 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
-class WordIds(dict):
+def _stays_letter(character: str) -> bool:
+    """Whether a character is a Latin letter, and still one letter in lower case. Others may be taken apart
+    into a letter and a mark, which then counts as punctuation."""
+    return character.isalpha() and character < "ɐ" and len(character.lower()) == 1
+
+
+class WordIds:
     """Ids by word; a word asked for the first time is encoded."""
 
     def __init__(self, tokenizer_json: str) -> None:
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._pieces = self._tokenizer.model.tokenize
         self._letters = _byte_letters()
         self._bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
+        self._held = Held(self._ids)
 
-    def __missing__(self, word: bytes) -> bytes:
-        if word[-1] in b".," and len(word) > 1 and (word[-2:-1].isalpha() or word[:-1].decode()[-1].isalpha()):
-            found = self[word[:-1]] + self[word[-1:]]  # no token holds letters and punctuation
-        else:
-            found = b"".join([self._bytes[i] for i in self._encode(word)])
-        self[word] = found
-        return found
+    def _ids(self, word: bytes) -> bytes:
+        if word[-1] in b".," and len(word) > 1 and (word[-2:-1].isalpha() or _stays_letter(word[:-1].decode()[-1])):
+            return self._held[word[:-1]] + self._held[word[-1:]]  # no token holds letters and punctuation
+        return b"".join([self._bytes[i] for i in self._encode(word)])
 
     def _encode(self, word: bytes) -> list[int]:
         if word.isalpha():
@@ -50,12 +52,10 @@ class WordIds(dict):
 
     def of_text(self, text: str) -> bytes:
         """The ids of ``text`` as bytes, four for each id."""
-        if len(self) > HELD_WORDS:
-            self.clear()
         data = text.encode()
         if b"<" not in data:  # else it may spell a special token, which is matched as it stands
             data = data.lower()
-        return b"".join([self[w] for w in data.split()])
+        return b"".join([self._held[w] for w in data.split()])
 
 
 @lru_cache(maxsize=1)

@@ -1,7 +1,7 @@
 """Words of whole texts as numpy arrays: boundaries, hashes and windows of hashes.
 
 A word is a run of bytes other than the ASCII white space ``\\x20 \\x09-\\x0D``. Texts are
-handled in chunks of a few megabytes, so memory does not follow the size of an Arrow batch.
+handled in chunks of half a megabyte, so memory does not follow the size of an Arrow batch.
 All hashes are 64 bits wide and depend on the words alone, never on their place.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 #: Memory for the words that a task holds with their results, and what an entry takes beside its bytes.
 HELD_BYTES, HELD_OVERHEAD = 96 << 20, 170
 _SPACE = np.zeros(256, bool)

@@ -49,6 +49,17 @@ def test_word_ids_equal_the_tokenizer():
         assert ids.of_text(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_ids_of_random_words_equal_the_tokenizer():
+    """Letters that change in lower case or are taken apart, before punctuation."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        plain = file.read()
+    whole, ids, draw = Tokenizer.from_str(plain), WordIds(plain), random.Random(3)
+    letters = "abcé" + "İ\u09dfßŉǰΣσǅﬁªºЀҐ가각한字עאَा" + "\u0301\u0307\u09bc" + ".,'!1²<"
+    texts = ["BİLGİ.", "\u09df.", "\u09df,"] + ["".join(draw.choices(letters, k=draw.randint(1, 6))) + draw.choice(".,") for _ in range(8_000)]
+    for text, encoded in zip(texts, whole.encode_batch(texts, add_special_tokens=False)):
+        assert ids.of_text(text) == np.array(encoded.ids, "<u4").tobytes(), text
+
+
 def test_nearest_codes_equal_brute_force(spark):
     draw = random.Random(4)
     rows = [(i, draw.getrandbits(63) if i % 3 else 5) for i in range(60)] + [(None, 1), (99, None)]

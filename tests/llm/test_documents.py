@@ -130,6 +130,17 @@ def test_benchmark_items_equal_brute_force(spark):
         {None, *range(len(held))} - {d for d, _ in want}
 
 
+def test_windows_meet_only_items_that_share_a_shingle(spark, monkeypatch):
+    """Made-up items of equal length, of which the documents hold two."""
+    draw, pairs, meet = random.Random(6), [], decontamination._meetings
+    item = lambda i: " ".join([f"i{i}w{j}" for j in range(20)])
+    items = spark.createDataFrame([(i, item(i)) for i in range(300)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{draw.random()} {item(i % 2)} and {draw.random()}") for i in range(50)], "doc_id long, text string")
+    monkeypatch.setattr(decontamination, "_meetings", lambda *tables: pairs.append(meet(*tables)) or pairs[0])
+    assert decontamination.find_items(docs, items).count() == 50
+    assert max(r["count"] for r in pairs[0].groupBy("window").count().collect()) == 1
+
+
 def test_shards_are_even_and_keep_groups_together(docs, texts):
     hot = docs.union(docs.sparkSession.range(100, 160).selectExpr("id", "'hot'", "'other'"))
     rows = sharding.shard_documents(hot, shards=7).collect()
