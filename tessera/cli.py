@@ -7,6 +7,7 @@ Jobs:
     trade-merge         fetch payloads -> keyed trade store (first fetch wins)
     trade-stream-ingest fetch payloads as a stream -> deduplicated store (+ quarantine)
     trade-relay         live messages as a stream -> keyed records (+ quarantine)
+    store-compact       the trade store at --output: small files of each day -> few
     minute-bars         live messages as a stream -> one-minute bars
     spam-filter         mail lines as a stream, with the model at --model -> predictions (+ quarantine)
     anomaly-detector    card observations -> fitted parameters and best threshold
@@ -34,16 +35,6 @@ def _write(df, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def _await_all(queries) -> None:
-    """Wait until all streams have ended; if one fails, stop the others and report it at once."""
-    try:
-        while any([not q.awaitTermination(1) for q in queries]):
-            pass
-    finally:
-        for q in queries:
-            q.stop()
-
-
 def _trade_ingest(spark, a):
     from tessera.plans.fetch_trades import ingest_fetches
     ingest_fetches(spark, read_table(spark, a.input, "trade_fetches"), a.output)
@@ -66,11 +57,18 @@ def _trade_relay(spark, a):
     from tessera.sources.streams import stream_table
     from tessera.streaming import relay
     options = json.loads(a.sink_options) if a.sink_options else {}
-    queries = relay.start_relay(spark, stream_table(spark, a.input, "trade_messages"),
-                                f"{a.output}/relay", f"{a.output}/_checkpoint",
-                                sink_format=a.sink_format, sink_options=options,
-                                quarantine=f"{a.output}/quarantine", available_now=a.once)
-    _await_all(queries)
+    to_kafka = a.sink_format == "kafka"
+    relay.start_relay(spark, stream_table(spark, a.input, "trade_messages"), None if to_kafka else f"{a.output}/relay",
+                      f"{a.output}/_checkpoint", sink_format=a.sink_format, sink_options=options,
+                      quarantine=f"{a.output}/quarantine" if to_kafka else None, available_now=a.once).awaitTermination()
+
+
+def _store_compact(spark, a):
+    from tessera.functions.trades import STORE_KEY, STORE_SCHEMA
+    from tessera.sources import snapshots
+    changed = snapshots.compact(spark, a.output, STORE_SCHEMA, STORE_KEY)
+    print(f"{changed} days merged; files that may be deleted once no older reader is left:")
+    print(*snapshots.replaced_files(spark, a.output), sep="\n")
 
 
 def _minute_bars(spark, a):
@@ -147,6 +145,7 @@ JOBS = {
     "trade-merge": _trade_merge,
     "trade-stream-ingest": _trade_stream_ingest,
     "trade-relay": _trade_relay,
+    "store-compact": _store_compact,
     "minute-bars": _minute_bars,
     "spam-filter": _spam_filter,
     "anomaly-detector": _anomaly,

@@ -1,8 +1,11 @@
-"""Strict tests of JSON text: the whole text must be one JSON value, in double quotes throughout."""
+"""Strict tests of JSON text: the whole text must be one JSON value, in double quotes throughout.
+
+A field name may be repeated within an object, as JSON allows; its last value counts.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Spark's parsers stop after the first value; a second one put behind the text is only
@@ -12,8 +15,20 @@ _END = "end of text"
 STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
+def json_elements(array_text: str) -> Column:
+    """The elements of a JSON array, each on its own: one of another type spoils no other."""
+    _take_last_of_repeated_fields()
+    return F.from_json(array_text, "array<variant>", STRICT)
+
+
+def _take_last_of_repeated_fields() -> None:
+    """Spark refuses them in variants unless the session says otherwise."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is one JSON value; false for null."""
+    _take_last_of_repeated_fields()
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
     return F.coalesce(F.try_variant_get(both, "$[1]", "string") == _END, F.lit(False))
 

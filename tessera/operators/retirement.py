@@ -13,6 +13,7 @@ with ``aggregate`` over the plan's rate slice, exactly as written (interest
 first, then the cash flow). The minimum-saving search evaluates each candidate
 month count in O(1) from prefix products G and sums H of 1/G:
 capital after months [a, b) from c_a with flow s is G_b * (c_a / G_a + s * (H_b - H_a)).
+A month that loses everything leaves just its own cash flow, so both start afresh behind it.
 Fixed-rate plans use the closed form with a bisection, since capital then
 grows monotonically with the number of saving months.
 """
@@ -41,8 +42,9 @@ def series_arrays(returns: DataFrame) -> DataFrame:
     - ``rates``: the rate, null for a gap or a null rate; ``present``: a return row exists;
     - ``next_gap``: the first idx at or after this one without a rate (``max_idx + 1`` if none);
     - ``last_present``: the last idx at or before this one with a return row;
-    - ``g``, ``h`` (one longer): prefix products of ``1 + rate`` (a missing rate counts
-      as 0) with ``g[0] = 1``, and running sums of ``1 / g`` with ``h[0] = 0``.
+    - ``fresh``, ``g``, ``h`` (one longer): the idx behind the last total loss (a rate of -1)
+      before this one, 0 if there was none; prefix products of ``1 + rate`` from there on (a
+      missing rate counts as 0) with ``g[0] = 1``; and running sums of ``1 / g`` with ``h[0] = 0``.
 
     The grid is one row per index and month, so every step is bounded by the months of
     history of one index; the arrays are assembled per index in month order.
@@ -63,14 +65,17 @@ def series_arrays(returns: DataFrame) -> DataFrame:
     # "From here to the end" as a growing frame in reverse order (linear, not quadratic).
     onward = Window.partitionBy("index_code").orderBy(F.desc("idx")).rowsBetween(
         Window.unboundedPreceding, 0)
-    factor = F.lit(1.0) + F.coalesce(F.col("rate"), F.lit(0.0))
+    lost = F.coalesce(F.col("rate") == -1, F.lit(False))
+    factor = F.when(lost, 1.0).otherwise(F.lit(1.0) + F.coalesce(F.col("rate"), F.lit(0.0)))
+    since_loss = Window.partitionBy("index_code", "fresh").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
     scanned = (cells
                .withColumn("next_gap", F.coalesce(F.min(F.when(F.col("rate").isNull(), F.col("idx")))
                                                   .over(onward), F.col("max_idx") + 1))
                .withColumn("last_present", F.max(F.when(F.col("present"), F.col("idx"))).over(upto))
-               .withColumn("g", F.product(factor).over(upto)))
-    scanned = scanned.withColumn("h", F.sum(F.try_divide(F.lit(1.0), F.col("g"))).over(upto))
-    cell = F.struct("idx", "rate", "present", "next_gap", "last_present", "g", "h")
+               .withColumn("fresh", F.coalesce(F.max(F.when(lost, F.col("idx") + 1)).over(upto), F.lit(0)))
+               .withColumn("g", F.product(factor).over(since_loss)))
+    scanned = scanned.withColumn("h", F.sum(F.lit(1.0) / F.col("g")).over(upto))
+    cell = F.struct("idx", "rate", "present", "next_gap", "last_present", "fresh", "g", "h")
     packed = scanned.groupBy("index_code", "base", "max_idx").agg(
         F.sort_array(F.collect_list(cell)).alias("c"))
 
@@ -82,10 +87,23 @@ def series_arrays(returns: DataFrame) -> DataFrame:
         field("rate").alias("rates"), field("present").alias("present"),
         field("next_gap").cast("array<int>").alias("next_gap"),
         field("last_present").cast("array<int>").alias("last_present"),
+        F.concat(F.array(F.lit(0)), field("fresh")).cast("array<int>").alias("fresh"),
         F.concat(F.array(F.lit(1.0)), field("g")).alias("g"),
         F.concat(F.array(F.lit(0.0)), field("h")).alias("h"))
 
 
+def _final_capital(start: Column, retired: Column, end: Column) -> Column:
+    """Capital of an index plan that saves in the months from ``start`` on, retires at ``retired`` and stops
+    at ``end``, in constant time from the prefix arrays."""
+    at = lambda arr, pos: F.get(F.col(arr), pos)
+    saved, spent = (F.col("net_income") - F.col("expenses")).cast("double"), F.col("expenses").cast("double")
+    fresh = at("fresh", end)
+    capital = F.when(fresh <= start, F.col("initial_capital")).when(fresh <= retired, saved).otherwise(-spent)
+    start, turn = F.greatest(start, fresh), F.greatest(retired, fresh)
+    return at("g", end) * (capital / at("g", start) + saved * (at("h", turn) - at("h", start))
+                           - spent * (at("h", end) - at("h", turn)))
+
+
 def _at(arr: str, pos: Column) -> Column:
     """0-based array element, null outside the array."""
     return F.when((pos >= 0) & (pos < F.size(arr)), F.try_element_at(F.col(arr), pos + 1))
@@ -293,30 +311,19 @@ def _index_search() -> Column:
     t = F.lit(12) * F.col("years_retired")
     a = F.col("start") + F.col("month_offset")
     top = F.least(F.lit(MAX_SEARCH_MONTHS), F.col("avail") - t)
-    flow = (F.col("net_income") - F.col("expenses")).cast("double")
-    e = F.col("expenses").cast("double")
-
-    def el(arr, pos):
-        return F.element_at(F.col(arr), pos + 1)
-
-    def final(m):
-        bracket = (F.col("initial_capital") / el("g", a)
-                   + flow * (el("h", a + m) - el("h", a))
-                   - e * (el("h", a + m + t) - el("h", a + m)))
-        return el("g", a + m + t) * bracket
-
     candidates = F.when(top >= 0, F.sequence(F.lit(0), top)).otherwise(F.array().cast("array<int>"))
-    return F.array_position(F.transform(candidates, lambda m: positive(final(m))), True)
+    return F.array_position(F.transform(candidates, lambda m: positive(_final_capital(a, a + m, a + m + t))), True)
 
 
 def min_saving_months(geo: DataFrame, arrays: DataFrame) -> DataFrame:
     """First number of saving months that leaves strictly positive capital at the end."""
-    geo = with_series(geo, arrays, ["g", "h"])
+    geo = with_series(geo, arrays, ["fresh", "g", "h"])
     t = F.lit(12) * F.col("years_retired")
     losing = F.col("net_income") <= F.col("expenses")
     found = (F.when(losing, F.lit(None)).when(F.col("kind") == "fixed", _fixed_search())
              .when(F.col("kind") == "index", _index_search()))
-    searched = evaluate_once(geo.withColumn("found", found))
+    searched = evaluate_once(geo.select("plan_id", "net_income", "expenses", "years_retired", "month_offset", "kind", "avail",
+                                        "last", found.alias("found")))
     fixed_m = F.col("found")
     index_m = F.when(F.col("found") > 0, F.col("found") - 1)
     m_err = F.col("avail") - t + 1
@@ -346,8 +353,8 @@ def capital_path(geo: DataFrame, arrays: DataFrame) -> DataFrame:
 
     The recurrence ``c = c * (1 + r) + flow`` is linear, so with running products
     G of ``1 + r`` the capital after month k is ``G_k * (c_0 + sum of flow_j / G_j)``
-    over the months so far. Both sums run in a window per plan, bounded by that
-    plan's months.
+    over the months so far. After a month that loses everything, which leaves its own flow,
+    products and sums start afresh. Both run in windows bounded by a plan's months.
     """
     s = F.lit(12) * F.col("years_saving")
     t = F.lit(12) * F.col("years_retired")
@@ -359,12 +366,17 @@ def capital_path(geo: DataFrame, arrays: DataFrame) -> DataFrame:
     flow = F.when(F.col("month_no") < F.col("s"), F.col("net_income") - F.col("expenses")) \
         .otherwise(-F.col("expenses")).cast("double")
     upto = Window.partitionBy("plan_id").orderBy("month_no").rowsBetween(Window.unboundedPreceding, 0)
-    grown = months.withColumn("flow", flow).withColumn("g", F.product(F.lit(1.0) + F.col("rate")).over(upto))
-    path = grown.withColumn("acc", F.sum(F.try_divide(F.col("flow"), F.col("g"))).over(upto))
+    lost = F.col("rate") == -1
+    since_loss = Window.partitionBy("plan_id", "loss").orderBy("month_no").rowsBetween(Window.unboundedPreceding, 0)
+    grown = months.withColumn("flow", flow) \
+        .withColumn("loss", F.coalesce(F.max(F.when(lost, F.col("month_no"))).over(upto), F.lit(-1))) \
+        .withColumn("g", F.product(F.when(lost, 1.0).otherwise(F.lit(1.0) + F.col("rate"))).over(since_loss))
+    path = grown.withColumn("acc", F.sum(F.col("flow") / F.col("g")).over(since_loss)
+                            + F.when(F.col("loss") < 0, F.col("initial_capital")).otherwise(0))
     return path.select(
         "plan_id", F.col("month_no").cast("int").alias("month_no"),
         F.when(F.col("month_no") < F.col("s"), "saving").otherwise("retired").alias("phase"),
-        "rate", (F.col("g") * (F.col("initial_capital") + F.col("acc"))).alias("capital"))
+        "rate", (F.col("g") * F.col("acc")).alias("capital"))
 
 
 def history_backtest(plans: DataFrame, arrays: DataFrame) -> DataFrame:
@@ -378,26 +390,19 @@ def history_backtest(plans: DataFrame, arrays: DataFrame) -> DataFrame:
     s = F.lit(12) * F.col("years_saving")
     n = s + F.lit(12) * F.col("years_retired")
     plan = ["plan_id", "base", "initial_capital", "net_income", "expenses", "s", "n", "rates", "starts"]
-    series = arrays.select("index_code", "base", "max_idx", "rates", "next_gap", "g", "h")
+    series = arrays.select("index_code", "base", "max_idx", "rates", "next_gap", "fresh", "g", "h")
     lives = join_small(plans.where(F.col("index_code").isNotNull()), series, "index_code", "left") \
         .withColumn("s", s).withColumn("n", n)
     top = F.col("max_idx") + 1 - F.col("n")
     starts = F.when(top >= 0, F.filter(F.sequence(F.lit(0), top), lambda a: F.get("next_gap", a) - a >= F.col("n")))
     lives = evaluate_once(lives.withColumn("starts", F.coalesce(starts, F.array().cast("array<int>")))
-                          .select(*plan, "g", "h"))
+                          .select(*plan, "fresh", "g", "h"))
 
     def projected(a: Column) -> Column:
         saved = _fold(F.slice("rates", a + 1, F.col("s")), F.col("initial_capital"), F.col("net_income"), F.col("expenses"))
         return _fold(F.slice("rates", a + F.col("s") + 1, F.col("n") - F.col("s")), saved, F.lit(0), F.col("expenses"))
 
-    def final(a: Column) -> Column:
-        retired, end = a + F.col("s"), a + F.col("n")
-        flows = (F.col("net_income") - F.col("expenses")) * (F.get("h", retired) - F.get("h", a)) \
-            - F.col("expenses") * (F.get("h", end) - F.get("h", retired))
-        # A month that loses everything leaves no growth to divide by.
-        return F.when(F.get("g", end) != 0, F.get("g", end) * (F.col("initial_capital") / F.get("g", a) + flows)) \
-            .otherwise(projected(a))
-
+    final = lambda a: _final_capital(a, a + F.col("s"), a + F.col("n"))
     tried = evaluate_once(lives.withColumn("finals", F.transform("starts", final)).select(*plan, "finals"))
     lowest = F.array_min("finals")
     tried = evaluate_once(tried.withColumn("limit", lowest + 0.01 + F.abs(lowest) * 1e-9))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.fetches import element_fields, elements_of
+from tessera.functions.json_text import json_elements
+from tessera.operators.fetches import element_fields
 
 EQUITY_TSV_SCHEMA = "month_id string, level double, annual_dividend double"
 INFLATION_TSV_SCHEMA = "month_id string, cpi double"
@@ -66,5 +67,5 @@ def json_array_scan(spark: SparkSession, path: str) -> DataFrame:
     whole = spark.read.text(path, wholetext=True)
     keep = [c for c in whole.columns if c != "value"]
     return (whole.select(*keep, F.col("_metadata.file_path").alias("file"),
-                         F.posexplode(elements_of("value")).alias("pos", "e"))
+                         F.posexplode(json_elements("value")).alias("pos", "e"))
             .select(*keep, "file", "pos", *element_fields("e")))

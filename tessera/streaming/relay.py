@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.trades import fits_int32, int32_key, trade_json
 from tessera.operators import messages
 from tessera.session import use_utc
+from tessera.sources.store import append_new_keys
 from tessera.sources.streams import stream_table
 
 RECORD_COLUMNS = ["msg_offset", "topic", "key", "value"]
@@ -45,35 +46,39 @@ def start_relay(spark: SparkSession, stream: DataFrame, output: str | None, chec
                 sink_format: str = "parquet", sink_options: dict | None = None,
                 quarantine: str | None = None, available_now: bool = False,
                 topic: str = messages.TRANSACTIONS_TOPIC):
-    """Start the relay over a stream of raw messages; returns its streaming queries.
-
-    With a file format, one query parses each message once and writes records and
-    quarantine rows to one exactly-once file sink at ``output``, partitioned by
-    ``outcome``. With ``kafka``, records (``key``, ``value``, ``topic``) go to Kafka
-    with the ``kafka.*`` options and quarantine rows to Parquet at ``quarantine``.
+    """Start the relay over a stream of raw messages; returns its streaming query, which parses each
+    message once.
+
+    With a file format and no ``quarantine``, records and quarantine rows go to one exactly-once file sink
+    at ``output``, partitioned by ``outcome``. With a ``quarantine`` folder, which ``kafka`` needs, each
+    micro-batch is parsed, held, and sent to two sinks: records (``key``, ``value``, ``topic``) to the given
+    format, and messages set aside to Parquet. A micro-batch repeated after a failure may publish its
+    records again, which their keys tell; it sets nothing aside twice.
     """
     use_utc(spark)
-    rows = relay_rows(stream, topic)
-
-    def start(df: DataFrame, fmt: str, path: str | None, options: dict, name: str,
-              partition: str | None = None):
-        w = df.writeStream.format(fmt).options(**options).option(
-            "checkpointLocation", f"{checkpoint}/{name}")
-        if path is not None:
-            w = w.option("path", path)
-        if partition:
-            w = w.partitionBy(partition)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-        return w.start()
-
-    if sink_format != "kafka":
-        return (start(rows, sink_format, output, dict(sink_options or {}), "relay", "outcome"),)
-    if quarantine is None:
+    rows, options = relay_rows(stream, topic), dict(sink_options or {})
+    if output is not None:
+        options["path"] = output
+    if sink_format == "kafka" and quarantine is None:
         raise ValueError("a quarantine location is needed when records go to kafka")
-    records = rows.where(F.col("outcome") == RECORD).select("key", "value", "topic")
-    rejected = rows.where(F.col("outcome") == QUARANTINE).select("msg_offset", "reason")
-    return (start(records, "kafka", None, dict(sink_options or {}), "records"),
-            start(rejected, "parquet", quarantine, {}, "quarantine"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            records = batch.where(F.col("outcome") == RECORD).select("key", "value", "topic")
+            records.write.format(sink_format).mode("append").options(**options).save()
+            set_aside = batch.where(F.col("outcome") == QUARANTINE).select("msg_offset", "reason")
+            append_new_keys(set_aside, quarantine, ["msg_offset"])
+        finally:
+            batch.unpersist()
+
+    if quarantine is None:
+        writer = rows.writeStream.format(sink_format).options(**options).partitionBy("outcome")
+    else:
+        writer = rows.writeStream.foreachBatch(publish)
+    writer = writer.option("checkpointLocation", f"{checkpoint}/relay")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def relayed_records(spark: SparkSession, output: str, sink_format: str = "parquet") -> DataFrame:
@@ -92,6 +97,5 @@ def run_relay(spark: SparkSession, base: str, output: str, checkpoint: str,
               sink_format: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Relay every message available now under ``base`` and return the published records."""
     stream = stream_table(spark, base, "trade_messages", max_files_per_trigger)
-    for query in start_relay(spark, stream, output, checkpoint, sink_format, available_now=True):
-        query.awaitTermination()
+    start_relay(spark, stream, output, checkpoint, sink_format, available_now=True).awaitTermination()
     return relayed_records(spark, output, sink_format)

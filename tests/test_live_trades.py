@@ -129,3 +129,12 @@ def test_bodies_must_be_strict_json_of_the_declared_types(spark):
     parsed = {r.msg_offset: r for r in messages.parse_messages(df).collect()}
     assert set(parsed) == {1, 4, 5, 6}
     assert (parsed[1].timestamp, parsed[1].amount_str, parsed[5].timestamp, parsed[4].price) == ("1700000000", None, None, None)
+
+
+def test_repeated_field_names_reject_no_message(spark):
+    from tessera.operators import messages
+    # Made-up message body: the last value of a repeated name counts.
+    body = '{"id": 5, "x": 1, "x": 2, "timestamp": "1", "timestamp": "1700000000", "price": 7, "price": 8, "amount": 1.0, "type": 0}'
+    df = spark.createDataFrame([(1, "live_trades_p", "trade", body)], "msg_offset bigint, channel string, event string, body string")
+    assert messages.reject_messages(df).count() == 0
+    assert [(r.price, r.timestamp.timestamp()) for r in messages.normalize_messages(df).collect()] == [(8.0, 1700000000)]

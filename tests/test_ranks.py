@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tessera.operators import ranks
 from tessera.operators.ranks import exact_quantiles, rank_sum_auc
 
 
@@ -41,3 +42,10 @@ def test_rank_sum_auc_with_ties(spark, seed):
     df = spark.createDataFrame(rows, "score double, label int")
     got = rank_sum_auc(df, "score", "label").collect()[0].auc_roc
     assert got == pytest.approx(_brute_auc(rows), rel=1e-12)
+
+
+def test_quantiles_order_only_the_ranges_that_hold_them(spark):
+    values = spark.range(10_000).selectExpr("double(id * 7 % 10007) AS v", "1L AS _c")
+    ranged = ranks._ranged(values, "v", [], ranges=50)
+    assert ranks.wanted_ranges(ranged, [0.0, 0.25, 0.5], []).count() == 3
+    assert exact_quantiles(values, "v", [0.0, 1.0]).first()[0] == 0.0

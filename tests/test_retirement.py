@@ -30,7 +30,7 @@ PLAN_COLUMNS = (
 
 
 EMPTY_SERIES = ("index_code string, base int, max_idx int, rates array<double>, present array<boolean>, "
-                "next_gap array<int>, last_present array<int>, g array<double>, h array<double>")
+                "next_gap array<int>, last_present array<int>, fresh array<int>, g array<double>, h array<double>")
 
 
 def _fixed_plans(spark, rows):
@@ -218,3 +218,23 @@ def test_the_rates_of_both_phases_follow_each_other(spark):
     rates = [0.01] * 12 + [0.03] * 12
     got = _backtest(spark, rates, (1, "I", None, None, None, 1, 1, 3000, 2000, 10000.0, 0))
     assert got.starts == 1 and got.worst_capital == pytest.approx(_fold_final(rates, 10000.0, 1000, 2000, 12, 12))
+
+
+def test_plans_go_on_after_months_that_lose_everything(spark):
+    """Made-up returns with three total losses, also in a row and at the start."""
+    rates = [-1.0, 0.02, 0.01, -1.0, -1.0] + [0.02, -0.3, 0.01] * 14 + [-1.0] + [0.05] * 9
+    returns = spark.createDataFrame([("I", f"{2000 + i // 12}.{i % 12 + 1:02d}", i, r) for i, r in enumerate(rates)],
+                                    "index_code string, month_id string, idx int, rate double")
+    plans = [(i, "I", None, f"2000.{i % 9 + 1:02d}", None, i % 3, 1, 3000, 2990 - 70 * i, 500.0 * i, i % 4) for i in range(40)]
+    arrays = rt.series_arrays(returns)
+    geo = rt.plan_geometry(spark.createDataFrame(plans, PLAN_COLUMNS), arrays)
+    found = {r.plan_id: r.months_saving for r in rt.min_saving_months(geo, arrays).collect()}
+    path = {(r.plan_id, r.month_no): r.capital for r in rt.capital_path(geo, arrays).collect()}
+    for i, _, _, _, _, years, _, income, expenses, capital, offset in plans:
+        series = rates[i % 9 + offset:]
+        lasts = [m for m in range(len(series) - 11) if _fold_final(series, capital, income - expenses, expenses, m, 12) > 0]
+        assert found[i] == (lasts[0] if lasts else None)
+        for month in range(12 * years + 12):
+            capital = capital * (1 + series[month]) + (income if month < 12 * years else 0) - expenses
+            assert path[i, month] == pytest.approx(capital, rel=1e-9, abs=1e-6)
+    assert len(set(found.values())) > 3

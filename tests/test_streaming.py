@@ -3,12 +3,15 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tessera.functions.trades import STORE_COLUMNS
 from tessera.operators import fetches as fx
 from tessera.operators import messages
 from tessera.plans import mail
+from tessera.sources.streams import stream_table
 from tessera.streaming import bars, ingest, relay, spam_filter
 
 
@@ -52,6 +55,22 @@ def test_relay_equals_batch_and_restart_adds_nothing(spark, odd_dir):
         messages.normalize_messages(table).where("tid > 2147483647 OR tid < -2147483648").count()
 
 
+def test_records_and_quarantine_go_to_two_sinks(spark, odd_dir, monkeypatch):
+    root = tempfile.mkdtemp(prefix="sinks-")
+    table = spark.read.parquet(f"{odd_dir}/trade_messages.parquet")
+    go = lambda: relay.start_relay(spark, stream_table(spark, odd_dir, "trade_messages"), f"{root}/out", f"{root}/ck", "json",
+                                   quarantine=f"{root}/aside", available_now=True).awaitTermination()
+    with monkeypatch.context() as patch:  # the first attempt fails between the sinks
+        patch.setattr(relay, "append_new_keys", lambda *args: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            go()
+    go()
+    want = messages.keyed_records(messages.normalize_messages(table)).select("value")
+    assert _same(spark.read.schema("value string").json(f"{root}/out").distinct(), want.distinct())
+    assert spark.read.parquet(f"{root}/aside").count() == messages.reject_messages(table).count() + \
+        messages.normalize_messages(table).where("tid > 2147483647 OR tid < -2147483648").count()
+
+
 def test_stream_ingest_equals_first_copies_and_restart_adds_nothing(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="ingest-")
     first, second, table = _land_in_two_parts(spark, f"{odd_dir}/trade_fetches.parquet",
