@@ -12,11 +12,12 @@ than a rare one.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.working import saved
+from tessera.llm.working import saved, shuffle_width
 from tessera.sources.tables import read_table
 
 NEIGHBOURS = 10
@@ -41,8 +42,9 @@ def _segments(code: Column) -> Column:
 
 
 def _flips(radius: int) -> Column:
-    """All segment values with ``radius`` bits set."""
-    return F.filter(F.sequence(F.lit(0), F.lit((1 << SEGMENT_BITS) - 1)), lambda value: F.bit_count(value) == radius)
+    """All segment values with ``radius`` bits set, as a constant."""
+    values = [str(sum(1 << i for i in bits)) for bits in combinations(range(SEGMENT_BITS), radius)]
+    return F.split(F.lit(",".join(values)), ",").cast("array<int>")  # folded into one value
 
 
 def nearest_codes(codes: DataFrame, searches: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -67,7 +69,7 @@ def nearest_codes(codes: DataFrame, searches: DataFrame, neighbours: int = NEIGH
     for radius in range(SEGMENT_BITS + 1):
         if going.isEmpty():
             break
-        probes = going.select("search", "bound", F.inline(_segments(F.col("search")))) \
+        probes = going.repartition(shuffle_width(codes)).select("search", "bound", F.inline(_segments(F.col("search")))) \
             .select("search", "bound", "segment", "value", F.explode(_flips(radius)).alias("flip")) \
             .select("search", "bound", F.col("segment").alias("_segment"), F.col("value").bitwiseXOR(F.col("flip")).alias("_value"))
         distance = F.bit_count(F.col("search").bitwiseXOR(F.col("code")))

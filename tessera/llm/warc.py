@@ -10,7 +10,11 @@ go through the output committer to any file system. Records are parsed by their
 
 from __future__ import annotations
 
+import gzip
+import io
+import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +28,8 @@ from tessera.sources.tables import read_table
 LEAST_REVISIT_BYTES = 100
 #: Pages in one archive file at most; a file is read by one task.
 RECORDS_PER_FILE = 5_000
+#: Most bytes of a header line, and of the records that a task hands on at once, if they are several.
+LINE_BYTES, BATCH_BYTES = 1 << 16, 4 << 20
 _END = "\r\n"
 RECORD_SCHEMA = ("record_id string, record_type string, concurrent_to string, refers_to string, target_uri string, "
                  "payload_digest string, payload_bytes long, payload binary, fields map<string,string>")
@@ -86,46 +92,70 @@ def _fields(lines: bytes) -> dict[str, str]:
             (line.partition(":") for line in lines.decode("utf-8", "replace").split(_END)) if found}
 
 
-def parse_records(data: bytes) -> Iterator[tuple]:
-    """The records of one uncompressed archive, in the order of ``RECORD_SCHEMA``. A payload is the block
-    without the HTTP header; a revisit's digest and length are those of the payload that it refers to."""
-    at = data.find(b"WARC/")
-    while at >= 0:
-        split = data.find(b"\r\n\r\n", at)
-        if split < 0:
-            return
-        fields = _fields(data[at:split])
-        end = split + 4 + int(fields.get("content-length", 0))
-        block = data[split + 4:end]
-        size = None
-        if "msgtype=response" in fields.get("content-type", ""):
-            head, _, block = block.partition(b"\r\n\r\n")
-            size = int(_fields(head).get("content-length", len(block)))
-        if fields.get("warc-type") != "revisit":
-            size = len(block)
-        yield (fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-concurrent-to"),
-               fields.get("warc-refers-to"), fields.get("warc-target-uri"),
-               fields.get("warc-payload-digest", "").removeprefix("sha256:") or None, size, block, fields)
-        at = data.find(b"WARC/", end)
+def _damaged(reason: str, fields: dict[str, str]) -> tuple:
+    return fields.get("warc-record-id"), "damaged", None, None, fields.get("warc-target-uri"), None, None, None, {**fields, "error": reason}
+
+
+def _record_row(fields: dict[str, str], block: bytes) -> tuple:
+    size = None
+    if "msgtype=response" in fields.get("content-type", ""):
+        head, _, block = block.partition(b"\r\n\r\n")
+        length = _fields(head).get("content-length", "")
+        size = int(length) if length.isdecimal() else len(block)
+    if fields.get("warc-type") != "revisit":
+        size = len(block)
+    return (fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-concurrent-to"),
+            fields.get("warc-refers-to"), fields.get("warc-target-uri"),
+            fields.get("warc-payload-digest", "").removeprefix("sha256:") or None, size, block, fields)
+
+
+def parse_records(archive: BinaryIO) -> Iterator[tuple]:
+    """The records of an uncompressed archive, in the order of ``RECORD_SCHEMA``, read one by one. A payload
+    is the block without the HTTP header; a revisit's digest and length are those of the payload that it
+    refers to.
+
+    A record without a usable length, or cut off, gives a row of type ``damaged`` with the reason in its
+    field ``error``; reading goes on at the next line that begins a record, if the file can still be read."""
+    fields: dict[str, str] = {}
+    try:
+        while line := archive.readline(LINE_BYTES):
+            if not line.startswith(b"WARC/"):
+                continue
+            lines = []
+            while (line := archive.readline(LINE_BYTES)).strip():
+                lines.append(line)
+            fields = _fields(b"".join(lines))
+            length = fields.get("content-length", "")
+            if not length.isdecimal() or len(length) > 18:
+                yield _damaged("no usable length", fields)
+                continue
+            block = archive.read(int(length))
+            yield _record_row(fields, block) if len(block) == int(length) else _damaged("cut off", fields)
+            fields = {}
+    except (EOFError, OSError, zlib.error) as error:
+        yield _damaged(f"unreadable: {error}", fields)
 
 
 def read_archives(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """One row per record of all archives in ``path`` whose file names match ``pattern`` (``RECORD_SCHEMA``).
-    Archives may be compressed with gzip; names that begin with a dot or an underscore are left out."""
+    Archives may be compressed with gzip; names that begin with a dot or an underscore are left out. An
+    archive is decompressed as it is read, so a task holds its file and a few megabytes of records. What
+    can't be read is reported by rows of type ``damaged``, see ``parse_records``."""
     names = [part.split()[0] for part in RECORD_SCHEMA.replace("map<string,string>", "map").split(", ")]
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import gzip
-
         for batch in batches:
             for content in batch["content"]:
-                data = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else bytes(content)
-                rows = []
-                for row in parse_records(data):
+                archive = io.BytesIO(content)
+                if content[:2] == b"\x1f\x8b":
+                    archive = io.BufferedReader(gzip.GzipFile(fileobj=archive), LINE_BYTES)
+                rows, size = [], 0
+                for row in parse_records(archive):
                     rows.append(row)
-                    if len(rows) == 1_000:
+                    size += len(row[7] or b"") + 1_000
+                    if size > BATCH_BYTES:
                         yield pd.DataFrame(rows, columns=names)
-                        rows = []
+                        rows, size = [], 0
                 yield pd.DataFrame(rows, columns=names)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)

@@ -41,6 +41,27 @@ def test_archives_are_read_whatever_their_names(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path), "*.gz").count() == 2
 
 
+def test_damaged_archives_are_reported(spark, tmp_path, monkeypatch):
+    """Made-up records: one without a length, one cut off, and a damaged gzip file."""
+    monkeypatch.setattr(warc, "BATCH_BYTES", 10)
+    record = lambda name, length: b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: %s\r\nContent-Length: %s\r\n\r\nhi\r\n\r\n" % (name, length)
+    (tmp_path / "a.warc").write_bytes(record(b"1", b"2") + record(b"2", b"two") + record(b"3", b"2") + record(b"4", b"900"))
+    whole = gzip.compress(b"".join(record(b"%d" % i, b"2") for i in range(5, 2_000)))
+    (tmp_path / "b.warc.gz").write_bytes(whole[:len(whole) // 2])
+    (tmp_path / "c.warc").write_bytes(b"")
+    rows = warc.read_archives(spark, str(tmp_path)).collect()
+    assert {r.record_id: r.record_type for r in rows if r.record_id in "1 2 3 4 5".split()} == {
+        "1": "resource", "2": "damaged", "3": "resource", "4": "damaged", "5": "resource"}
+    assert [r.fields["error"][:10] for r in rows if r.record_type == "damaged"] in (
+        [["no usable ", "cut off", "unreadable"], ["unreadable", "no usable ", "cut off"]])
+    assert len(rows) > 500
+
+
+def test_no_pages(spark, tmp_path):
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
+    assert warc.assemble_captures(warc.read_archives(spark, str(tmp_path / "none"))).isEmpty()
+
+
 def test_word_ids_equal_the_tokenizer():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         plain = file.read()
