@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.working import free_prefix
 from tessera.sources.tables import read_table
 
 BUCKETS = 1 << 16
@@ -98,8 +99,9 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "t
             best[~lettered], score[~lettered] = UNDETERMINED, 0.0
             yield pd.DataFrame({"lang_pred": best, "score": score})
 
-    return docs.withColumn("_found", classify(F.col(text))).select(
-        *[F.col(c) for c in docs.columns if c not in ("lang_pred", "score")], "_found.lang_pred", "_found.score")
+    found = free_prefix(docs) + "found"
+    return docs.withColumn(found, classify(F.col(text))).select(
+        *[F.col(c) for c in docs.columns if c not in ("lang_pred", "score")], f"{found}.lang_pred", f"{found}.score")
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

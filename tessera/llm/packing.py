@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tokens import word_ids
-from tessera.llm.working import running_place, saved
+from tessera.llm.working import free_prefix, running_place, saved
 from tessera.sources.tables import read_table
 
 CAPACITY = 2048
@@ -143,13 +143,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     pieces = saved(pieces, "pieces")
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = pieces.sparkSession.createDataFrame(plan_sequences(histogram, capacity), PLAN_SCHEMA)
-    ranked = running_place(pieces, ["length"], ["doc_id", "piece", "ids_crc32"], "_rank")
-    steps = F.broadcast(plan.withColumnRenamed("length", "_length"))
-    nth = F.col("_rank") - F.col("rank_from")
-    return ranked.join(steps, (F.col("length") == F.col("_length")) & (F.col("_rank") >= F.col("rank_from"))
-                       & (F.col("_rank") < F.col("rank_to"))).select(
-        *pieces.columns, (F.col("first_sequence") + F.floor(nth / F.col("per_sequence"))).alias("sequence_id"),
-        (F.col("first_offset") + nth % F.col("per_sequence") * F.col("length")).alias("offset"))
+    p = free_prefix(pieces)
+    step = lambda name: F.col(p + name)
+    ranked = running_place(pieces, ["length"], ["doc_id", "piece", "ids_crc32"], f"{p}rank")
+    steps = F.broadcast(plan.toDF(*[p + name for name in plan.columns]))
+    nth = step("rank") - step("rank_from")
+    return ranked.join(steps, (F.col("length") == step("length")) & (step("rank") >= step("rank_from"))
+                       & (step("rank") < step("rank_to"))).select(
+        *[c for c in pieces.columns if c not in ("sequence_id", "offset")],
+        (step("first_sequence") + F.floor(nth / step("per_sequence"))).alias("sequence_id"),
+        (step("first_offset") + nth % step("per_sequence") * F.col("length")).alias("offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str | None = None, capacity: int = CAPACITY) -> DataFrame:

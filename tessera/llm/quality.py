@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.words import Words, chunks, split_tokens
+from tessera.llm.working import free_prefix
 from tessera.sources.tables import read_table
 
 BUCKET_BITS = 18
@@ -105,7 +106,7 @@ def sample_and_fit(rated: DataFrame, text: str = "text", grade: str = "grade", k
                    max_documents: int = TRAINING_DOCUMENTS) -> Grader:
     """Fit on a hash-chosen sample of about ``max_documents`` rated documents; only their token
     buckets come to the driver. Rows without a grade or text are left out. Without any rated
-    document every text gets the same probabilities."""
+    document every text gets the same probabilities. A document rated several times counts as often."""
     usable = rated.where(F.col(grade).isNotNull() & F.col(text).isNotNull())
     share = min(1.0, max_documents / max(1, usable.select(key).count()))
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("quality")), F.lit(1_000_000))
@@ -137,8 +138,9 @@ def score(docs: DataFrame, model: Grader, text: str = "text") -> DataFrame:
             above = shared.value.above(sums)
             yield pd.DataFrame({"expected_grade": above.sum(axis=1), "top_probability": above[:, -1]})
 
-    return docs.withColumn("_graded", grade(F.col(text))).select(
-        *[F.col(c) for c in docs.columns if c not in ("expected_grade", "top_probability")], "_graded.*")
+    graded = free_prefix(docs) + "graded"
+    return docs.withColumn(graded, grade(F.col(text))).select(
+        *[F.col(c) for c in docs.columns if c not in ("expected_grade", "top_probability")], f"{graded}.*")
 
 
 def label_grade() -> Column:

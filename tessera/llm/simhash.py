@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.working import saved
+from tessera.llm.working import free_prefix, saved
 from tessera.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -130,10 +130,12 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     document of their group can be told from them.
     """
     found = near_duplicates(docs, doc_id, text, shingle_words)
+    p = free_prefix(docs)
+    first, rows = f"{p}first", f"{p}rows"
     firsts = saved(found.where(F.col(doc_id) == F.col("component_id"))
-                   .groupBy(F.col(doc_id).alias("_first")).agg(F.count("*").alias("_rows")), "kept-documents")
-    kept = docs.join(firsts, F.col(doc_id) == F.col("_first"))
-    once = kept.where("_rows = 1").union(kept.where("_rows > 1").dropDuplicates([doc_id]))
+                   .groupBy(F.col(doc_id).alias(first)).agg(F.count("*").alias(rows)), "kept-documents")
+    kept = docs.join(firsts, F.col(doc_id) == F.col(first))
+    once = kept.where(F.col(rows) == 1).union(kept.where(F.col(rows) > 1).dropDuplicates([doc_id]))
     return once.select(*docs.columns).union(docs.where(F.col(doc_id).isNull()))
 
 

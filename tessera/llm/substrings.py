@@ -34,8 +34,10 @@ SPAN_WORDS = 35
 ANCHOR_WORDS = 8
 #: Words of a reference shard; a route is never divided between shards.
 SHARD_WORDS = 40_000
-#: A route with more different segments is divided by whole windows.
+#: A route with more different segments, or more words than a shard, is divided by whole windows.
 CROWDED_SEGMENTS = 2_000
+#: Windows of one segment; a longer run with one route, as in a text that repeats itself, makes several.
+SEGMENT_WINDOWS = 2_000
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -66,7 +68,9 @@ def _segments(keys: pd.DataFrame, texts: list[str | None], span: int) -> Iterato
             continue
         runs = np.flatnonzero(new[at])
         start, windows = at[runs], np.diff(np.append(runs, len(at)))
-        place = np.arange(len(at)) - np.repeat(runs, windows)
+        place = (np.arange(len(at)) - np.repeat(runs, windows)) % SEGMENT_WINDOWS
+        runs = np.flatnonzero(place == 0)
+        start, windows = at[runs], np.diff(np.append(runs, len(at)))
         powers = np.multiply.accumulate(np.full(int(windows.max()), 0xC2B2AE3D27D4EB4F, np.uint64))
         rows = keys.iloc[first + doc[start]].reset_index(drop=True)
         rows["route"], rows["content"] = route[start].view(np.int64), np.add.reduceat(whole[at] * powers[place], runs).view(np.int64)
@@ -111,7 +115,8 @@ def repeated_spans(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
     met = saved(segments.drop("twice").join(again, "route"), "segments")
     reference = saved(met.groupBy("route", "content").agg(
         F.count("*").alias("times"), F.min(F.struct("k", "t", "at", "windows")).alias("seen")), "reference-segments")
-    crowded = reference.groupBy("route").count().where(F.col("count") > CROWDED_SEGMENTS).select("route", F.lit(True).alias("crowded"))
+    crowded = reference.groupBy("route").agg(F.count("*").alias("segments"), F.sum("seen.windows").alias("windows")) \
+        .where((F.col("segments") > CROWDED_SEGMENTS) | (F.col("windows") > SHARD_WORDS)).select("route", F.lit(True).alias("crowded"))
     wanted = reference.join(crowded, "route", "left").groupBy("seen.k", "seen.t").agg(F.collect_list(F.struct(
         "route", "content", "times", "seen.at", "seen.windows", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("wanted"))
 
@@ -166,12 +171,9 @@ def remove_repeats(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
     the first one too; windows are judged on the texts as given. What is left of a changed text is joined by
     single spaces; other texts keep their white space. A null text has no words and stays null. Repeated
     rows are repeats of each other. Other columns stay as they are."""
-    keyed = docs.withColumns({"k": F.xxhash64("doc_id", "text"), "t": F.xxhash64("text")}) if not {"k", "t"} & {*docs.columns} \
-        else None
-    if keyed is None:
-        packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
-        done = remove_repeats(packed, span)
-        return done.select(*[F.col("text") if c == "text" else F.col(f"_row.{c}") for c in docs.columns], "n_words", "n_removed")
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    keyed = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in others], F.lit(0)).alias("row"),
+                        F.xxhash64("doc_id", "text").alias("k"), F.xxhash64("text").alias("t"))
     spans = repeated_spans(keyed.select("k", "t", "text"), span)
 
     @F.pandas_udf("text string, n_words long, n_removed long")
@@ -190,9 +192,10 @@ def remove_repeats(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
                 rows.append((text, total, total - len(words)))
             yield pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    others = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
-    return keyed.join(spans, ["k", "t"], "left").withColumn("_kept", keep("text", "spans")) \
-        .select(*others, "_kept.*").select(*[c for c in docs.columns if c not in ("n_words", "n_removed")], "n_words", "n_removed")
+    kept = keyed.join(spans, ["k", "t"], "left").select("doc_id", "row", keep("text", "spans").alias("kept"))
+    own = {"doc_id": F.col("doc_id"), "text": F.col("kept.text")}
+    return kept.select(*[own.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns if c not in ("n_words", "n_removed")],
+                       "kept.n_words", "kept.n_removed")
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:

@@ -16,6 +16,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_prefix(*tables: DataFrame) -> str:
+    """Underscores that no column of the tables begins with, for the names of columns to be dropped again."""
+    prefix = "_"
+    while any(c.startswith(prefix) for t in tables for c in t.columns):
+        prefix += "_"
+    return prefix
+
+
 def shuffle_width(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -29,17 +37,19 @@ def running_place(df: DataFrame, keys: list[str], order: list[str], name: str,
     most rows is still numbered by many tasks. ``df`` is read twice and should be materialized.
     """
     amount = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
-    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(shuffle_width(df))).cast("int"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (dealt.groupBy(*keys, "_bucket").agg(F.sum(amount).alias("_total"))
-              .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_bucket").alias("_b"),
-                      F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start")))
-    same = F.col("_bucket") == F.col("_b")
+    p = free_prefix(df)
+    bucket, total, start, inside = f"{p}bucket", f"{p}total", f"{p}start", f"{p}inside"
+    dealt = df.withColumn(bucket, F.pmod(F.xxhash64(*order), F.lit(shuffle_width(df))).cast("int"))
+    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (dealt.groupBy(*keys, bucket).agg(F.sum(amount).alias(total))
+              .select(*[F.col(k).alias(f"{p}k{i}") for i, k in enumerate(keys)], F.col(bucket).alias(f"{p}b"),
+                      F.coalesce(F.sum(total).over(before), F.lit(0)).alias(start)))
+    same = F.col(bucket) == F.col(f"{p}b")
     for i, k in enumerate(keys):
-        same &= F.col(k).eqNullSafe(F.col(f"_k{i}"))
-    inside = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    return (dealt.withColumn("_inside", F.coalesce(F.sum(amount).over(inside), F.lit(0)))
+        same &= F.col(k).eqNullSafe(F.col(f"{p}k{i}"))
+    earlier = (Window.partitionBy(*keys, bucket).orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return (dealt.withColumn(inside, F.coalesce(F.sum(amount).over(earlier), F.lit(0)))
             .join(starts, same)
-            .withColumn(name, F.col("_start") + F.col("_inside"))
-            .drop("_bucket", "_b", "_start", "_inside", *[f"_k{i}" for i in range(len(keys))]))
+            .withColumn(name, F.col(start) + F.col(inside))
+            .drop(bucket, f"{p}b", start, inside, *[f"{p}k{i}" for i in range(len(keys))]))

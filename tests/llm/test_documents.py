@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm import decontamination, language, licenses, packing, quality, sharding, simhash, substrings
 from tessera.llm.automaton import SuffixAutomaton
@@ -244,3 +249,42 @@ def test_empty_tables(spark):
     assert sharding.shard_documents(none).isEmpty()
     assert decontamination.find_items(none, spark.createDataFrame([], "item_id long, text string")).isEmpty()
     assert quality.score(none, quality.sample_and_fit(none.selectExpr("doc_id", "text", "1 AS grade"))).isEmpty()
+
+
+def test_other_columns_pass_through_whatever_their_names(spark):
+    names = ["_rows", "_first", "_row", "spans", "_found", "_bucket", "_graded", "rank_from", "k", "t", "a.b", "n_words"]
+    plain = spark.createDataFrame([(i, f"text {i}") for i in range(5)], "doc_id long, text string")
+    docs = plain.select("*", *[F.lit(n).alias(n) for n in names])
+    same = lambda rows: all(r[n] == n for r in rows for n in names if n != "n_words") and len(rows) == 5
+    assert same(substrings.remove_repeats(docs).collect())
+    docs = docs.drop("a.b")
+    names.remove("a.b")
+    assert same(simhash.drop_near_duplicates(docs).collect())
+    assert same(language.predict(docs, language.fit(docs.withColumn("lang", F.lit("x")))).collect())
+    assert same(quality.select_documents(docs, quality.sample_and_fit(docs.withColumn("grade", F.lit(2))), 0.0).collect())
+    pieces = docs.selectExpr("*", "0 AS piece", "1L AS length", "0L AS ids_crc32")
+    assert same(packing.pack(pieces).collect())
+
+
+def test_a_very_long_text_that_repeats_itself_is_matched_in_short_segments(spark):
+    keys = pd.DataFrame({"k": [1], "t": [2]})
+    segments = pd.concat(substrings._segments(keys, ["x " * 200_000], 35))
+    assert segments["windows"].max() <= substrings.SEGMENT_WINDOWS and segments["windows"].sum() == 200_000 - 34
+    assert segments["content"].nunique() <= 2
+    left = substrings.remove_repeats(spark.createDataFrame([(1, "a " + "x " * 200_000 + "b")], "doc_id long, text string")).first()
+    assert (left.text, left.n_removed) == ("a b", 200_000)
+
+
+def test_pieces_of_a_long_document(spark):
+    """Every column of the pieces against the tokenizer's ids of the whole text."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE), encoding="utf-8") as file:
+        plain = file.read()
+    text = " ".join(f"word{i} B\u0130L." for i in range(900))
+    ids = [*Tokenizer.from_str(plain).encode(text, add_special_tokens=False).ids, 0]
+    want = {(n, at, len(ids[at:at + 2048]), zlib.crc32(np.array(ids[at:at + 2048], "<u4").tobytes()))
+            for n, at in enumerate(range(0, len(ids), 2048))}
+    docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
+    rows = packing.pack_documents(docs, plain).collect()
+    assert {(r.piece, r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == 1} == want and len(want) > 2
+    assert {(r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows if r.doc_id > 1} == {
+        (i, 0, 0, 1, zlib.crc32(bytes(4))) for i in (2, 3)}
