@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.automaton import SuffixAutomaton
@@ -34,8 +34,8 @@ SPAN_WORDS = 35
 ANCHOR_WORDS = 8
 #: Words of a reference shard; a route is never divided between shards.
 SHARD_WORDS = 40_000
-#: A route with more different segments, or more words than a shard, is divided by whole windows.
-CROWDED_SEGMENTS = 2_000
+#: A route with more different segments or more windows is divided by whole windows.
+CROWDED_SEGMENTS, CROWDED_WINDOWS = 2_000, 100_000
 #: Windows of one segment; a longer run with one route, as in a text that repeats itself, makes several.
 SEGMENT_WINDOWS = 2_000
 
@@ -116,7 +116,7 @@ def repeated_spans(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
     reference = saved(met.groupBy("route", "content").agg(
         F.count("*").alias("times"), F.min(F.struct("k", "t", "at", "windows")).alias("seen")), "reference-segments")
     crowded = reference.groupBy("route").agg(F.count("*").alias("segments"), F.sum("seen.windows").alias("windows")) \
-        .where((F.col("segments") > CROWDED_SEGMENTS) | (F.col("windows") > SHARD_WORDS)).select("route", F.lit(True).alias("crowded"))
+        .where((F.col("segments") > CROWDED_SEGMENTS) | (F.col("windows") > CROWDED_WINDOWS)).select("route", F.lit(True).alias("crowded"))
     wanted = reference.join(crowded, "route", "left").groupBy("seen.k", "seen.t").agg(F.collect_list(F.struct(
         "route", "content", "times", "seen.at", "seen.windows", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("wanted"))
 
@@ -158,10 +158,14 @@ def repeated_spans(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
                     .mapInPandas(match, "shard long, content long, first int, last int"), "repeated-windows")
     divided = texts.where("offset IS NOT NULL").select("shard", window.alias("window"), "home", "content", "offset") \
         .join(matched.select("shard", F.col("content").alias("window")), ["shard", "window"])
-    found = matched.withColumnRenamed("shard", "home").union(divided.select("home", "content", "offset", "offset"))
+    nth = F.row_number().over(Window.partitionBy("home", "content").orderBy("offset"))
+    runs = divided.withColumn("run", F.col("offset") - nth).groupBy("home", "content", "run").agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last")).drop("run")
+    found = matched.withColumnRenamed("shard", "home").union(runs).groupBy("home", "content").agg(
+        F.collect_list(F.struct("first", "last")).alias("found"))
+    at = F.transform("found", lambda x: F.struct((F.col("at") + x["first"]).alias("first"), (F.col("at") + x["last"] + span).alias("end")))
     return met.join(found, (F.col("home") == F.col("route")) & (met.content == found.content)).groupBy("k", "t").agg(
-        F.collect_set(F.struct((F.col("at") + F.col("first")).alias("first"),
-                               (F.col("at") + F.col("last") + span).alias("end"))).alias("spans"))
+        F.flatten(F.collect_set(at)).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame:

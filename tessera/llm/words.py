@@ -14,7 +14,7 @@ import numpy as np
 
 CHUNK_BYTES = 1 << 19
 #: Memory for the words that a task holds with their results, and what an entry takes beside its bytes.
-HELD_BYTES, HELD_OVERHEAD = 96 << 20, 170
+HELD_BYTES, HELD_OVERHEAD = 64 << 20, 170
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
