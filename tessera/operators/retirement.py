@@ -41,6 +41,7 @@ def series_arrays(returns: DataFrame) -> DataFrame:
 
     - ``rates``: the rate, null for a gap or a null rate; ``present``: a return row exists;
     - ``next_gap``: the first idx at or after this one without a rate (``max_idx + 1`` if none);
+    - ``next_debt``: the same for months with a rate below -1, which turn capital into debt;
     - ``last_present``: the last idx at or before this one with a return row;
     - ``fresh``, ``g``, ``h`` (one longer): the idx behind the last total loss (a rate of -1)
       before this one, 0 if there was none; prefix products of ``1 + rate`` from there on (a
@@ -71,11 +72,13 @@ def series_arrays(returns: DataFrame) -> DataFrame:
     scanned = (cells
                .withColumn("next_gap", F.coalesce(F.min(F.when(F.col("rate").isNull(), F.col("idx")))
                                                   .over(onward), F.col("max_idx") + 1))
+               .withColumn("next_debt", F.coalesce(F.min(F.when(F.col("rate") < -1, F.col("idx")))
+                                                   .over(onward), F.col("max_idx") + 1))
                .withColumn("last_present", F.max(F.when(F.col("present"), F.col("idx"))).over(upto))
                .withColumn("fresh", F.coalesce(F.max(F.when(lost, F.col("idx") + 1)).over(upto), F.lit(0)))
                .withColumn("g", F.product(factor).over(since_loss)))
     scanned = scanned.withColumn("h", F.sum(F.lit(1.0) / F.col("g")).over(upto))
-    cell = F.struct("idx", "rate", "present", "next_gap", "last_present", "fresh", "g", "h")
+    cell = F.struct("idx", "rate", "present", "next_gap", "next_debt", "last_present", "fresh", "g", "h")
     packed = scanned.groupBy("index_code", "base", "max_idx").agg(
         F.sort_array(F.collect_list(cell)).alias("c"))
 
@@ -86,6 +89,7 @@ def series_arrays(returns: DataFrame) -> DataFrame:
         "index_code", "base", "max_idx",
         field("rate").alias("rates"), field("present").alias("present"),
         field("next_gap").cast("array<int>").alias("next_gap"),
+        field("next_debt").cast("array<int>").alias("next_debt"),
         field("last_present").cast("array<int>").alias("last_present"),
         F.concat(F.array(F.lit(0)), field("fresh")).cast("array<int>").alias("fresh"),
         F.concat(F.array(F.lit(1.0)), field("g")).alias("g"),
@@ -413,3 +417,35 @@ def history_backtest(plans: DataFrame, arrays: DataFrame) -> DataFrame:
         worst.alias("worst")))
     start = F.when(F.col("worst").isNotNull(), month_id_of(F.col("base") + F.col("worst.at")))
     return found.select("plan_id", "starts", "survived", start.alias("worst_start"), F.col("worst.capital").alias("worst_capital"))
+
+
+def safe_spending(plans: DataFrame, arrays: DataFrame) -> DataFrame:
+    """``plan_id, starts, safe_spending, worst_start`` of each plan with an index: the highest monthly spending
+    in retirement that would have lasted from every month of the index's history in which the plan could
+    start, and the start that allows no more (the earliest of equal ones).
+
+    Final capital falls in a straight line with spending, so each start's limit is the capital that its savings
+    leave without spending, over what a unit spent every month would take; both are read from the prefix
+    arrays. Spending that begins behind a total loss has nothing to live on: its limit is 0. Starts that meet
+    a rate below -1 don't count."""
+    s, t = F.lit(12) * F.col("years_saving"), F.lit(12) * F.col("years_retired")
+    series = arrays.select("index_code", "base", "max_idx", "next_gap", "next_debt", "fresh", "g", "h")
+    lives = join_small(plans.where(F.col("index_code").isNotNull()), series, "index_code", "left")
+    top = F.col("max_idx") + 1 - s - t
+    lasts = lambda a: F.least(F.get("next_gap", a), F.get("next_debt", a)) - a >= s + t
+    starts = F.when((top >= 0) & (t > 0), F.filter(F.sequence(F.lit(0), top), lasts))
+    lives = evaluate_once(lives.select("plan_id", "base", "initial_capital", "net_income", "expenses", s.alias("s"), (s + t).alias("n"),
+                                       "fresh", "g", "h", F.coalesce(starts, F.array().cast("array<int>")).alias("starts")))
+
+    def limit(a: Column) -> Column:
+        retired, end = a + F.col("s"), a + F.col("n")
+        fresh, saved = F.get("fresh", end), (F.col("net_income") - F.col("expenses")).cast("double")
+        first = F.greatest(a, fresh)
+        held = F.when(fresh <= a, F.col("initial_capital")).otherwise(saved) / F.get("g", first) \
+            + saved * (F.get("h", retired) - F.get("h", first))
+        return F.when(fresh > retired, 0.0).otherwise(held / (F.get("h", end) - F.get("h", retired)))
+
+    worst = F.array_min(F.transform("starts", lambda a: F.struct(limit(a).alias("spending"), a.alias("at"))))
+    found = evaluate_once(lives.select("plan_id", "base", F.size("starts").alias("starts"), worst.alias("worst")))
+    start = F.when(F.col("worst").isNotNull(), month_id_of(F.col("base") + F.col("worst.at")))
+    return found.select("plan_id", "starts", F.col("worst.spending").alias("safe_spending"), start.alias("worst_start"))

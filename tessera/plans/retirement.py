@@ -80,6 +80,12 @@ def plan_history_backtest(spark: SparkSession, base: str) -> DataFrame:
     return rt.history_backtest(read_table(spark, base, "retirement_plans"), arrays)
 
 
+def plan_safe_spending(spark: SparkSession, base: str) -> DataFrame:
+    """Highest monthly spending in retirement that each index plan could have kept up from every start, and the start that sets it."""
+    arrays = _index_arrays(spark, base)
+    return rt.safe_spending(read_table(spark, base, "retirement_plans"), arrays)
+
+
 # The results stated in SQL (DuckDB dialect), for tests. Slices are found by joining on month ids,
 # months are walked one by one, and capital is folded with list_reduce in month order.
 _RETURNS = """

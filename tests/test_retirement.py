@@ -238,3 +238,30 @@ def test_plans_go_on_after_months_that_lose_everything(spark):
             capital = capital * (1 + series[month]) + (income if month < 12 * years else 0) - expenses
             assert path[i, month] == pytest.approx(capital, rel=1e-9, abs=1e-6)
     assert len(set(found.values())) > 3
+
+
+def test_safe_spending_leaves_nothing_at_the_worst_start(spark):
+    """Made-up returns with a total loss, a month that leaves debt and a missing rate."""
+    rates = [0.02, -0.1, 0.03] * 8 + [-1.0] + [0.01, -0.2, 0.05] * 12 + [-1.5] + [0.01] * 30 + [None] + [0.02] * 20
+    returns = spark.createDataFrame([("I", f"{2000 + i // 12}.{i % 12 + 1:02d}", i, r) for i, r in enumerate(rates)],
+                                    "index_code string, month_id string, idx int, rate double")
+    plans = [(i, "I" if i else None, None, None, None, i % 3, i % 4, 3000, 2900 + 60 * i, 40_000.0 - 9_000 * i, 0) for i in range(12)]
+    got = {r.plan_id: r for r in rt.safe_spending(spark.createDataFrame(plans, PLAN_COLUMNS), rt.series_arrays(returns)).collect()}
+    assert set(got) == set(range(1, 12))
+    for i, _, _, _, _, saving, retired, income, expenses, capital, _ in plans[1:]:
+        s, n, limits = 12 * saving, 12 * (saving + retired), []
+        for a in range(len(rates) - n + 1) if retired else ():
+            life = rates[a:a + n]
+            if any(r is None or r < -1 for r in life):
+                continue
+            c, unit = capital, 0.0  # final capital is c - unit * spending
+            for month, r in enumerate(life):
+                c = c * (1 + r) + (income - expenses if month < s else 0)
+                unit = unit * (1 + r) + (month >= s)
+            limits.append((c / unit, f"{2000 + a // 12}.{a % 12 + 1:02d}"))
+        assert got[i].starts == len(limits)
+        if limits:
+            assert got[i].safe_spending == pytest.approx(min(limits)[0], rel=1e-9, abs=1e-7)
+            assert dict((m, w) for w, m in limits)[got[i].worst_start] == pytest.approx(min(limits)[0], abs=1e-6)
+        else:
+            assert (got[i].safe_spending, got[i].worst_start) == (None, None)
