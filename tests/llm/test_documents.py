@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -169,6 +170,33 @@ def test_no_group_is_divided_where_all_documents_have_copies(spark, hot):
     assert {len(shards) for shards in found.values()} == {1}
 
 
+def test_cut_links_against_the_best_division(spark):
+    """Three triangles joined by single links, beside nine documents without a link, against all divisions that
+    the quotas allow. Propagation finds good divisions, not always the best."""
+    corners = [(0, 5, 7), (1, 3, 8), (2, 4, 6)]
+    pairs = [pair for corner in corners for pair in combinations(corner, 2)] + [(0, 1), (3, 2), (4, 5)]
+    cut = lambda shard: sum(shard[a] != shard[b] for a, b in pairs)
+    least = min(cut(shard) for shard in product(range(3), repeat=9) if max(Counter(shard).values()) <= 6)
+    docs = spark.range(18).selectExpr("id AS doc_id", "string(id) AS text")
+    links = spark.createDataFrame([*pairs, (None, 1), (5, 99)], "a long, b long")
+    shard = {r.doc_id: r.shard for r in sharding.shard_documents(docs, 3, links).collect()}
+    assert sorted(Counter(shard.values()).values()) == [6, 6, 6]
+    assert least <= cut(shard) <= least + 1
+
+
+def test_linked_and_equal_documents_gather_under_quotas(spark):
+    """Made-up circles of ten documents, some of them copies: few of their links cross shards."""
+    ids = random.Random(3).sample(range(400), 400)
+    pairs = [pair for i in range(0, 400, 10) for pair in combinations(ids[i:i + 10], 2)]
+    docs = spark.createDataFrame([(d, f"text {ids[i - i % 10] if i % 10 < 3 else d}") for i, d in enumerate(ids)],
+                                 "doc_id long, text string")
+    rows = sharding.shard_documents(docs, 8, spark.createDataFrame(pairs, "a long, b long")).collect()
+    shard = {r.doc_id: r.shard for r in rows}
+    assert set(Counter(shard.values()).values()) == {50}
+    assert sum(shard[a] != shard[b] for a, b in pairs) < len(pairs) / 8  # seven of eight when dealt at random
+    assert all(len({shard[d] for d in ids[i:i + 3]}) == 1 for i in range(0, 400, 10))
+
+
 def test_packing_places_every_piece_once(spark):
     lengths = np.random.default_rng(1).integers(1, 101, 3_000).tolist()
     pieces = spark.createDataFrame([(i, 0, n, 0) for i, n in enumerate(lengths)] + [(None, 0, 1, 0)] * 2,
