@@ -8,6 +8,8 @@ an ordered sequence of identifiers. Everything is evaluated within a row, so no
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,13 @@ SENTENCES = {
     "gpl-free-software": ["this program is free software you can redistribute it and or modify it under the terms of "
                           "the gnu general public license as published by the free software foundation either version "
                           "3 of the license or at your option any later version"],
+    "gpl-2-free-software": ["this program is free software you can redistribute it and or modify it under the terms "
+                            "of the gnu general public license as published by the free software foundation either "
+                            "version 2 of the license or at your option any later version"],
+    "isc-grant": ["permission to use copy modify and or distribute this software for any purpose with or without fee is "
+                  "hereby granted provided that the above copyright notice and this permission notice appear in all "
+                  "copies"],
+    "unlicense-released": ["this is free and unencumbered software released into the public domain"],
     "lgpl-3-licensed": ["licensed under the gnu lesser general public license version 3"],
     "mpl-2-subject": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
     "bsd-redistribution": ["redistribution and use in source and binary forms with or without modification are "
@@ -58,26 +67,28 @@ RULES = [
     ("MIT", ["mit-released"]), ("MIT", ["mit-grant", "mit-notice"]),
     ("Apache-2.0", ["apache-2-licensed"]),
     ("GPL-2.0-only", ["gpl-2-licensed"]), ("GPL-3.0-only", ["gpl-3-licensed"]), ("GPL-3.0-or-later", ["gpl-free-software"]),
+    ("GPL-2.0-or-later", ["gpl-2-free-software"]), ("ISC", ["isc-grant"]), ("Unlicense", ["unlicense-released"]),
     ("LGPL-3.0-only", ["lgpl-3-licensed"]), ("MPL-2.0", ["mpl-2-subject"]),
     ("BSD-3-Clause", ["bsd-redistribution", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-redistribution", "bsd-source", "bsd-binary"]),
     ("CC-BY-4.0", ["cc-by-4"]), ("CC-BY-SA-4.0", ["cc-by-sa-4"]), ("CC-BY-NC-4.0", ["cc-by-nc-4"]), ("CC0-1.0", ["cc0"]),
     ("all-rights-reserved", ["all-rights"]),
 ]
-#: Every known sentence holds one of these words; other paragraphs need not be normalised.
+#: Where every known sentence holds one of these words, other paragraphs need not be normalised.
 MARKS = ["licen", "permi", "copyright", "warrant", "redistribut", "domain", "reserved"]
 _PARAGRAPH_END = r"(?>\r\n|\r|\n)[^\p{L}\p{N}\r\n]*+[\r\n]"
 _SENTENCE_END = r"[\r\n]+|(?<=[.:;!?])[ \t]+"
 
 
-def sentence_ids(text: Column) -> Column:
+def sentence_ids(text: Column, sentences: Mapping[str, Sequence[str]] = SENTENCES) -> Column:
     """Identifiers of the known licence sentences of a text, in order, repeats included.
 
     Punctuation within a known sentence, as in "free software: you can", does not matter."""
-    names = {form: name for name, forms in SENTENCES.items() for form in forms}
+    names = {form: name for name, forms in sentences.items() for form in forms}
     known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
     wrapped = "|".join(form.replace(" ", "[ \n]") for form in sorted(names, key=len, reverse=True))
-    marked = F.filter(F.split(F.lower(text), _PARAGRAPH_END), lambda p: p.rlike("|".join(MARKS)))
+    marks = "|".join(MARKS) if all(any(m in form for m in MARKS) for form in names) else ""
+    marked = F.filter(F.split(F.lower(text), _PARAGRAPH_END), lambda p: p.rlike(marks))
 
     def found(paragraph: Column) -> Column:
         """Known sentences of a paragraph, after each possible end of a sentence became a line break."""
@@ -88,17 +99,20 @@ def sentence_ids(text: Column) -> Column:
     return F.transform(F.flatten(F.transform(marked, found)), lambda s: F.element_at(known, F.translate(s, "\n", " ")))
 
 
-def scan(docs: DataFrame, text: str = "text") -> DataFrame:
+def scan(docs: DataFrame, text: str = "text", sentences: Mapping[str, Sequence[str]] = SENTENCES,
+         rules: Sequence[tuple[str, Sequence[str]]] = RULES) -> DataFrame:
     """``docs`` with ``license_sentences`` and ``licenses``, both arrays, empty where nothing is found
     or the text is null.
 
     A rule holds if its sentences follow each other among the known sentences of the text. A rule
-    that is the beginning of a longer one that also holds is not reported."""
-    found = docs.withColumn("license_sentences", F.coalesce(sentence_ids(F.col(text)), F.array().cast("array<string>")))
+    that is the beginning of a longer one that also holds is not reported.
+
+    Other ``sentences`` (lower-case words with single spaces, by identifier) and ``rules`` may be given."""
+    found = docs.withColumn("license_sentences", F.coalesce(sentence_ids(F.col(text), sentences), F.array().cast("array<string>")))
     sequence = F.concat(F.lit(" "), F.array_join("license_sentences", " "), F.lit(" "))
     held = []
-    for name, ids in RULES:
-        longer = [other for _, other in RULES if len(other) > len(ids) and other[:len(ids)] == ids]
+    for name, ids in rules:
+        longer = [other for _, other in rules if len(other) > len(ids) and other[:len(ids)] == ids]
         left = sequence
         for other in longer:
             left = F.replace(left, F.lit(f" {' '.join(other)} "), F.lit(" | "))

@@ -247,9 +247,22 @@ copies or substantial portions of the Software.\r
     mpl = """This Source Code Form is subject to the terms of the Mozilla Public
 License, v. 2.0. If a copy of the MPL was not distributed with this file, see below."""
     lines = "Notes\nLicensed under the MIT License\nAll rights\n\nreserved"
-    texts = [mit, bsd, gpl, " ".join(gpl.replace("#", "").split()), mpl, lines]
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    free = "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it."
+    texts = [mit, bsd, gpl, " ".join(gpl.replace("#", "").split()), mpl, lines, gpl.replace("version 3", "version 2"), isc, free]
     rows = licenses.scan(spark.createDataFrame([*enumerate(texts)], "i int, text string")).orderBy("i").collect()
-    assert [r.licenses for r in rows] == [["MIT"], ["BSD-2-Clause"], ["GPL-3.0-or-later"], ["GPL-3.0-or-later"], ["MPL-2.0"], ["MIT"]]
+    assert [r.licenses for r in rows] == [["MIT"], ["BSD-2-Clause"], ["GPL-3.0-or-later"], ["GPL-3.0-or-later"], ["MPL-2.0"], ["MIT"],
+                                          ["GPL-2.0-or-later"], ["ISC"], ["Unlicense"]]
+
+
+def test_licence_rules_may_be_given(spark):
+    """Made-up terms, with a sentence that holds none of the usual words."""
+    docs = spark.createDataFrame([(0, "Use it freely.\n\nKeep our name!"), (1, "Keep our name. Use it freely."), (2, "MIT License")],
+                                 "i int, text string")
+    found = licenses.scan(docs, sentences={"use": ["use it freely"], "name": ["keep our name"]}, rules=[("House", ["use", "name"])])
+    assert [r.licenses for r in found.orderBy("i").collect()] == [["House"], [], []]
 
 
 def test_languages_and_quality_on_held_out_texts(spark):
