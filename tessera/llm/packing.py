@@ -44,6 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY)
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             pieces = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"], dtype=object)
             yield pieces
+        encoder.forget()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text")) \
         .mapInPandas(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")

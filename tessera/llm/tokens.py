@@ -36,6 +36,7 @@ class WordIds:
         self._letters = _byte_letters()
         self._bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
         self._held = Held(self._ids)
+        self.forget = self._held.forget
 
     def _ids(self, word: bytes) -> bytes:
         if word[-1] in b".," and len(word) > 1 and (word[-2:-1].isalpha() or _stays_letter(word[:-1].decode()[-1])):

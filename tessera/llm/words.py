@@ -122,8 +122,12 @@ class Held(dict):
         if size > HELD_BYTES // 64:
             return found
         if self._bytes + size > HELD_BYTES:
-            self.clear()
-            self._bytes = 0
+            self.forget()
         self._bytes += size
         self[word] = found
         return found
+
+    def forget(self) -> None:
+        """Free the memory, as at the end of a task: workers live on and do other work."""
+        self.clear()
+        self._bytes = 0
