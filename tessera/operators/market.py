@@ -90,11 +90,22 @@ def daily_price_quantiles(trades: DataFrame, accuracy: int = 1_000) -> DataFrame
 
 
 def distinct_orders(trades: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact distinct trades and HyperLogLog estimates of distinct buy and sell orders."""
-    return trades.groupBy("pair").agg(
-        F.countDistinct("tid").alias("trades"),
-        F.approx_count_distinct("buy_order_id", rsd).alias("buy_orders"),
-        F.approx_count_distinct("sell_order_id", rsd).alias("sell_orders"),
+    """Exact distinct trades and HyperLogLog estimates of distinct buy and sell orders.
+
+    Each trade is first folded to its distinct order ids; the sketches, of many kilobytes
+    each, are then kept per pair only. A plain distinct count beside them would keep two
+    for every trade.
+    """
+    orders = F.collect_set(F.struct("buy_order_id", "sell_order_id"))
+    return (
+        trades.groupBy("pair", "tid").agg(orders.alias("orders"))
+        .select("pair", "tid", F.posexplode("orders").alias("place", "order"))
+        .groupBy("pair")
+        .agg(
+            F.count(F.when(F.col("place") == 0, F.col("tid"))).alias("trades"),
+            F.approx_count_distinct("order.buy_order_id", rsd).alias("buy_orders"),
+            F.approx_count_distinct("order.sell_order_id", rsd).alias("sell_orders"),
+        )
     )
 
 

@@ -45,6 +45,17 @@ def test_trade_dedup_combines_map_side(spark, small_dir):
     assert "partial_min(" in plan
 
 
+def test_order_sketches_are_kept_per_pair_not_per_trade(spark):
+    from tessera.operators import market
+    trades = spark.createDataFrame(
+        [("p", 1, 10, 20), ("p", 1, 10, 20), ("p", 1, 11, None), ("p", 2, 10, 21), ("q", 1, None, None)],
+        "pair string, tid bigint, buy_order_id bigint, sell_order_id bigint")
+    counted = market.distinct_orders(trades)
+    steps = [line for line in _plan(counted).splitlines() if "approx_count_distinct(" in line]
+    assert steps and not any("tid#" in line.split("functions=")[0] for line in steps)
+    assert sorted(map(tuple, counted.collect())) == [("p", 2, 2, 2), ("q", 1, 0, 0)]
+
+
 def test_plan_arrays_are_broadcast_not_shuffled_with_plans(spark, small_dir):
     from tessera.plans import retirement
     plan = _plan(retirement.plan_projection_job(spark, small_dir))
